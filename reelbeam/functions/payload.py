@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One well-formed UTF-8 sequence, written over upper-case hex pairs (RFC 3629 table).
-_UTF8_SEQUENCE_HEX = (
+UTF8_SEQUENCE_HEX = (
     "[0-7][0-9A-F]"
     "|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]"
     "|E0[AB][0-9A-F][89AB][0-9A-F]"
@@ -23,7 +23,7 @@ _UTF8_SEQUENCE_HEX = (
     "|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
 )
 # Keep each well-formed sequence, drop every other byte (scanning pair by pair).
-_DROP_INVALID_BYTES = f"({_UTF8_SEQUENCE_HEX})|[0-9A-F]{{2}}"
+_DROP_INVALID_BYTES = f"({UTF8_SEQUENCE_HEX})|[0-9A-F]{{2}}"
 
 # Fields of a sensor reading as the devices publish them.
 READING_FIELDS = ["sensor_id", "seq", "temperature", "humidity", "voltage", "edge_node", "timestamp"]

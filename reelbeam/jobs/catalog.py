@@ -58,7 +58,7 @@ def lenient_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explode_multivalue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    nulled = _blank_to_null(read_catalog(spark, tables_dir), ["genres"])
+    nulled = _blank_to_null(read_catalog(spark, tables_dir))
     return _explode(nulled.where(F.col("genres").isNotNull()), "genres", "genre", keep=["movie_id"], pos="pos")
 
 

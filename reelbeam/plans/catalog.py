@@ -154,7 +154,7 @@ def most_rated(base: DataFrame, n: int | None = 10) -> DataFrame:
     rows = base.where(F.col("rating_count_num").isNotNull()).select(
         "movie_id", "title", "year_num", "rating_score_num", "rating_count_num", "collect_count_num"
     )
-    return top_k(rows, [F.col("rating_count_num").desc(), F.col("movie_id").asc()], n)
+    return top_k(rows, [F.col("rating_count_num").desc(), F.col("movie_id").asc_nulls_last()], n)
 
 
 def year_trend(base: DataFrame, start: int = 1980, end: int = 2025, n: int | None = None) -> DataFrame:
@@ -184,7 +184,7 @@ def country_top3(base: DataFrame, k: int = 3, min_votes: int = 1000, n: int | No
     ranked = top_k_per_group(
         pieces,
         ["country"],
-        [F.col("rating_score_num").desc(), F.col("rating_count_num").desc(), F.col("movie_id").asc()],
+        [F.col("rating_score_num").desc(), F.col("rating_count_num").desc(), F.col("movie_id").asc_nulls_last()],
         k,
         "rank_in_country",
     )
@@ -304,3 +304,216 @@ def register_movies_view(base: DataFrame, name: str = "movies") -> None:
 def sql_view(spark: SparkSession, base: DataFrame, name: str = "movies") -> DataFrame:
     register_movies_view(base, name)
     return spark.sql(f"SELECT * FROM {name}")
+
+
+# --------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw table ``movie_catalog`` that state what the reports
+# return; the tests compare each report with its statement.
+
+_BLANK = "({c} IS NULL OR trim({c}, ' ') = '')"
+_INT_SQL = (
+    r"CASE WHEN regexp_matches({c}, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$') THEN TRY_CAST("
+    r"CASE WHEN regexp_matches(regexp_extract({c}, '^\s*([+-]?[0-9]*)', 1), '[0-9]') "
+    r"THEN regexp_extract({c}, '^\s*([+-]?[0-9]*)', 1) ELSE '0' END AS INTEGER) END"
+)
+_DOUBLE_SQL = (
+    r"CASE WHEN regexp_matches({c}, '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') "
+    r"THEN TRY_CAST(regexp_extract({c}, '^\s*(\S+)', 1) AS DOUBLE) "
+    r"WHEN regexp_matches({c}, '^\s*[+-]?(?i:nan|inf|infinity)\s*$') THEN CASE "
+    r"WHEN lower({c}) LIKE '%nan%' THEN CAST('nan' AS DOUBLE) WHEN ltrim({c}) LIKE '-%' THEN CAST('-inf' AS DOUBLE) "
+    r"ELSE CAST('inf' AS DOUBLE) END END"
+)
+
+
+def _sql(template: str, c: str) -> str:
+    return template.replace("{c}", c)
+
+
+_RAW_COLUMNS_SQL = ", ".join(
+    ["movie_id", "title", "original_title", "directors", "actors", "genres", "countries",
+     "year", "rating_score", "rating_count", "collect_count", "summary"]
+)
+_NULLED_SQL = ", ".join(
+    f"CASE WHEN NOT {_sql(_BLANK, c)} THEN {c} END AS {c}" for c in _RAW_COLUMNS_SQL.split(", ")
+)
+_READINGS_SQL = (
+    f"{_sql(_INT_SQL, 'year')} AS year_num, {_sql(_DOUBLE_SQL, 'rating_score')} AS rating_score_num, "
+    f"{_sql(_INT_SQL, 'rating_count')} AS rating_count_num, {_sql(_INT_SQL, 'collect_count')} AS collect_count_num"
+)
+NULLED_CATALOG_SQL = f"SELECT {_NULLED_SQL} FROM movie_catalog"
+TYPED_CATALOG_SQL = f"SELECT {_NULLED_SQL}, {_READINGS_SQL} FROM movie_catalog"
+ANALYSIS_BASE_SQL = f"SELECT * FROM ({TYPED_CATALOG_SQL}) WHERE title IS NOT NULL AND rating_score_num IS NOT NULL"
+
+CLEAN_MOVIES_SQL = f"""
+SELECT movie_id, title, coalesce(original_title, title) AS original_title, directors, actors,
+       coalesce(genres, '未知') AS genres, coalesce(countries, '未知') AS countries, year, rating_score,
+       rating_count, collect_count, coalesce(summary, '暂无简介') AS summary, year_num, rating_score_num,
+       rating_count_num, collect_count_num
+FROM ({TYPED_CATALOG_SQL}) WHERE directors IS NOT NULL
+"""
+
+_GENRE_STATS_BODY = f"""
+WITH base AS ({ANALYSIS_BASE_SQL}),
+pieces AS (SELECT unnest(string_split(genres, '/')) AS genre, rating_score_num, collect_count_num
+           FROM base WHERE genres IS NOT NULL)
+SELECT genre, count(*) AS movie_count, avg(rating_score_num) AS avg_rating,
+       avg(collect_count_num) AS avg_collect_count
+FROM pieces GROUP BY genre
+"""
+GENRE_STATS_SQL = _GENRE_STATS_BODY + "ORDER BY movie_count DESC, genre LIMIT 10"
+GENRE_STATS_ALL_SQL = _GENRE_STATS_BODY
+
+GENRE_STATS_BENCH_SQL = f"""
+WITH base AS (
+  SELECT CASE WHEN NOT {_sql(_BLANK, 'genres')} THEN genres END AS genres,
+         {_sql(_DOUBLE_SQL, 'rating_score')} AS rating_score_num,
+         {_sql(_DOUBLE_SQL, 'collect_count')} AS collect_count_num
+  FROM movie_catalog),
+pieces AS (SELECT unnest(string_split(genres, '/')) AS genre, rating_score_num, collect_count_num
+           FROM base WHERE genres IS NOT NULL AND rating_score_num IS NOT NULL)
+SELECT genre, count(*) AS movie_count, avg(rating_score_num) AS avg_rating,
+       avg(collect_count_num) AS avg_collect_count
+FROM pieces GROUP BY genre ORDER BY movie_count DESC, genre LIMIT 10
+"""
+
+_NA = "({c} IS NULL OR {c} = '' OR {c} IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>'))"
+_DECIMAL_SQL = (
+    r"CASE WHEN regexp_matches({c}, '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') "
+    r"THEN TRY_CAST(regexp_extract({c}, '^\s*(\S+)', 1) AS DOUBLE) END"
+)
+GENRE_STATS_BY_ID_SQL = f"""
+WITH rows AS (
+  SELECT genres, CASE WHEN NOT {_sql(_NA, 'movie_id')} THEN 1 END AS has_id,
+         CASE WHEN NOT {_sql(_NA, 'rating_score')} THEN {_sql(_DECIMAL_SQL, 'rating_score')} END AS rating,
+         CASE WHEN NOT {_sql(_NA, 'collect_count')} THEN {_sql(_DECIMAL_SQL, 'collect_count')} END AS collect
+  FROM movie_catalog),
+pieces AS (SELECT unnest(string_split(genres, '/')) AS genre, has_id, rating, collect
+           FROM rows WHERE NOT {_sql(_NA, 'genres')} AND rating IS NOT NULL)
+SELECT genre, count(has_id) AS movie_count, avg(rating) AS avg_rating, avg(collect) AS avg_collect_count
+FROM pieces GROUP BY genre ORDER BY movie_count DESC, genre LIMIT 10
+"""
+
+MOST_RATED_SQL = f"""
+SELECT movie_id, title, year_num, rating_score_num, rating_count_num, collect_count_num
+FROM ({ANALYSIS_BASE_SQL}) WHERE rating_count_num IS NOT NULL
+ORDER BY rating_count_num DESC, movie_id ASC NULLS LAST LIMIT 10
+"""
+
+YEAR_TREND_SQL = f"""
+SELECT year_num, count(*) AS movie_count, avg(rating_score_num) AS avg_rating,
+       avg(collect_count_num) AS avg_collect_count
+FROM ({ANALYSIS_BASE_SQL}) WHERE year_num BETWEEN 1980 AND 2025
+GROUP BY year_num ORDER BY year_num DESC
+"""
+
+COUNTRY_TOP3_SQL = f"""
+WITH pieces AS (
+  SELECT unnest(string_split(countries, '/')) AS country, movie_id, title, year_num, rating_score_num, rating_count_num
+  FROM ({ANALYSIS_BASE_SQL}) WHERE countries IS NOT NULL AND rating_count_num >= 1000),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY country ORDER BY rating_score_num DESC,
+         rating_count_num DESC, movie_id ASC NULLS LAST) AS INTEGER) AS rank_in_country FROM pieces)
+SELECT country, rank_in_country, title, year_num, rating_score_num, rating_count_num
+FROM ranked WHERE rank_in_country <= 3 ORDER BY country, rank_in_country
+"""
+
+GENRE_COUNTRY_COUNTS_SQL = f"""
+WITH g AS (SELECT unnest(string_split(genres, '/')) AS genre, countries, rating_score_num
+           FROM ({ANALYSIS_BASE_SQL}) WHERE genres IS NOT NULL AND countries IS NOT NULL),
+gc AS (SELECT genre, unnest(string_split(countries, '/')) AS country, rating_score_num FROM g)
+SELECT genre, country, count(*) AS movie_count, avg(rating_score_num) AS avg_rating FROM gc GROUP BY genre, country
+"""
+
+GENRE_YEAR_TREND_SQL = f"""
+WITH pieces AS (SELECT unnest(string_split(genres, '/')) AS genre, year_num, rating_score_num, collect_count_num
+                FROM ({ANALYSIS_BASE_SQL}) WHERE genres IS NOT NULL AND year_num BETWEEN 1980 AND 2025)
+SELECT genre, year_num, count(*) AS movie_count, avg(rating_score_num) AS avg_rating,
+       avg(collect_count_num) AS avg_collect_count
+FROM pieces GROUP BY genre, year_num
+"""
+
+DIRECTOR_STATS_SQL = f"""
+WITH names AS (
+  SELECT unnest(list_distinct(list_filter(list_transform(string_split(directors, '/'), lambda x: trim(x, ' ')), lambda x: x <> ''))) AS director,
+         rating_score_num, rating_count_num
+  FROM ({ANALYSIS_BASE_SQL}) WHERE directors IS NOT NULL)
+SELECT director, count(*) AS movie_count, avg(rating_score_num) AS avg_rating, max(rating_count_num) AS max_rating_count
+FROM names GROUP BY director
+"""
+
+RATING_HISTOGRAM_SQL = f"""
+SELECT CAST(floor(rating_score_num) AS INTEGER) AS band, count(*) AS movie_count,
+       avg(rating_count_num) AS avg_rating_count
+FROM ({ANALYSIS_BASE_SQL}) WHERE isfinite(rating_score_num) GROUP BY 1
+"""
+
+EXPLODE_GENRES_SQL = f"""
+WITH l AS (SELECT movie_id, string_split(genres, '/') AS arr FROM ({NULLED_CATALOG_SQL}) WHERE genres IS NOT NULL)
+SELECT movie_id, CAST(generate_subscripts(arr, 1) AS INTEGER) AS pos, unnest(arr) AS genre FROM l
+"""
+
+DROP_MISSING_SQL = f"SELECT * FROM ({NULLED_CATALOG_SQL}) WHERE directors IS NOT NULL"
+FILL_FROM_COLUMN_SQL = f"SELECT * REPLACE (coalesce(original_title, title) AS original_title) FROM ({NULLED_CATALOG_SQL})"
+FILL_CONSTANTS_SQL = (
+    "SELECT * REPLACE (coalesce(summary, '暂无简介') AS summary, coalesce(genres, '未知') AS genres, "
+    f"coalesce(countries, '未知') AS countries) FROM ({NULLED_CATALOG_SQL})"
+)
+LENIENT_CAST_SQL = (
+    f"SELECT year, {_sql(_INT_SQL, 'year')} AS year_num, rating_score, {_sql(_DOUBLE_SQL, 'rating_score')} AS rating_score_num, "
+    f"rating_count, {_sql(_INT_SQL, 'rating_count')} AS rating_count_num, collect_count, "
+    f"{_sql(_INT_SQL, 'collect_count')} AS collect_count_num FROM movie_catalog"
+)
+
+_PROFILE_PARTS = " UNION ALL ".join(
+    f"SELECT '{c}' AS field, count(*) FILTER (WHERE {_sql(_BLANK, c)}) AS missing_count, count(*) AS n FROM movie_catalog"
+    for c in _RAW_COLUMNS_SQL.split(", ")
+)
+MISSING_PROFILE_SQL = (
+    "SELECT field, missing_count, round_even(CASE WHEN n > 0 THEN missing_count / n * 100 END, 4) AS missing_ratio_percent "
+    f"FROM ({_PROFILE_PARTS})"
+)
+MISSING_FIELDS_SQL = f"SELECT * FROM ({MISSING_PROFILE_SQL}) WHERE missing_count > 0"
+
+ROW_AUDIT_SQL = f"""
+SELECT count(*) AS before_rows, count(*) FILTER (WHERE NOT {_sql(_BLANK, 'directors')}) AS after_rows,
+       count(*) - count(*) FILTER (WHERE NOT {_sql(_BLANK, 'directors')}) AS removed_rows
+FROM movie_catalog
+"""
+
+_NUMERIC = ["year_num", "rating_score_num", "rating_count_num", "collect_count_num"]
+NUMERIC_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS summary, "
+    + ", ".join(f"CAST({fn}({c}) AS DOUBLE) AS {c}" for c in _NUMERIC)
+    + f" FROM ({CLEAN_MOVIES_SQL})"
+    for name, fn in [("mean", "avg"), ("stddev", "stddev_samp"), ("min", "min"), ("max", "max")]
+)
+
+CAST_FAILURE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS field, count(*) FILTER (WHERE {_sql(_BLANK, c)}) AS blank_count, "
+    f"count(*) FILTER (WHERE NOT {_sql(_BLANK, c)} AND ({_sql(reading, c)}) IS NULL) AS unreadable_count, "
+    f"count(*) FILTER (WHERE ({_sql(reading, c)}) IS NOT NULL) AS readable_count FROM movie_catalog"
+    for c, reading in [("year", _INT_SQL), ("rating_score", _DOUBLE_SQL), ("rating_count", _INT_SQL), ("collect_count", _INT_SQL)]
+)
+
+CATALOG_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT {_RAW_COLUMNS_SQL}, list_filter([
+    CASE WHEN {_sql(_BLANK, 'movie_id')} THEN 'missing_id' END,
+    CASE WHEN {_sql(_BLANK, 'title')} THEN 'missing_title' END,
+    CASE WHEN NOT {_sql(_BLANK, 'year')} AND ({_sql(_INT_SQL, 'year')}) IS NULL THEN 'bad_year' END,
+    CASE WHEN NOT {_sql(_BLANK, 'rating_score')} AND ({_sql(_DOUBLE_SQL, 'rating_score')}) IS NULL THEN 'bad_rating_score' END,
+    CASE WHEN NOT {_sql(_BLANK, 'rating_count')} AND ({_sql(_INT_SQL, 'rating_count')}) IS NULL THEN 'bad_rating_count' END,
+    CASE WHEN NOT {_sql(_BLANK, 'collect_count')} AND ({_sql(_INT_SQL, 'collect_count')}) IS NULL THEN 'bad_collect_count' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM movie_catalog) WHERE len(reasons) > 0
+"""
+
+DUPLICATE_MOVIE_IDS_SQL = f"""
+WITH per_row AS (SELECT {_RAW_COLUMNS_SQL}, count(*) AS n FROM movie_catalog
+                 WHERE NOT {_sql(_BLANK, 'movie_id')} GROUP BY ALL)
+SELECT movie_id, sum(n)::BIGINT AS row_count, count(*) AS distinct_rows FROM per_row GROUP BY movie_id HAVING sum(n) >= 2
+"""
+
+CATALOG_DISTINCT_SQL = "SELECT DISTINCT * FROM movie_catalog"
+
+CSV_ROUND_TRIP_SQL = "SELECT " + ", ".join(f"NULLIF({c}, '') AS {c}" for c in _RAW_COLUMNS_SQL.split(", ")) + " FROM movie_catalog"

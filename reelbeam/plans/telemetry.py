@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbeam.functions.payload import decode_utf8_lenient, parse_json_object, reading_columns, sensor_key
+from reelbeam.functions.payload import UTF8_SEQUENCE_HEX, decode_utf8_lenient, parse_json_object, reading_columns, sensor_key
 from reelbeam.functions.timeparts import iso_utc_text, utc_date, utc_hour_start
 from reelbeam.functions.topics import topic_matches
 from reelbeam.operators.latest import last_n, last_n_per_key, latest_by_key
@@ -227,3 +227,27 @@ def message_checks(messages: DataFrame) -> DataFrame:
 def message_quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot yield a sensor reading, with the reasons."""
     return message_checks(messages).where(F.size("reasons") > 0)
+
+
+# --------------------------------------------------------------- reference SQL
+# DuckDB statements over ``sensor_messages`` for the reports that do not parse JSON.
+
+_SUBSCRIBED_SQL = "(topic = 'edge/sensor' OR starts_with(topic, 'edge/sensor/'))"
+_DECODE_SQL = f"decode(unhex(regexp_replace(hex(payload), '({UTF8_SEQUENCE_HEX})|[0-9A-F]{{2}}', '\\1', 'g')))"
+
+TOPIC_FILTER_SQL = f"SELECT * FROM sensor_messages WHERE {_SUBSCRIBED_SQL}"
+PAYLOAD_DECODE_SQL = f"SELECT msg_offset, {_DECODE_SQL} AS payload_text FROM sensor_messages"
+RECENT_MESSAGES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY received_at DESC, msg_offset DESC) AS INTEGER) AS position,
+       msg_offset, received_at, topic, {_DECODE_SQL} AS payload
+FROM (SELECT * FROM sensor_messages WHERE {_SUBSCRIBED_SQL} ORDER BY received_at DESC, msg_offset DESC LIMIT 100)
+"""
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, payload, count(*) AS deliveries, count(DISTINCT msg_offset) AS distinct_offsets,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM sensor_messages GROUP BY topic, payload HAVING count(*) >= 2
+"""
+MESSAGE_ARCHIVE_SQL = (
+    "SELECT *, DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER) AS received_date "
+    "FROM sensor_messages"
+)

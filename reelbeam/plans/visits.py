@@ -69,3 +69,34 @@ def replica_load(visits: DataFrame) -> DataFrame:
     # The window runs over the aggregated replicas (one row each), not over requests.
     total = F.sum("requests").over(Window.partitionBy(F.lit(1)))
     return g.select("served_by", "requests", (F.col("requests") * F.lit(100.0) / total).alias("share_percent"), "first_ts", "last_ts")
+
+
+# --------------------------------------------------------------- reference SQL
+# DuckDB statements over ``visit_log`` stating what the visit reports return.
+
+_CLIENT_SQL = "coalesce(x_forwarded_for, remote_addr)"
+_DAY_SQL = "DATE '1970-01-01' + CAST(floor(epoch_us(ts) / 86400000000) AS INTEGER)"
+
+VISIT_COUNTER_SQL = f"""
+SELECT (SELECT count(*) FROM visit_log) AS visit_count,
+       (SELECT {_CLIENT_SQL} FROM visit_log ORDER BY ts DESC, request_id DESC LIMIT 1) AS last_client_ip
+"""
+VISIT_SEQUENCE_SQL = f"""
+SELECT request_id, ts, {_CLIENT_SQL} AS client_ip, row_number() OVER (ORDER BY ts, request_id) AS visit_number
+FROM visit_log
+"""
+VISIT_DAILY_SQL = f"""
+SELECT day, count(*) AS visits, count(DISTINCT client_ip) AS clients,
+       first(client_ip ORDER BY ts DESC, request_id DESC) AS last_client_ip
+FROM (SELECT {_DAY_SQL} AS day, {_CLIENT_SQL} AS client_ip, ts, request_id FROM visit_log)
+GROUP BY day
+"""
+VISIT_TOP_CLIENTS_SQL = f"""
+SELECT {_CLIENT_SQL} AS client_ip, count(*) AS visits, max(ts) AS last_seen
+FROM visit_log GROUP BY 1 ORDER BY visits DESC, client_ip LIMIT 10
+"""
+REPLICA_LOAD_SQL = """
+SELECT served_by, count(*) AS requests, CAST(count(*) AS DOUBLE) * 100.0 / sum(count(*)) OVER () AS share_percent,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM visit_log GROUP BY served_by
+"""

@@ -68,3 +68,40 @@ def distinct_words(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
             )
         )
     )
+
+
+# --------------------------------------------------------------- reference SQL
+# DuckDB statements over ``movie_catalog`` stating what the word reports return.
+
+_WORD_BREAK_SQL = {"ascii": r"[^\x{30}-\x{5C}a-z]+", "cjk": r"[^0-9a-zA-Z\x{4E00}-\x{9FA5}]+"}
+
+
+def _words_sql(charset: str, source: str = "movie_catalog", extra: str = "") -> str:
+    text = "concat_ws(' ', title, original_title, summary)"
+    return (
+        f"SELECT {extra}unnest(string_split(lower(regexp_replace({text}, '{_WORD_BREAK_SQL[charset]}', ' ', 'g')), ' ')) AS word "
+        f"FROM {source}"
+    )
+
+
+WORD_COUNT_SQL = (
+    f"SELECT word, count(*) AS count FROM ({_words_sql('ascii')}) WHERE word <> '' "
+    "GROUP BY word ORDER BY count DESC, word LIMIT 20"
+)
+WORD_COUNT_CJK_SQL = f"SELECT word, count(*) AS count FROM ({_words_sql('cjk')}) WHERE word <> '' GROUP BY word"
+
+
+def _top_words_per_genre_sql() -> str:
+    from reelbeam.plans.catalog import ANALYSIS_BASE_SQL
+
+    return f"""
+WITH films AS (SELECT unnest(list_distinct(string_split(genres, '/'))) AS genre, title, original_title, summary
+               FROM ({ANALYSIS_BASE_SQL}) WHERE genres IS NOT NULL),
+w AS ({_words_sql('ascii', 'films', 'genre, ')}),
+c AS (SELECT genre, word, count(*) AS count FROM w WHERE word <> '' GROUP BY genre, word),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY genre ORDER BY count DESC, word) AS INTEGER) AS word_rank FROM c)
+SELECT genre, word_rank, word, count FROM r WHERE word_rank <= 10
+"""
+
+
+TOP_WORDS_PER_GENRE_SQL = _top_words_per_genre_sql()
