@@ -84,10 +84,12 @@ def variant_string(v: Column) -> Column:
 
 
 def variant_integer(v: Column) -> Column:
-    """The value when it is a JSON integer that fits in 64 bits, else null."""
-    typ = F.schema_of_variant(v)
-    is_int = typ.isin(_INTEGER_TYPES) | typ.rlike(r"^DECIMAL\(\d+,0\)$")
-    return F.when(is_int, F.try_variant_get(v, "$", "bigint"))
+    """The value when it is a JSON integer that fits in 64 bits, else null.
+
+    Integer tokens parse as integer variants; '2.0' parses as a decimal and is not an
+    integer, and integers beyond 64 bits parse as decimals and do not fit anyway.
+    """
+    return F.when(F.schema_of_variant(v).isin(_INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
 
 
 def variant_number(v: Column) -> Column:
