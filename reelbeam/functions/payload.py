@@ -129,7 +129,15 @@ def iso_timestamp(text: Column) -> Column:
 
 def reading_columns(text: str | Column) -> list[Column]:
     """Typed reading fields of a payload text, null where absent or of the wrong type."""
-    obj = parse_json_object(text, READING_FIELDS)
+    return reading_fields(parse_json_object(text, READING_FIELDS))
+
+
+def reading_fields(obj: Column) -> list[Column]:
+    """Typed reading fields of a parsed object (see :func:`parse_json_object`).
+
+    Selecting these from a column that already holds the parsed object keeps the
+    parse and the type checks in two small projections instead of one huge one.
+    """
     return [
         variant_string(obj["sensor_id"]).alias("sensor_id"),
         variant_integer(obj["seq"]).alias("seq"),

@@ -11,6 +11,8 @@ from reelbeam.plans import telemetry as plans
 from reelbeam.session import run_folder
 from reelbeam.sources.tables import read_messages
 
+READING_NAMES = ["sensor_id", "seq", "temperature", "humidity", "voltage", "edge_node", "reading_ts"]
+
 
 def topic_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.subscribed(read_messages(spark, tables_dir))
@@ -98,12 +100,11 @@ def run_message_quarantine(spark: SparkSession, messages: DataFrame, output: str
     readings of passing messages and the untouched failing messages with reasons."""
     checked = plans.message_checks(messages)
     failed = F.size("reasons") > 0
-    text = F.when(~failed, F.col("_text"))
-    from reelbeam.functions.payload import decode_utf8_lenient, reading_columns
+    from reelbeam.functions.payload import reading_fields
 
-    layout = checked.withColumn("_text", F.when(~failed, decode_utf8_lenient("payload"))).select(
+    layout = checked.select(
         "msg_offset", "received_at", "topic", F.when(failed, F.col("payload")).alias("payload"), "reasons",
-        *reading_columns(text),
+        *[F.when(~failed, c).alias(n) for c, n in zip(reading_fields(F.col("_obj")), READING_NAMES)],
     )
     layout.withColumn("outcome", F.when(failed, F.lit("quarantined")).otherwise(F.lit("passed"))).write.mode(
         "overwrite"

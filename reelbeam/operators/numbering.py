@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbeam.session import checkpoint_root
+from reelbeam.session import materialize
 
 _ROW_BITS = 33
 
@@ -18,13 +18,12 @@ def running_number(df: DataFrame, order: Sequence[str], name: str = "number", pa
     Rows are range-partitioned and sorted on the order key, so every task holds one
     contiguous slice of similar size even when many rows share a day or a client.
     The slice and row position come from monotonically_increasing_id (slice index in
-    the upper bits); the sorted slices are checkpointed to the shared checkpoint
+    the upper bits); the sorted slices are written once to the shared checkpoint
     folder so that the slice numbering is fixed before it is counted. Per-slice counts
     (one row per slice, bounded by the partition count) give each slice its offset,
     which is broadcast back.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ids = F.monotonically_increasing_id()
@@ -33,7 +32,8 @@ def running_number(df: DataFrame, order: Sequence[str], name: str = "number", pa
             "_slice": F.shiftright(F.col("_id"), _ROW_BITS).cast("int"),
             "_row": F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
         }
-    ).drop("_id").checkpoint(eager=True)
+    ).drop("_id")
+    sliced = materialize(sliced, "running_number")
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_slice",

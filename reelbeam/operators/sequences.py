@@ -15,9 +15,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelbeam.session import materialize
+
 DEFAULT_CHUNK_SECONDS = 3600
 
 
+def _chunked(df: DataFrame, ts_col: str, chunk_seconds: int) -> DataFrame:
+    """The input with its chunk number, written once to the shared checkpoint folder:
+    both the chunk summary and the in-chunk window read it, so the (often expensive)
+    input plan runs once, and lineage is cut for retries."""
+    return materialize(df.withColumn("_chunk", _chunk(ts_col, chunk_seconds)), "arrival_chunks")
+
+
 def _chunk(ts_col: str, chunk_seconds: int):
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(chunk_seconds * 1_000_000)).cast("bigint")
 
@@ -33,7 +42,7 @@ def max_before(
     """Add ``out`` = the maximum of ``value`` over rows of the same key strictly earlier
     in ``order`` (null for the first). ``order[0]`` must be a timestamp and ``order``
     must be unique within the key."""
-    chunked = df.withColumn("_chunk", _chunk(order[0], chunk_seconds))
+    chunked = _chunked(df, order[0], chunk_seconds)
     summary = chunked.groupBy(key, "_chunk").agg(F.max(value).alias("_cmax"))
     over_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(key, "_chunk", F.max("_cmax").over(over_chunks).alias("_prior"))
@@ -52,7 +61,7 @@ def previous_value(
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row of the same key in ``order`` (null for
     the first). ``value`` must be non-null and ``order`` unique within the key."""
-    chunked = df.withColumn("_chunk", _chunk(order[0], chunk_seconds))
+    chunked = _chunked(df, order[0], chunk_seconds)
     last = chunked.groupBy(key, "_chunk").agg(
         F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_clast")
     )

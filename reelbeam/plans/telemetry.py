@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbeam.functions.payload import UTF8_SEQUENCE_HEX, decode_utf8_lenient, parse_json_object, reading_columns, sensor_key
+from reelbeam.functions.payload import (
+    READING_FIELDS,
+    UTF8_SEQUENCE_HEX,
+    decode_utf8_lenient,
+    parse_json_object,
+    reading_fields,
+    sensor_key,
+)
 from reelbeam.functions.timeparts import iso_utc_text, utc_date, utc_hour_start
 from reelbeam.functions.topics import topic_matches
 from reelbeam.operators.latest import last_n, last_n_per_key, latest_by_key
@@ -61,10 +68,14 @@ def message_envelope(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_readings(messages: DataFrame) -> DataFrame:
-    """One typed reading per subscribed message; nulls where absent or unreadable."""
-    d = decoded(subscribed(messages))
-    return d.select("msg_offset", "received_at", *reading_columns("payload_text"))
+def decode_readings(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One typed reading per subscribed message; nulls where absent or unreadable.
+    ``keep`` names extra input columns to carry along."""
+    keep = keep or []
+    parsed = subscribed(messages).select(
+        "msg_offset", "received_at", parse_json_object(decode_utf8_lenient("payload"), READING_FIELDS).alias("_obj"), *keep
+    )
+    return parsed.select("msg_offset", "received_at", *reading_fields(F.col("_obj")), *keep)
 
 
 def latest_per_sensor(messages: DataFrame) -> DataFrame:
@@ -88,8 +99,12 @@ def recent_per_sensor(messages: DataFrame, n: int = 10) -> DataFrame:
 
 
 def unique_readings(messages: DataFrame) -> DataFrame:
-    """Decoded readings with each msg_offset once (replayed copies are identical)."""
-    return decode_readings(messages).dropDuplicates(["msg_offset"])
+    """Decoded readings with each msg_offset once (replayed copies are identical).
+
+    The raw subscribed messages are de-duplicated first, so bodies are parsed after
+    the shuffle, spread over all shuffle partitions, and each copy is parsed once.
+    """
+    return decode_readings(subscribed(messages).dropDuplicates(["msg_offset"]))
 
 
 def sensor_reading_stats(messages: DataFrame) -> DataFrame:
@@ -168,8 +183,12 @@ def late_readings(messages: DataFrame) -> DataFrame:
 
     Replayed copies (same offset) are evaluated once and repeated in the output.
     """
-    r = decode_readings(messages).where(F.col("sensor_id").isNotNull() & F.col("reading_ts").isNotNull())
-    distinct = r.groupBy("msg_offset", "received_at", "sensor_id", "reading_ts").agg(F.count(F.lit(1)).alias("_copies"))
+    copies = subscribed(messages).groupBy("msg_offset", "received_at", "topic", "payload").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    r = decode_readings(copies.select("msg_offset", "received_at", "topic", "payload", "_copies"), keep=["_copies"])
+    r = r.where(F.col("sensor_id").isNotNull() & F.col("reading_ts").isNotNull())
+    distinct = r.select("msg_offset", "received_at", "sensor_id", "reading_ts", "_copies")
     flagged = max_before(distinct, "sensor_id", ARRIVAL, "reading_ts", "_newest_before")
     late = flagged.where(F.col("_newest_before") > F.col("reading_ts"))
     lateness = (F.unix_micros("_newest_before") - F.unix_micros("reading_ts")) / F.lit(1_000_000.0)
@@ -209,8 +228,8 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
 
 def message_checks(messages: DataFrame) -> DataFrame:
     """All messages with ``reasons``: topic, encoding, json, sensor_id (in that order)."""
-    text = decode_utf8_lenient("payload")
-    obj = parse_json_object(text, ["sensor_id"])
+    parsed = messages.withColumn("_obj", parse_json_object(decode_utf8_lenient("payload"), READING_FIELDS))
+    obj = F.col("_obj")
     sid = obj["sensor_id"]
     good_id = sid.isNotNull() & (F.schema_of_variant(sid) == F.lit("STRING")) & (
         F.coalesce(F.variant_get(sid, "$", "string"), F.lit("")) != F.lit("")
@@ -221,12 +240,12 @@ def message_checks(messages: DataFrame) -> DataFrame:
         ("json", obj.isNull()),
         ("sensor_id", obj.isNotNull() & ~F.coalesce(good_id, F.lit(False))),
     ]
-    return messages.withColumn("reasons", reasons(checks))
+    return parsed.withColumn("reasons", reasons(checks))
 
 
 def message_quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot yield a sensor reading, with the reasons."""
-    return message_checks(messages).where(F.size("reasons") > 0)
+    return message_checks(messages).where(F.size("reasons") > 0).drop("_obj")
 
 
 # --------------------------------------------------------------- reference SQL

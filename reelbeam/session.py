@@ -48,3 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/reelbeam/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as Parquet to a fresh folder under the shared checkpoint root
+    and return the table read back.
+
+    Used where a plan would otherwise run twice (two branches reading the same input)
+    or where row numbering must be fixed before it is counted; the written table also
+    cuts lineage, so a lost executor does not recompute the whole input.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -46,12 +46,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer partitions.
+
+    A table stored as one file with one row group is read by a single task; for
+    CPU-heavy text and JSON work that leaves every other core idle. Large inputs scan
+    into many partitions and are returned unchanged, so they pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, CATALOG)
+    """The raw catalogue; text-heavy, so a small scan is spread over the cores."""
+    return spread(read_table(spark, tables_dir, CATALOG))
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, MESSAGES)
+    """The message log; bodies are parsed per row, so a small scan is spread over the cores."""
+    return spread(read_table(spark, tables_dir, MESSAGES))
 
 
 def read_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
