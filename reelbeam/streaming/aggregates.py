@@ -9,8 +9,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from reelbeam.functions.web import client_ip
 from reelbeam.plans.catalog import analysis_base, genre_pieces
-from reelbeam.plans.telemetry import decode_readings, sensor_hourly_stats
-from reelbeam.streaming.sinks import read_snapshot, replace_sink, run_to_end, upsert_sink
+from reelbeam.plans.telemetry import decode_readings, sensor_hourly_stats, subscribed
+from reelbeam.functions.timeparts import utc_date
+from reelbeam.streaming.sinks import partitioned_upsert_sink, read_partitioned, read_snapshot, replace_sink, run_to_end
 
 GENRE_SCHEMA = StructType(
     [
@@ -64,13 +65,20 @@ def run_sensor_hourly_stream(
     Replayed copies share offset and arrival time, so they are dropped by a
     de-duplication whose state expires ``replay_horizon`` after arrival. The hourly
     groups have no expiry: a reading hours late still updates its own hour. Each batch
-    upserts only the hours it changed.
+    upserts only the hours it changed, rewriting only the reading dates they fall in.
     """
-    readings = decode_readings(messages).withWatermark("received_at", replay_horizon).dropDuplicates(["msg_offset", "received_at"])
+    unique = (
+        subscribed(messages)
+        .withWatermark("received_at", replay_horizon)
+        .dropDuplicates(["msg_offset", "received_at"])
+    )
+    # Parsing after the de-duplication's shuffle spreads it over all shuffle partitions.
+    readings = decode_readings(unique)
     stats = sensor_hourly_stats(readings)
-    builder = stats.writeStream.outputMode("update").foreachBatch(upsert_sink(output, HOURLY_SCHEMA, ["sensor_id", "hour_start"]))
+    sink = partitioned_upsert_sink(output, HOURLY_SCHEMA, ["sensor_id", "hour_start"], "reading_date", utc_date("hour_start"))
+    builder = stats.writeStream.outputMode("update").foreachBatch(sink)
     run_to_end(builder, checkpoint, available_now)
-    return read_snapshot(spark, output, HOURLY_SCHEMA)
+    return read_partitioned(spark, output, HOURLY_SCHEMA)
 
 
 def run_visit_stream(spark: SparkSession, visits: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> DataFrame:

@@ -85,9 +85,70 @@ def newest_log_sink(path: str, schema: StructType, order: Sequence[str], n: int,
     return sink
 
 
+def partitioned_upsert_sink(
+    path: str, schema: StructType, keys: Sequence[str], partition_col: str, partition_expr
+) -> Callable[[DataFrame, int], None]:
+    """Upsert the changed groups of an update-mode aggregate into one Parquet table
+    partitioned by ``partition_col`` (computed from the row by ``partition_expr``).
+
+    Only the partitions the batch touches are read, merged (their rows for the
+    batch's keys replaced) and rewritten with dynamic partition overwrite, so the
+    cost of a batch follows the size of what it changed, not of the whole table.
+    Update-mode rows carry each group's full current value, so replaying a batch
+    rewrites the same rows: the sink is idempotent.
+    """
+    from pyspark.sql import functions as F
+
+    names = schema.fieldNames()
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.select(*names).withColumn(partition_col, partition_expr).persist()
+        try:
+            touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
+            if not touched:
+                return
+            fs, p, _ = _fs(spark, path)
+            if fs.exists(p):
+                current = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(touched))
+                kept = current.join(changed.select(*keys), list(keys), "left_anti").select(*names, partition_col)
+                merged = kept.unionByName(changed)
+            else:
+                merged = changed
+            merged = _stable(merged, path, batch_id)
+            (
+                merged.repartition(partition_col)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(partition_col)
+                .parquet(path)
+            )
+        finally:
+            changed.unpersist()
+
+    return sink
+
+
+def _stable(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The merged rows written to a staging folder first, so that overwriting the
+    partitions the merge reads from never reads half-written files."""
+    staging = f"{path}_staging/batch={batch_id}"
+    df.write.mode("overwrite").parquet(staging)
+    return df.sparkSession.read.parquet(staging)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table written by :func:`partitioned_upsert_sink` (empty when none yet)."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def upsert_sink(path: str, schema: StructType, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """Replace the rows of the keys present in the batch (an update-mode aggregate's
-    changed groups) and keep all other rows."""
+    changed groups) and keep all other rows, as a new snapshot per batch id. Suited to
+    small tables; large ones use :func:`partitioned_upsert_sink`."""
 
     def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
         return previous.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)

@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from reelbeam.functions.payload import decode_utf8_lenient, sensor_key
 from reelbeam.functions.timeparts import utc_date
 from reelbeam.plans.telemetry import ARRIVAL, SUBSCRIPTION, subscribed
+from reelbeam.sources.tables import spread
 from reelbeam.streaming.sinks import latest_value_sink, newest_log_sink, read_snapshot, run_to_end
 
 LATEST_SCHEMA = StructType(
@@ -55,14 +56,16 @@ def run_telemetry(
     to_recent = newest_log_sink(recent_path, RECENT_SCHEMA, ARRIVAL, n)
 
     def both(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Bodies are parsed per micro-batch; a batch read from few files is first
+        # spread over the cores, and the keyed rows are cached for the two sinks.
+        keyed = keyed_messages(spread(batch)).persist()
         try:
-            to_latest(batch, batch_id)
-            to_recent(batch, batch_id)
+            to_latest(keyed, batch_id)
+            to_recent(keyed, batch_id)
         finally:
-            batch.unpersist()
+            keyed.unpersist()
 
-    run_to_end(keyed_messages(messages).writeStream.foreachBatch(both), checkpoint, available_now)
+    run_to_end(messages.writeStream.foreachBatch(both), checkpoint, available_now)
     return TelemetryResult(
         latest=read_snapshot(spark, latest_path, LATEST_SCHEMA),
         recent=read_snapshot(spark, recent_path, RECENT_SCHEMA),
