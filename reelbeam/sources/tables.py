@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 CATALOG = "movie_catalog"
@@ -55,11 +54,9 @@ def spread(df: DataFrame) -> DataFrame:
     into many partitions and are returned unchanged, so they pay no extra shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    # Hashing each row's scan position spreads rows evenly (even exact copies) without
-    # the local sort a round-robin repartition performs.
-    return df.repartition(target, F.monotonically_increasing_id())
+    # Round-robin spreads rows evenly, exact copies included, and filters written
+    # after it are still pushed down to the scan.
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
