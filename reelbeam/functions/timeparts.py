@@ -41,3 +41,11 @@ def iso_utc_text(ts: str | Column) -> Column:
     frac_text = F.when(frac == 0, F.lit("")).otherwise(F.concat(F.lit("."), F.lpad(frac.cast("string"), 6, "0")))
     day_text = F.date_from_unix_date(days.cast("int")).cast("string")
     return F.concat(day_text, F.lit("T"), hh, F.lit(":"), mm, F.lit(":"), ss, frac_text, F.lit("+00:00"))
+
+
+def stamp_arrival(ts: str | Column = "received_at") -> Column:
+    """The arrival time a source supplies, or the current instant where it has none.
+
+    Within one micro-batch current_timestamp() is a single value, so sources should
+    supply arrival times (and an offset to order messages that share one)."""
+    return F.coalesce(_col(ts), F.current_timestamp())

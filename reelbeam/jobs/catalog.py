@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelbeam.functions.text import is_blank, null_if_blank
 from reelbeam.operators.cleaning import blank_to_null as _blank_to_null
 from reelbeam.operators.cleaning import drop_missing as _drop_missing
 from reelbeam.operators.cleaning import fill_constants as _fill_constants
@@ -224,8 +225,6 @@ def run_catalog_cleaning(spark: SparkSession, source: str, output: str, source_f
 
 def _profile_with_audit(raw: DataFrame) -> DataFrame:
     """Missing profile rows, each carrying the before/after row counts (one scan)."""
-    from reelbeam.functions.text import is_blank
-
     cols = raw.columns
     agg = raw.agg(
         F.count(F.lit(1)).alias("before_rows"),
@@ -285,16 +284,17 @@ def run_genre_stats_bench(spark: SparkSession, source: str, source_format: str =
     return BenchResult(rows=rows, seconds=time.perf_counter() - start)
 
 
-def write_typed_store(typed: DataFrame, path: str, files_per_year: int = 4) -> None:
+def write_typed_store(typed: DataFrame, path: str) -> None:
     """Write the typed catalogue as Parquet partitioned by year_num (null years in
     their own partition), replacing any previous table at ``path``.
 
-    Rows are spread over ``files_per_year`` files per year by a hash of the row, so a
-    popular year does not end up in one task while each year still gets few files.
+    Rows are range-partitioned on (year_num, row hash) before the write: each task
+    holds a contiguous run of years, so it writes few files, and a popular year is
+    split across as many tasks as its size needs instead of landing in one.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in CATALOG_COLUMNS]), F.lit(files_per_year))
+    row_hash = F.xxhash64(*[F.col(c) for c in CATALOG_COLUMNS])
     (
-        typed.repartition("year_num", spread)
+        typed.repartitionByRange(F.col("year_num").asc_nulls_first(), row_hash)
         .write.mode("overwrite")
         .partitionBy("year_num")
         .parquet(path)
@@ -338,12 +338,6 @@ def _quarantine_layout(raw: DataFrame) -> DataFrame:
     checked = plans.validate_catalog(raw)
     failed = F.size("reasons") > 0
     typed = plans.with_readings(
-        checked.withColumns({c: F.when(failed, F.col(c)).otherwise(_nullify(c)) for c in CATALOG_COLUMNS})
+        checked.withColumns({c: F.when(failed, F.col(c)).otherwise(null_if_blank(F.col(c))) for c in CATALOG_COLUMNS})
     )
     return typed.withColumns({r: F.when(failed, F.lit(None)).otherwise(F.col(r)) for r in plans.READING_COLUMNS})
-
-
-def _nullify(c: str):
-    from reelbeam.functions.text import null_if_blank
-
-    return null_if_blank(F.col(c))

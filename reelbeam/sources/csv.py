@@ -50,3 +50,9 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def preview(df: DataFrame, n: int = 10, truncate: int | bool = 60) -> None:
+    """Print the first ``n`` rows with cells cut to ``truncate`` characters (``False``
+    keeps them whole); only ``n`` rows reach the driver."""
+    df.show(n, truncate=truncate)
