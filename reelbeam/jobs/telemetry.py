@@ -79,6 +79,10 @@ def seq_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.seq_gaps(read_messages(spark, tables_dir))
 
 
+def sensor_silence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.sensor_silence(read_messages(spark, tables_dir))
+
+
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.duplicate_deliveries(read_messages(spark, tables_dir))
 

@@ -30,3 +30,7 @@ def visit_unique_clients_approx(spark: SparkSession, tables_dir: str) -> DataFra
 
 def replica_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.replica_load(read_visits(spark, tables_dir))
+
+
+def replica_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.replica_hourly_load(read_visits(spark, tables_dir))

@@ -215,6 +215,29 @@ def seq_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def sensor_silence(messages: DataFrame) -> DataFrame:
+    """Per sensor: readings, the longest silence between two consecutive arrivals (in
+    seconds) and the arrival that ended it, each msg_offset taken once.
+
+    Long silences point at devices or relays that dropped out. The previous arrival of
+    every reading comes from the chunked arrival-order operator, so a sensor that
+    sends a large share of all messages is still spread over many tasks.
+    """
+    r = unique_readings(messages).where(F.col("sensor_id").isNotNull()).select("sensor_id", "received_at", "msg_offset")
+    with_prev = previous_value(r, "sensor_id", ARRIVAL, "received_at", "_prev_at")
+    gap = (F.unix_micros("received_at") - F.unix_micros("_prev_at")) / F.lit(1_000_000.0)
+    g = with_prev.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.max_by(
+            F.struct(gap.alias("gap"), F.col("received_at").alias("at")),
+            F.when(gap.isNotNull(), F.struct(gap, F.col("received_at"), F.col("msg_offset"))),
+        ).alias("_longest"),
+    )
+    return g.select(
+        "sensor_id", "readings", F.col("_longest.gap").alias("longest_silence_seconds"), F.col("_longest.at").alias("silence_ended_at")
+    )
+
+
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Topic and body pairs received on two or more rows."""
     g = messages.groupBy("topic", "payload").agg(

@@ -61,6 +61,16 @@ def unique_clients(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def replica_hourly_load(visits: DataFrame) -> DataFrame:
+    """Per replica and UTC hour: requests and distinct client addresses, to see how
+    evenly the load balancer spread traffic over time."""
+    from reelbeam.functions.timeparts import utc_hour_start
+
+    return visits.groupBy("served_by", utc_hour_start("ts").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct(client_ip()).alias("clients")
+    )
+
+
 def replica_load(visits: DataFrame) -> DataFrame:
     """Per replica: requests, share of all requests in percent, first and last request time."""
     g = visits.groupBy("served_by").agg(
@@ -100,3 +110,9 @@ SELECT served_by, count(*) AS requests, CAST(count(*) AS DOUBLE) * 100.0 / sum(c
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM visit_log GROUP BY served_by
 """
+
+REPLICA_HOURLY_LOAD_SQL = f"""
+SELECT served_by, to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS hour_start, count(*) AS requests,
+       count(DISTINCT {_CLIENT_SQL}) AS clients
+FROM visit_log GROUP BY 1, 2
+"""

@@ -238,3 +238,21 @@ def visit_numbers(visits):
         (v["request_id"], naive(v["ts"]), v["x_forwarded_for"] if v["x_forwarded_for"] is not None else v["remote_addr"], i + 1)
         for i, v in enumerate(ordered)
     ]
+
+
+def sensor_silence(messages):
+    per = defaultdict(list)
+    for r in unique_by_offset(decoded_readings(messages)):
+        if r["sensor_id"] is not None:
+            per[r["sensor_id"]].append(r)
+    out = []
+    for k, rows in per.items():
+        rows.sort(key=lambda r: (r["received_at"], r["msg_offset"]))
+        best = None
+        for a, b in zip(rows, rows[1:]):
+            gap = (b["received_at"] - a["received_at"]).total_seconds()
+            key = (gap, b["received_at"], b["msg_offset"])
+            if best is None or key > best[0]:
+                best = (key, gap, b["received_at"])
+        out.append((k, len(rows), best[1] if best else None, best[2] if best else None))
+    return out

@@ -183,3 +183,7 @@ def test_hot_sensor_spans_chunks(spark):
     )
     got = rows_of(plans.seq_gaps(df))
     assert got == [("h", 8, 1, 1 + 5, 1)]
+
+
+def test_sensor_silence(spark, odd, messages):
+    assert_multiset(jobs.sensor_silence(spark, odd).collect(), models.sensor_silence(messages))

@@ -13,6 +13,7 @@ REFERENCE_SQL = {
     "visit_daily": plans.VISIT_DAILY_SQL,
     "visit_top_clients": plans.VISIT_TOP_CLIENTS_SQL,
     "replica_load": plans.REPLICA_LOAD_SQL,
+    "replica_hourly_load": plans.REPLICA_HOURLY_LOAD_SQL,
 }
 
 
