@@ -199,7 +199,8 @@ class CleaningResult:
 
 def run_catalog_cleaning(spark: SparkSession, source: str, output: str, source_format: str = "csv") -> CleaningResult:
     """The cleaning job: profile the raw rows, write the cleaned catalogue to ``output``
-    (Parquet), audit row counts and summarise the numeric columns.
+    (Parquet; the folder must not exist yet), audit row counts and summarise the
+    numeric columns.
 
     The profile and the audit share one aggregate over the raw rows; the summary and
     preview read the written table, so the raw input is scanned twice in total.
@@ -207,7 +208,7 @@ def run_catalog_cleaning(spark: SparkSession, source: str, output: str, source_f
     raw = load_catalog(spark, source, source_format)
     profile_and_audit = _profile_with_audit(raw).collect()
     total = profile_and_audit[0]["before_rows"] if profile_and_audit else 0
-    plans.clean_movies(raw).write.mode("overwrite").parquet(output)
+    plans.clean_movies(raw).write.parquet(output)
     cleaned = spark.read.parquet(output)
     profile_rows = [(r["field"], r["missing_count"], r["missing_ratio_percent"]) for r in profile_and_audit]
     profile = spark.createDataFrame(profile_rows, "field string, missing_count bigint, missing_ratio_percent double")
@@ -254,10 +255,11 @@ class AnalyticsResult:
 
 
 def run_catalog_analytics(spark: SparkSession, source: str, base_output: str, source_format: str = "csv", view: str = "movies") -> AnalyticsResult:
-    """The analytics job: write the analysis base once, expose it to SQL as ``view``
+    """The analytics job: write the analysis base once (to ``base_output``, which must
+    not exist yet), expose it to SQL as ``view``
     and derive the four reports from it (genres top 10, most rated top 10, newest 30
     years, first 60 rows of the per-country top 3)."""
-    plans.analysis_base(load_catalog(spark, source, source_format)).write.mode("overwrite").parquet(base_output)
+    plans.analysis_base(load_catalog(spark, source, source_format)).write.parquet(base_output)
     base = spark.read.parquet(base_output)
     plans.register_movies_view(base, view)
     movies = spark.table(view)
@@ -286,7 +288,8 @@ def run_genre_stats_bench(spark: SparkSession, source: str, source_format: str =
 
 def write_typed_store(typed: DataFrame, path: str) -> None:
     """Write the typed catalogue as Parquet partitioned by year_num (null years in
-    their own partition), replacing any previous table at ``path``.
+    their own partition). A rerun replaces the table at ``path``: that folder is
+    overwritten, so it must hold nothing else.
 
     Rows are range-partitioned on (year_num, row hash) before the write: each task
     holds a contiguous run of years, so it writes few files, and a popular year is

@@ -109,9 +109,8 @@ def run_message_quarantine(spark: SparkSession, messages: DataFrame, output: str
         "msg_offset", "received_at", "topic", F.when(failed, F.col("payload")).alias("payload"), "reasons",
         *[F.when(~failed, c).alias(n) for c, n in zip(reading_fields(F.col("_obj")), READING_NAMES)],
     )
-    layout.withColumn("outcome", F.when(failed, F.lit("quarantined")).otherwise(F.lit("passed"))).write.mode(
-        "overwrite"
-    ).partitionBy("outcome").parquet(output)
+    outcome = F.when(failed, F.lit("quarantined")).otherwise(F.lit("passed"))
+    layout.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(output)
     stored = spark.read.parquet(output)
     readings = stored.where(F.col("outcome") == "passed").select(
         "msg_offset", "received_at", "sensor_id", "seq", "temperature", "humidity", "voltage", "edge_node", "reading_ts"

@@ -21,4 +21,4 @@ def write_split(validated: DataFrame, path: str, reasons_col: str = "reasons") -
     """Write accepted and quarantined rows in one pass, as the two partitions
     ``outcome=accepted`` and ``outcome=quarantined`` of one Parquet folder."""
     outcome = F.when(F.size(F.col(reasons_col)) == 0, F.lit("accepted")).otherwise(F.lit("quarantined"))
-    validated.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    validated.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)

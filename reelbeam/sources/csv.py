@@ -40,8 +40,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write header CSV files, quoting values that hold commas, quotes or line breaks
     and doubling embedded quotes; null and empty values become empty fields."""
     (
-        df.write.mode("overwrite")
-        .option("header", "true")
+        df.write.option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", "")
