@@ -52,7 +52,7 @@ def sensor_reading_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.sensor_hourly_stats(plans.unique_readings(read_messages(spark, tables_dir)))
+    return plans.sensor_hourly_stats(plans.unique_readings(read_messages(spark, tables_dir), require=["sensor_id", "reading_ts"]))
 
 
 def edge_node_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

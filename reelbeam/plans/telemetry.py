@@ -68,14 +68,30 @@ def message_envelope(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_readings(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_readings(messages: DataFrame, keep: list[str] | None = None, require: list[str] | None = None) -> DataFrame:
     """One typed reading per subscribed message; nulls where absent or unreadable.
-    ``keep`` names extra input columns to carry along."""
+
+    ``keep`` names extra input columns to carry along. ``require`` names reading fields
+    that must be non-null; those rows are dropped inside the projection that extracts
+    the fields (a generator over a filtered one-element array), because a separate
+    filter would be pushed below that projection and repeat the JSON parse.
+    """
     keep = keep or []
     parsed = subscribed(messages).select(
         "msg_offset", "received_at", parse_json_object(decode_utf8_lenient("payload"), READING_FIELDS).alias("_obj"), *keep
     )
-    return parsed.select("msg_offset", "received_at", *reading_fields(F.col("_obj")), *keep)
+    columns = [F.col("msg_offset"), F.col("received_at"), *reading_fields(F.col("_obj")), *[F.col(k) for k in keep]]
+    if not require:
+        return parsed.select(*columns)
+    row = F.struct(*columns)
+
+    def complete(r):
+        cond = F.lit(True)
+        for name in require:
+            cond = cond & r[name].isNotNull()
+        return cond
+
+    return parsed.select(F.inline(F.filter(F.array(row), complete)))
 
 
 def latest_per_sensor(messages: DataFrame) -> DataFrame:
@@ -98,18 +114,18 @@ def recent_per_sensor(messages: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("sensor_key", "position", "msg_offset", "received_at", "topic", F.col("payload_text").alias("payload"))
 
 
-def unique_readings(messages: DataFrame) -> DataFrame:
+def unique_readings(messages: DataFrame, require: list[str] | None = None) -> DataFrame:
     """Decoded readings with each msg_offset once (replayed copies are identical).
 
     The raw subscribed messages are de-duplicated first, so bodies are parsed after
     the shuffle, spread over all shuffle partitions, and each copy is parsed once.
     """
-    return decode_readings(subscribed(messages).dropDuplicates(["msg_offset"]))
+    return decode_readings(subscribed(messages).dropDuplicates(["msg_offset"]), require=require)
 
 
 def sensor_reading_stats(messages: DataFrame) -> DataFrame:
     """Per sensor: readings and mean / min / max of each measure (NaN and null skipped)."""
-    r = unique_readings(messages).where(F.col("sensor_id").isNotNull())
+    r = unique_readings(messages, require=["sensor_id"])
     aggs = [F.count(F.lit(1)).alias("readings")]
     for m in MEASURES:
         v = F.when(~F.isnan(m), F.col(m))
@@ -131,7 +147,7 @@ def sensor_hourly_stats(readings: DataFrame) -> DataFrame:
 
 def edge_node_stats(messages: DataFrame) -> DataFrame:
     """Per edge node: readings relayed, distinct sensors, first and last arrival."""
-    r = unique_readings(messages).where(F.col("edge_node").isNotNull())
+    r = unique_readings(messages, require=["edge_node"])
     return r.groupBy("edge_node").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct("sensor_id").alias("sensors"),
@@ -142,7 +158,7 @@ def edge_node_stats(messages: DataFrame) -> DataFrame:
 
 def reading_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per sensor: readings and approximate median / 95th percentile of temperature and voltage."""
-    r = unique_readings(messages).where(F.col("sensor_id").isNotNull())
+    r = unique_readings(messages, require=["sensor_id"])
     aggs = [F.count(F.lit(1)).alias("readings")]
     for m in ["temperature", "voltage"]:
         aggs.append(F.percentile_approx(F.when(~F.isnan(m), F.col(m)), [0.5, 0.95], accuracy).alias(f"_q_{m}"))
@@ -168,7 +184,7 @@ def active_sensors(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def latest_by_reading_time(messages: DataFrame) -> DataFrame:
     """Per sensor, the reading with the newest own timestamp (arrival order breaks ties)."""
-    r = decode_readings(messages).where(F.col("sensor_id").isNotNull() & F.col("reading_ts").isNotNull())
+    r = decode_readings(messages, require=["sensor_id", "reading_ts"])
     values = ["msg_offset", "reading_ts", "seq", "temperature", "humidity", "voltage", "edge_node"]
     rec = F.struct(*[F.col(c) for c in values])
     agg = r.groupBy("sensor_id").agg(
@@ -186,8 +202,7 @@ def late_readings(messages: DataFrame) -> DataFrame:
     copies = subscribed(messages).groupBy("msg_offset", "received_at", "topic", "payload").agg(
         F.count(F.lit(1)).alias("_copies")
     )
-    r = decode_readings(copies.select("msg_offset", "received_at", "topic", "payload", "_copies"), keep=["_copies"])
-    r = r.where(F.col("sensor_id").isNotNull() & F.col("reading_ts").isNotNull())
+    r = decode_readings(copies, keep=["_copies"], require=["sensor_id", "reading_ts"])
     distinct = r.select("msg_offset", "received_at", "sensor_id", "reading_ts", "_copies")
     flagged = max_before(distinct, "sensor_id", ARRIVAL, "reading_ts", "_newest_before")
     late = flagged.where(F.col("_newest_before") > F.col("reading_ts"))
@@ -203,7 +218,7 @@ def late_readings(messages: DataFrame) -> DataFrame:
 
 def seq_gaps(messages: DataFrame) -> DataFrame:
     """Per sensor, how seq runs in arrival order: drops, missing numbers and repeats."""
-    r = unique_readings(messages).where(F.col("sensor_id").isNotNull() & F.col("seq").isNotNull())
+    r = unique_readings(messages, require=["sensor_id", "seq"])
     r = r.select("sensor_id", "received_at", "msg_offset", "seq")
     with_prev = previous_value(r, "sensor_id", ARRIVAL, "seq", "_prev")
     step = F.col("seq") - F.col("_prev")
@@ -223,7 +238,7 @@ def sensor_silence(messages: DataFrame) -> DataFrame:
     every reading comes from the chunked arrival-order operator, so a sensor that
     sends a large share of all messages is still spread over many tasks.
     """
-    r = unique_readings(messages).where(F.col("sensor_id").isNotNull()).select("sensor_id", "received_at", "msg_offset")
+    r = unique_readings(messages, require=["sensor_id"]).select("sensor_id", "received_at", "msg_offset")
     with_prev = previous_value(r, "sensor_id", ARRIVAL, "received_at", "_prev_at")
     gap = (F.unix_micros("received_at") - F.unix_micros("_prev_at")) / F.lit(1_000_000.0)
     g = with_prev.groupBy("sensor_id").agg(
