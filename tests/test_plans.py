@@ -75,3 +75,11 @@ def test_column_pruning(spark, sf001):
 def test_hot_sensor_windows_are_chunked(spark, sf001):
     plan = formatted(telemetry.seq_gaps(spark, sf001))
     assert "_chunk" in plan
+
+
+@pytest.mark.parametrize("name", ["sensor_reading_stats", "edge_node_stats", "latest_by_reading_time", "seq_gaps", "sensor_hourly_stats"])
+def test_filters_do_not_repeat_the_parse(spark, sf001, name):
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+    assert parses(getattr(telemetry, name)(spark, sf001)) <= parses(telemetry.decode_readings(spark, sf001))
