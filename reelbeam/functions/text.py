@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Word rule of the original word-count job: every run of characters outside
-# U+0030..U+005C and a-z separates words (so Chinese text and accented letters
-# vanish, while ':;<=>?@[\' stay inside words).
+# ASCII word rule: every run of characters outside U+0030..U+005C and a-z separates
+# words, so Chinese text and accented letters vanish while ':;<=>?@[\' stay inside words.
 ASCII_WORD_BREAK = r"[^\x{30}-\x{5C}a-z]+"
-# Word rule that job evidently meant: Latin letters, digits and CJK runs U+4E00..U+9FA5.
+# CJK word rule: Latin letters, digits and CJK runs U+4E00..U+9FA5 form words.
 CJK_WORD_BREAK = r"[^0-9a-zA-Z\x{4E00}-\x{9FA5}]+"
 
 WORD_BREAKS = {"ascii": ASCII_WORD_BREAK, "cjk": CJK_WORD_BREAK}

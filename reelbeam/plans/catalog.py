@@ -306,7 +306,7 @@ def sql_view(spark: SparkSession, base: DataFrame, name: str = "movies") -> Data
     return spark.sql(f"SELECT * FROM {name}")
 
 
-# --------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 # DuckDB statements over the raw table ``movie_catalog`` that state what the reports
 # return; the tests compare each report with its statement.
 

@@ -286,7 +286,7 @@ def message_quarantine(messages: DataFrame) -> DataFrame:
     return message_checks(messages).where(F.size("reasons") > 0).drop("_obj")
 
 
-# --------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 # DuckDB statements over ``sensor_messages`` for the reports that do not parse JSON.
 
 _SUBSCRIBED_SQL = "(topic = 'edge/sensor' OR starts_with(topic, 'edge/sensor/'))"

@@ -81,7 +81,7 @@ def replica_load(visits: DataFrame) -> DataFrame:
     return g.select("served_by", "requests", (F.col("requests") * F.lit(100.0) / total).alias("share_percent"), "first_ts", "last_ts")
 
 
-# --------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 # DuckDB statements over ``visit_log`` stating what the visit reports return.
 
 _CLIENT_SQL = "coalesce(x_forwarded_for, remote_addr)"

@@ -1,8 +1,9 @@
 """Word frequencies over catalogue titles and summaries.
 
-Two word rules exist (see ``reelbeam.functions.text``): 'ascii', what the original
-job computed, and 'cjk', what it evidently meant. Counting is a plain grouped count,
-so common words are reduced map-side before the shuffle.
+Two word rules exist (see ``reelbeam.functions.text``): 'ascii', which keeps only
+digits, Latin letters and a few symbols (Chinese text vanishes), and 'cjk', which also
+keeps runs of Chinese characters as words. Counting is a plain grouped count, so
+common words are reduced map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def distinct_words(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------- reference SQL
+# ------------------------------------------------------ expected-result SQL
 # DuckDB statements over ``movie_catalog`` stating what the word reports return.
 
 _WORD_BREAK_SQL = {"ascii": r"[^\x{30}-\x{5C}a-z]+", "cjk": r"[^0-9a-zA-Z\x{4E00}-\x{9FA5}]+"}

@@ -1,4 +1,4 @@
-"""Catalogue reports against DuckDB reference statements, plus their laws."""
+"""Catalogue reports against DuckDB expected-result statements, plus their laws."""
 
 import math
 import re
@@ -14,7 +14,7 @@ from reelbeam.plans import catalog as plans
 from reelbeam.plans import words
 from tests.support import assert_same, rows_of
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "analysis_base": plans.ANALYSIS_BASE_SQL,
     "sql_view": plans.ANALYSIS_BASE_SQL,
     "explode_multivalue": plans.EXPLODE_GENRES_SQL,
@@ -46,10 +46,10 @@ REFERENCE_SQL = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_report_equals_reference_sql(spark, odd, sf001, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_report_equals_expected_sql(spark, odd, sf001, name):
     for tables in (odd, sf001):
-        assert_same(getattr(jobs, name)(spark, tables), tables, REFERENCE_SQL[name])
+        assert_same(getattr(jobs, name)(spark, tables), tables, EXPECTED_SQL[name])
 
 
 def test_word_count_job(spark, sf001):

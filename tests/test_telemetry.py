@@ -132,7 +132,7 @@ def test_reading_quantiles_rank_bounds(spark, odd, messages):
 
 
 @pytest.mark.parametrize("name", ["topic_filter", "payload_decode", "recent_messages", "duplicate_deliveries"])
-def test_reports_equal_reference_sql(spark, odd, sf001, name):
+def test_reports_equal_expected_sql(spark, odd, sf001, name):
     sql = {
         "topic_filter": plans.TOPIC_FILTER_SQL,
         "payload_decode": plans.PAYLOAD_DECODE_SQL,

@@ -1,4 +1,4 @@
-"""Visit reports against reference statements and a plain-Python running number."""
+"""Visit reports against expected-result statements and a plain-Python running number."""
 
 import pytest
 
@@ -7,7 +7,7 @@ from reelbeam.plans import visits as plans
 from tests import models
 from tests.support import assert_multiset, assert_same
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "visit_counter": plans.VISIT_COUNTER_SQL,
     "visit_sequence": plans.VISIT_SEQUENCE_SQL,
     "visit_daily": plans.VISIT_DAILY_SQL,
@@ -17,10 +17,10 @@ REFERENCE_SQL = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_visit_report_equals_reference_sql(spark, odd, sf001, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_visit_report_equals_expected_sql(spark, odd, sf001, name):
     for tables in (odd, sf001):
-        assert_same(getattr(jobs, name)(spark, tables), tables, REFERENCE_SQL[name])
+        assert_same(getattr(jobs, name)(spark, tables), tables, EXPECTED_SQL[name])
 
 
 def test_visit_sequence_matches_sorted_numbering(spark, odd):
