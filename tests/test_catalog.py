@@ -224,3 +224,11 @@ def raw_columns():
     from reelbeam.sources.tables import CATALOG_COLUMNS
 
     return CATALOG_COLUMNS
+
+
+def test_year_range_is_inclusive(spark):
+    # Made-up films on both sides of the 1980-2025 range.
+    rows = [(str(i), "t", y, "7.0", "10", "5") for i, y in enumerate(["1979", "1980", "2025", "2026", "2025.0"])]
+    raw = spark.createDataFrame(rows, "movie_id string, title string, year string, rating_score string, rating_count string, collect_count string")
+    got = {r.year_num: r.movie_count for r in plans.year_trend(plans.with_readings(raw)).collect()}
+    assert got == {1980: 1, 2025: 2}
