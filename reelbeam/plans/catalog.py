@@ -71,6 +71,27 @@ def bench_base(raw: DataFrame) -> DataFrame:
     return df.where(F.col("genres").isNotNull() & F.col("rating_score_num").isNotNull())
 
 
+# Bases from the typed store (see ``reelbeam.jobs.catalog.write_typed_store``): the
+# store already holds nulled text and readings, so no raw file is read again, and
+# filters on year_num prune its partitions.
+
+
+def analysis_base_from_store(store: DataFrame) -> DataFrame:
+    return store.where(F.col("title").isNotNull() & F.col("rating_score_num").isNotNull())
+
+
+def clean_movies_from_store(store: DataFrame) -> DataFrame:
+    df = drop_missing(store, ["directors"])
+    df = fill_from(df, "original_title", "title")
+    return fill_constants(df, CLEANER_FILLS)
+
+
+def bench_base_from_store(store: DataFrame) -> DataFrame:
+    """The benchmark reads bookmarks as a double, so it re-reads the stored text."""
+    df = store.withColumn("collect_count_num", double_reading(F.col("collect_count")))
+    return df.where(F.col("genres").isNotNull() & F.col("rating_score_num").isNotNull())
+
+
 # ---------------------------------------------------------------- genre reports
 
 

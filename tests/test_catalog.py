@@ -191,7 +191,14 @@ def test_typed_store_round_trip(spark, odd, scratch):
     jobs.write_typed_store(plans.typed_catalog(raw), path)
     stored = jobs.read_typed_store(spark, path)
     assert_same(stored, odd, plans.TYPED_CATALOG_SQL)
-    assert Counter(rows_of(plans.analysis_base(stored.select(*raw.columns)))) == Counter(rows_of(jobs.analysis_base(spark, odd)))
+    assert Counter(rows_of(plans.analysis_base_from_store(stored))) == Counter(rows_of(jobs.analysis_base(spark, odd)))
+    assert Counter(rows_of(plans.clean_movies_from_store(stored))) == Counter(rows_of(jobs.clean_movies(spark, odd)))
+    from_store = plans.genre_stats(plans.bench_base_from_store(stored), None)
+    assert Counter(rows_of(from_store)) == Counter(rows_of(plans.genre_stats(plans.bench_base(raw), None)))
+    pruned = plans.year_trend(plans.analysis_base_from_store(stored))
+    assert "PartitionFilters: [isnotnull(year_num" in pruned._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
 
 
 def test_cleaning_job(spark, odd, scratch):
