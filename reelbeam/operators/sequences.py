@@ -2,10 +2,12 @@
 
 A window partitioned by the key alone would put a hot key's whole history (one
 sensor can send a large share of all messages) into one task. Instead each key's
-timeline is cut into chunks of arrival time. Work inside a chunk is a window over
-(key, chunk); what a chunk needs from its predecessors (the running maximum, the last
-value) comes from a small per-(key, chunk) summary, carried forward with a window
-over the chunks of one key, and joined back on (key, chunk).
+timeline is cut into chunks of arrival time: an hour by default, and finer for keys
+with more than ``rows_per_chunk`` rows, so no chunk holds much more than that many
+rows. Work inside a chunk is a window over (key, chunk); what a chunk needs from its
+predecessors (the running maximum, the last value) comes from a small per-(key,
+chunk) summary, carried forward with a window over the chunks of one key, and joined
+back on (key, chunk).
 """
 
 from __future__ import annotations
@@ -18,17 +20,30 @@ from pyspark.sql import functions as F
 from reelbeam.session import materialize
 
 DEFAULT_CHUNK_SECONDS = 3600
+DEFAULT_ROWS_PER_CHUNK = 1_000_000
 
 
-def _chunked(df: DataFrame, ts_col: str, chunk_seconds: int) -> DataFrame:
-    """The input with its chunk number, written once to the shared checkpoint folder:
-    both the chunk summary and the in-chunk window read it, so the (often expensive)
-    input plan runs once, and lineage is cut for retries."""
-    return materialize(df.withColumn("_chunk", _chunk(ts_col, chunk_seconds)), "arrival_chunks")
+def _chunked(df: DataFrame, key: str, ts_col: str, chunk_seconds: int, rows_per_chunk: int) -> DataFrame:
+    """The input with its chunk number.
 
-
-def _chunk(ts_col: str, chunk_seconds: int):
-    return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(chunk_seconds * 1_000_000)).cast("bigint")
+    The input is written once to the shared checkpoint folder: the chunk summary and
+    the in-chunk window both read it, so the (often expensive) input plan runs once,
+    and lineage is cut for retries. Keys with more than ``rows_per_chunk`` rows get a
+    proportionally finer chunk width; at most rows / rows_per_chunk keys qualify, so
+    the table of hot keys has a proven bound and is broadcast.
+    """
+    stored = materialize(df, "arrival_chunks")
+    micros = F.unix_micros(F.col(ts_col))
+    span = F.greatest(F.max(micros) - F.min(micros), F.lit(1))
+    hot = (
+        stored.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"), span.alias("_span"))
+        .where(F.col("_n") > F.lit(rows_per_chunk))
+        .select(key, F.greatest(F.floor(F.col("_span") * F.lit(rows_per_chunk) / F.col("_n")), F.lit(1)).alias("_width"))
+    )
+    width = F.coalesce(F.col("_width"), F.lit(chunk_seconds * 1_000_000))
+    with_width = stored.join(F.broadcast(hot), [key], "left")
+    return with_width.withColumn("_chunk", F.floor(micros / width).cast("bigint")).drop("_width")
 
 
 def max_before(
@@ -38,11 +53,12 @@ def max_before(
     value: str,
     out: str,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Add ``out`` = the maximum of ``value`` over rows of the same key strictly earlier
     in ``order`` (null for the first). ``order[0]`` must be a timestamp and ``order``
     must be unique within the key."""
-    chunked = _chunked(df, order[0], chunk_seconds)
+    chunked = _chunked(df, key, order[0], chunk_seconds, rows_per_chunk)
     summary = chunked.groupBy(key, "_chunk").agg(F.max(value).alias("_cmax"))
     over_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(key, "_chunk", F.max("_cmax").over(over_chunks).alias("_prior"))
@@ -58,10 +74,11 @@ def previous_value(
     value: str,
     out: str,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row of the same key in ``order`` (null for
     the first). ``value`` must be non-null and ``order`` unique within the key."""
-    chunked = _chunked(df, order[0], chunk_seconds)
+    chunked = _chunked(df, key, order[0], chunk_seconds, rows_per_chunk)
     last = chunked.groupBy(key, "_chunk").agg(
         F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_clast")
     )
