@@ -130,11 +130,12 @@ def partitioned_upsert_sink(
 
 
 def _stable(df: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """The merged rows written to a staging folder first, so that overwriting the
-    partitions the merge reads from never reads half-written files."""
-    staging = f"{path}_staging/batch={batch_id}"
-    df.write.mode("overwrite").parquet(staging)
-    return df.sparkSession.read.parquet(staging)
+    """The merged rows written to a fresh staging folder under the shared checkpoint
+    root first, so that overwriting the partitions the merge reads from never reads
+    half-written files."""
+    from reelbeam.session import materialize
+
+    return materialize(df, f"upsert_staging/batch={batch_id}")
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
