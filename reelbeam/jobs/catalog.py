@@ -18,7 +18,7 @@ from reelbeam.operators.profiling import schema_report as _schema_report
 from reelbeam.operators.quality import write_split
 from reelbeam.plans import catalog as plans
 from reelbeam.plans import words
-from reelbeam.session import run_folder
+from reelbeam.session import materialize, run_folder
 from reelbeam.sources.csv import read_csv
 from reelbeam.sources.tables import CATALOG_COLUMNS, read_catalog
 
@@ -202,16 +202,20 @@ def run_catalog_cleaning(spark: SparkSession, source: str, output: str, source_f
     (Parquet; the folder must not exist yet), audit row counts and summarise the
     numeric columns.
 
-    The profile and the audit share one aggregate over the raw rows; the summary and
-    preview read the written table, so the raw input is scanned twice in total.
+    The raw files are parsed once, into the typed catalogue (blanks nulled, readings
+    added, nothing dropped) written to the shared checkpoint folder. A value is blank
+    in the raw rows exactly when it is null there, so the profile and the audit are
+    one aggregate over that Parquet table, and the cleaned catalogue follows from it.
     """
     raw = load_catalog(spark, source, source_format)
-    profile_and_audit = _profile_with_audit(raw).collect()
-    total = profile_and_audit[0]["before_rows"] if profile_and_audit else 0
-    plans.clean_movies(raw).write.parquet(output)
+    columns = raw.columns
+    typed = materialize(plans.typed_catalog(raw), "catalog_cleaning_typed")
+    profile_and_audit = _profile_with_audit(typed, columns).collect()
+    plans.clean_movies_from_store(typed).select(*columns, *plans.READING_COLUMNS).write.parquet(output)
     cleaned = spark.read.parquet(output)
     profile_rows = [(r["field"], r["missing_count"], r["missing_ratio_percent"]) for r in profile_and_audit]
     profile = spark.createDataFrame(profile_rows, "field string, missing_count bigint, missing_ratio_percent double")
+    total = profile_and_audit[0]["before_rows"] if profile_and_audit else 0
     after = profile_and_audit[0]["after_rows"] if profile_and_audit else 0
     audit = spark.createDataFrame([(total, after, total - after)], "before_rows bigint, after_rows bigint, removed_rows bigint")
     return CleaningResult(
@@ -224,13 +228,13 @@ def run_catalog_cleaning(spark: SparkSession, source: str, output: str, source_f
     )
 
 
-def _profile_with_audit(raw: DataFrame) -> DataFrame:
-    """Missing profile rows, each carrying the before/after row counts (one scan)."""
-    cols = raw.columns
-    agg = raw.agg(
+def _profile_with_audit(typed: DataFrame, cols: list[str]) -> DataFrame:
+    """Missing profile rows of the typed catalogue (blank in the raw rows = null here),
+    each carrying the before/after row counts of the cleaning; one aggregate."""
+    agg = typed.agg(
         F.count(F.lit(1)).alias("before_rows"),
-        F.count_if(~is_blank("directors")).alias("after_rows"),
-        *[F.count_if(is_blank(c)).alias(f"_m{i}") for i, c in enumerate(cols)],
+        F.count("directors").alias("after_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_m{i}") for i, c in enumerate(cols)],
     )
     structs = [
         F.struct(

@@ -239,3 +239,14 @@ def test_year_range_is_inclusive(spark):
     raw = spark.createDataFrame(rows, "movie_id string, title string, year string, rating_score string, rating_count string, collect_count string")
     got = {r.year_num: r.movie_count for r in plans.year_trend(plans.with_readings(raw)).collect()}
     assert got == {1980: 1, 2025: 2}
+
+
+def test_cleaning_job_profile_matches_raw_profile(spark, odd, scratch):
+    from reelbeam.sources.tables import read_catalog
+
+    result = jobs.run_catalog_cleaning(spark, f"{odd}/movie_catalog.parquet", f"{scratch}/cleaned", source_format="parquet")
+    assert_same(result.profile, odd, plans.MISSING_PROFILE_SQL)
+    assert_same(result.audit, odd, plans.ROW_AUDIT_SQL)
+    assert_same(result.summary, odd, plans.NUMERIC_SUMMARY_SQL)
+    assert_same(result.cleaned, odd, plans.CLEAN_MOVIES_SQL)
+    assert read_catalog(spark, odd).count() == result.audit.first().before_rows
