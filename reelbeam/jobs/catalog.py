@@ -20,16 +20,20 @@ from reelbeam.plans import catalog as plans
 from reelbeam.plans import words
 from reelbeam.session import materialize, run_folder
 from reelbeam.sources.csv import read_csv
-from reelbeam.sources.tables import CATALOG_COLUMNS, read_catalog
+from reelbeam.sources.tables import CATALOG_COLUMNS, read_catalog, spread
 
 TYPED_COLUMNS = CATALOG_COLUMNS + plans.READING_COLUMNS
 
 
 def load_catalog(spark: SparkSession, source: str, source_format: str = "csv") -> DataFrame:
-    """Raw catalogue rows from CSV files (header, multi-line quoted values) or Parquet."""
+    """Raw catalogue rows from CSV files (header, multi-line quoted values) or Parquet.
+
+    A multi-line CSV file is read by one task, so input held in fewer files than the
+    cluster has cores is spread over the cores before the text work.
+    """
     if source_format == "csv":
-        return read_csv(spark, source)
-    return spark.read.format(source_format).load(source)
+        return spread(read_csv(spark, source))
+    return spread(spark.read.format(source_format).load(source))
 
 
 # ----------------------------------------------------------------- row operators
