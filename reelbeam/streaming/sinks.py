@@ -3,8 +3,8 @@
 Batch ``N`` is derived only from the newest committed snapshot older than ``N`` and the
 rows of batch ``N``, and it is written to ``<path>/batch=N`` with overwrite, so a batch
 that is replayed after a failure produces the same snapshot again. Readers take the
-newest committed snapshot. Snapshots of small result tables (latest values per key,
-a newest-N log, a counter) are cheap; older ones can be pruned by the operator.
+newest committed snapshot. Each sink removes the older snapshots it wrote itself in
+the same run, keeping the two newest.
 """
 
 from __future__ import annotations
@@ -49,12 +49,36 @@ def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+class SnapshotLog:
+    """Snapshots one sink has written in this run.
+
+    Replaying batch N needs only the snapshot before N, so once N is committed the
+    sink's own snapshots older than N-1 are removed. Snapshots left by earlier runs are
+    never touched.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+        self.written: list[int] = []
+
+    def committed(self, spark: SparkSession, batch_id: int) -> None:
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        fs, _, jvm = _fs(spark, self.path)
+        for old in [b for b in self.written if b < batch_id - 1]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch={old}"), True)
+            self.written.remove(old)
+
+
 def merging_sink(path: str, schema: StructType, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function writing ``merge(previous_snapshot, batch)`` as the new snapshot."""
+    log = SnapshotLog(path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        previous = read_snapshot(batch.sparkSession, path, schema, before=batch_id)
+        spark = batch.sparkSession
+        previous = read_snapshot(spark, path, schema, before=batch_id)
         write_snapshot(merge(previous, batch.select(*schema.fieldNames())), path, batch_id)
+        log.committed(spark, batch_id)
 
     return sink
 
@@ -77,10 +101,13 @@ def newest_log_sink(path: str, schema: StructType, order: Sequence[str], n: int,
         rows = previous.select(*fields).unionByName(batch.select(*fields))
         return last_n(rows, order, n, position).select(*schema.fieldNames())
 
+    log = SnapshotLog(path)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = read_snapshot(spark, path, schema, before=batch_id)
         write_snapshot(merge(previous, batch), path, batch_id)
+        log.committed(spark, batch_id)
 
     return sink
 
@@ -160,8 +187,11 @@ def upsert_sink(path: str, schema: StructType, keys: Sequence[str]) -> Callable[
 def replace_sink(path: str, schema: StructType) -> Callable[[DataFrame, int], None]:
     """Publish the batch as the whole table (for complete-mode aggregates)."""
 
+    log = SnapshotLog(path)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_snapshot(batch.select(*schema.fieldNames()), path, batch_id)
+        log.committed(batch.sparkSession, batch_id)
 
     return sink
 

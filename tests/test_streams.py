@@ -101,3 +101,12 @@ def test_snapshot_replay_is_idempotent(spark, scratch, batch_id):
         sink(rows.where(f"msg_offset <= {batch_id + 1}"), batch_id)
     got = sorted(rows_of(read_snapshot(spark, f"{scratch}/latest", LATEST_SCHEMA)))
     assert got == sorted(rows_of(rows.where(f"msg_offset <= {batch_id + 1}").groupBy("sensor_key").agg({"msg_offset": "max"}).join(rows, ["sensor_key"]).where("msg_offset = `max(msg_offset)`").select(*LATEST_SCHEMA.fieldNames())))
+
+
+def test_sinks_keep_only_their_two_newest_snapshots(spark, odd, scratch):
+    from reelbeam.streaming.sinks import committed_batches
+
+    files = split_into_files(spark, f"{odd}/sensor_messages.parquet", scratch, 5)
+    feed(files, f"{scratch}/inbox")
+    run_telemetry(spark, read_stream(spark, f"{scratch}/inbox", MESSAGE_SCHEMA, max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ckpt")
+    assert committed_batches(spark, f"{scratch}/out/latest") == [3, 4]
