@@ -136,7 +136,9 @@ def sensor_reading_stats(messages: DataFrame) -> DataFrame:
 def sensor_hourly_stats(readings: DataFrame) -> DataFrame:
     """Per sensor and UTC hour of the reading's own time: readings and measure means.
 
-    Takes unique readings (see :func:`unique_readings`), so the stream job can reuse it.
+    Takes unique readings (see :func:`unique_readings`), so the stream job can reuse it;
+    decode them with ``require=["sensor_id", "reading_ts"]`` so that the filter below
+    finds nothing to drop and the payload is parsed once.
     """
     r = readings.where(F.col("sensor_id").isNotNull() & F.col("reading_ts").isNotNull())
     return r.groupBy("sensor_id", utc_hour_start("reading_ts").alias("hour_start")).agg(
