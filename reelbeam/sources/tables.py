@@ -53,10 +53,15 @@ def spread(df: DataFrame) -> DataFrame:
     CPU-heavy text and JSON work that leaves every other core idle. Large inputs scan
     into many partitions and are returned unchanged, so they pay no extra shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) keep the scan as it is.
+        return df
     # Round-robin spreads rows evenly, exact copies included, and filters written
     # after it are still pushed down to the scan.
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target) if partitions < target else df
 
 
 def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
