@@ -83,6 +83,10 @@ def sensor_silence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.sensor_silence(read_messages(spark, tables_dir))
 
 
+def sensor_daily_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.sensor_daily_uptime(read_messages(spark, tables_dir))
+
+
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.duplicate_deliveries(read_messages(spark, tables_dir))
 

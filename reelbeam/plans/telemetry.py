@@ -255,6 +255,22 @@ def sensor_silence(messages: DataFrame) -> DataFrame:
     )
 
 
+def sensor_daily_uptime(messages: DataFrame) -> DataFrame:
+    """Per sensor and UTC day of arrival: readings, first and last arrival, and the
+    longest silence between two consecutive arrivals within that day (null for a day
+    with one reading), each msg_offset taken once."""
+    r = unique_readings(messages, require=["sensor_id"]).select("sensor_id", "received_at", "msg_offset")
+    with_prev = previous_value(r, "sensor_id", ARRIVAL, "received_at", "_prev_at")
+    same_day = utc_date("_prev_at") == utc_date("received_at")
+    gap = F.when(same_day, (F.unix_micros("received_at") - F.unix_micros("_prev_at")) / F.lit(1_000_000.0))
+    return with_prev.groupBy("sensor_id", utc_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        F.max(gap).alias("longest_silence_seconds"),
+    )
+
+
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Topic and body pairs received on two or more rows."""
     g = messages.groupBy("topic", "payload").agg(

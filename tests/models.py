@@ -256,3 +256,23 @@ def sensor_silence(messages):
                 best = (key, gap, b["received_at"])
         out.append((k, len(rows), best[1] if best else None, best[2] if best else None))
     return out
+
+
+def sensor_daily_uptime(messages):
+    per = defaultdict(list)
+    for r in unique_by_offset(decoded_readings(messages)):
+        if r["sensor_id"] is not None:
+            per[r["sensor_id"]].append(r)
+    out = {}
+    for k, rows in per.items():
+        rows.sort(key=lambda r: (r["received_at"], r["msg_offset"]))
+        for i, r in enumerate(rows):
+            day = r["received_at"].date()
+            entry = out.setdefault((k, day), [0, r["received_at"], r["received_at"], None])
+            entry[0] += 1
+            entry[1] = min(entry[1], r["received_at"])
+            entry[2] = max(entry[2], r["received_at"])
+            if i > 0 and rows[i - 1]["received_at"].date() == day:
+                gap = (r["received_at"] - rows[i - 1]["received_at"]).total_seconds()
+                entry[3] = gap if entry[3] is None else max(entry[3], gap)
+    return [(k, d, *v) for (k, d), v in out.items()]

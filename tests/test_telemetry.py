@@ -187,3 +187,7 @@ def test_hot_sensor_spans_chunks(spark):
 
 def test_sensor_silence(spark, odd, messages):
     assert_multiset(jobs.sensor_silence(spark, odd).collect(), models.sensor_silence(messages))
+
+
+def test_sensor_daily_uptime(spark, odd, messages):
+    assert_multiset(jobs.sensor_daily_uptime(spark, odd).collect(), models.sensor_daily_uptime(messages))
