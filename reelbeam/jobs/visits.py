@@ -34,3 +34,7 @@ def replica_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replica_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.replica_hourly_load(read_visits(spark, tables_dir))
+
+
+def visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.visit_sessions(read_visits(spark, tables_dir))

@@ -87,3 +87,23 @@ def previous_value(
     joined = chunked.join(carried, [key, "_chunk"])
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order)
     return joined.withColumn(out, F.coalesce(F.lag(value).over(in_chunk), F.col("_carry"))).drop("_chunk", "_carry")
+
+
+def running_sum(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    out: str,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Add ``out`` = the sum of ``value`` over rows of the same key up to and including
+    this one in ``order`` (which must be unique within the key)."""
+    chunked = _chunked(df, key, order[0], chunk_seconds, rows_per_chunk)
+    totals = chunked.groupBy(key, "_chunk").agg(F.sum(value).alias("_csum"))
+    over_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(key, "_chunk", F.coalesce(F.sum("_csum").over(over_chunks), F.lit(0)).alias("_before"))
+    joined = chunked.join(carried, [key, "_chunk"])
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.withColumn(out, F.col("_before") + F.sum(value).over(in_chunk)).drop("_chunk", "_before")

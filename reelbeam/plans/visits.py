@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelbeam.functions.timeparts import utc_date
 from reelbeam.functions.web import client_ip
 from reelbeam.operators.numbering import running_number
+from reelbeam.operators.sequences import previous_value, running_sum
 from reelbeam.operators.ranking import top_k
 
 ARRIVAL = ["ts", "request_id"]
@@ -61,6 +62,27 @@ def unique_clients(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def visit_sessions(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per client address, its sessions: runs of visits in arrival order with no
+    silence longer than ``gap_minutes``. One row per session: its number (1, 2, ...
+    per client), visits, first and last visit time and duration in seconds.
+
+    The previous visit and the running session number come from the chunked
+    arrival-order operators, so a client with a third of all visits is still split
+    over many tasks.
+    """
+    rows = visits.select(client_ip().alias("client_ip"), "ts", "request_id")
+    with_prev = previous_value(rows, "client_ip", ARRIVAL, "ts", "_prev_ts")
+    silence = F.unix_micros("ts") - F.unix_micros("_prev_ts")
+    starts = F.when(F.col("_prev_ts").isNull() | (silence > F.lit(gap_minutes * 60 * 1_000_000)), 1).otherwise(0)
+    numbered = running_sum(with_prev.withColumn("_starts", starts), "client_ip", ARRIVAL, "_starts", "session")
+    sessions = numbered.groupBy("client_ip", F.col("session").cast("int").alias("session")).agg(
+        F.count(F.lit(1)).alias("visits"), F.min("ts").alias("session_start"), F.max("ts").alias("session_end")
+    )
+    duration = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000.0)
+    return sessions.withColumn("duration_seconds", duration)
+
+
 def replica_hourly_load(visits: DataFrame) -> DataFrame:
     """Per replica and UTC hour: requests and distinct client addresses, to see how
     evenly the load balancer spread traffic over time."""
@@ -116,3 +138,13 @@ SELECT served_by, to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS hour_
        count(DISTINCT {_CLIENT_SQL}) AS clients
 FROM visit_log GROUP BY 1, 2
 """
+
+VISIT_SESSIONS_SQL = f"""
+WITH v AS (SELECT {_CLIENT_SQL} AS client_ip, ts, request_id FROM visit_log),
+p AS (SELECT *, lag(ts) OVER (PARTITION BY client_ip ORDER BY ts, request_id) AS prev_ts FROM v),
+f AS (SELECT *, CASE WHEN prev_ts IS NULL OR epoch_us(ts) - epoch_us(prev_ts) > 1800000000 THEN 1 ELSE 0 END AS starts FROM p),
+s AS (SELECT *, CAST(sum(starts) OVER (PARTITION BY client_ip ORDER BY ts, request_id ROWS UNBOUNDED PRECEDING) AS INTEGER) AS session FROM f)
+SELECT client_ip, session, count(*) AS visits, min(ts) AS session_start, max(ts) AS session_end,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1000000.0 AS duration_seconds
+FROM s GROUP BY client_ip, session
+"""

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelbeam.operators.sequences import max_before, previous_value
+from reelbeam.operators.sequences import max_before, previous_value, running_sum
 
 
 def made_up_rows(seed=7, n=400):
@@ -39,3 +39,16 @@ def test_chunked_operators_match_brute_force(spark, chunk_seconds, rows_per_chun
     assert len(got_prev) == len(got_best) == len(rows)
     assert {r.off: r.p for r in got_prev} == prev
     assert {r.off: r.m for r in got_best} == best
+
+
+@pytest.mark.parametrize("rows_per_chunk", [1_000_000, 5])
+def test_running_sum_matches_brute_force(spark, rows_per_chunk):
+    rows = made_up_rows(seed=11)
+    df = spark.createDataFrame(rows, "key string, secs long, off long, value long").select(
+        "key", F.timestamp_seconds("secs").alias("at"), "off", "value"
+    )
+    expected = {
+        off: sum(r[3] for r in rows if r[0] == key and (r[1], r[2]) <= (at, off)) for key, at, off, _ in rows
+    }
+    got = running_sum(df, "key", ["at", "off"], "value", "s", 600, rows_per_chunk).collect()
+    assert {r.off: r.s for r in got} == expected

@@ -14,6 +14,7 @@ EXPECTED_SQL = {
     "visit_top_clients": plans.VISIT_TOP_CLIENTS_SQL,
     "replica_load": plans.REPLICA_LOAD_SQL,
     "replica_hourly_load": plans.REPLICA_HOURLY_LOAD_SQL,
+    "visit_sessions": plans.VISIT_SESSIONS_SQL,
 }
 
 
