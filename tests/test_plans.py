@@ -27,9 +27,15 @@ ALL_REPORTS = [
         "topic_filter", "payload_decode", "sensor_key", "message_envelope", "decode_readings", "latest_per_sensor",
         "recent_messages", "recent_per_sensor", "sensor_reading_stats", "sensor_hourly_stats", "edge_node_stats",
         "reading_quantiles_approx", "active_sensors_approx", "latest_by_reading_time", "late_readings", "seq_gaps",
-        "duplicate_deliveries",
+        "duplicate_deliveries", "sensor_silence", "sensor_daily_uptime",
     ]
-] + [(visits, n) for n in ["visit_counter", "visit_daily", "visit_top_clients", "visit_unique_clients_approx", "replica_load"]]
+] + [
+    (visits, n)
+    for n in [
+        "visit_counter", "visit_daily", "visit_top_clients", "visit_unique_clients_approx", "replica_load",
+        "replica_hourly_load", "visit_sessions", "visit_sequence",
+    ]
+]
 
 
 @pytest.mark.parametrize("module,name", ALL_REPORTS)
