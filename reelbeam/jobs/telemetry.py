@@ -52,7 +52,8 @@ def sensor_reading_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.sensor_hourly_stats(plans.unique_readings(read_messages(spark, tables_dir), require=["sensor_id", "reading_ts"]))
+    readings = plans.unique_readings(read_messages(spark, tables_dir), require=["sensor_id", "reading_ts"], fields=plans.MEASURES)
+    return plans.sensor_hourly_stats(readings)
 
 
 def edge_node_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

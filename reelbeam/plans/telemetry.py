@@ -68,19 +68,31 @@ def message_envelope(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_readings(messages: DataFrame, keep: list[str] | None = None, require: list[str] | None = None) -> DataFrame:
+READING_COLUMNS = ["sensor_id", "seq", "temperature", "humidity", "voltage", "edge_node", "reading_ts"]
+
+
+def decode_readings(
+    messages: DataFrame,
+    keep: list[str] | None = None,
+    require: list[str] | None = None,
+    fields: list[str] | None = None,
+) -> DataFrame:
     """One typed reading per subscribed message; nulls where absent or unreadable.
 
-    ``keep`` names extra input columns to carry along. ``require`` names reading fields
-    that must be non-null; those rows are dropped inside the projection that extracts
-    the fields (a generator over a filtered one-element array), because a separate
-    filter would be pushed below that projection and repeat the JSON parse.
+    ``keep`` names extra input columns to carry along; ``fields`` limits the reading
+    columns to those a report uses (type checks on parsed values are the main cost
+    after tokenising). ``require`` names reading fields that must be non-null; those
+    rows are dropped inside the projection that extracts the fields (a generator over
+    a filtered one-element array), because a separate filter would be pushed below
+    that projection and repeat the JSON parse.
     """
     keep = keep or []
+    wanted = list(READING_COLUMNS) if fields is None else [c for c in READING_COLUMNS if c in set(fields) | set(require or [])]
     parsed = subscribed(messages).select(
         "msg_offset", "received_at", parse_json_object(decode_utf8_lenient("payload"), READING_FIELDS).alias("_obj"), *keep
     )
-    columns = [F.col("msg_offset"), F.col("received_at"), *reading_fields(F.col("_obj")), *[F.col(k) for k in keep]]
+    by_name = dict(zip(READING_COLUMNS, reading_fields(F.col("_obj"))))
+    columns = [F.col("msg_offset"), F.col("received_at"), *[by_name[c] for c in wanted], *[F.col(k) for k in keep]]
     if not require:
         return parsed.select(*columns)
     row = F.struct(*columns)
@@ -114,18 +126,18 @@ def recent_per_sensor(messages: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("sensor_key", "position", "msg_offset", "received_at", "topic", F.col("payload_text").alias("payload"))
 
 
-def unique_readings(messages: DataFrame, require: list[str] | None = None) -> DataFrame:
+def unique_readings(messages: DataFrame, require: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
     """Decoded readings with each msg_offset once (replayed copies are identical).
 
     The raw subscribed messages are de-duplicated first, so bodies are parsed after
     the shuffle, spread over all shuffle partitions, and each copy is parsed once.
     """
-    return decode_readings(subscribed(messages).dropDuplicates(["msg_offset"]), require=require)
+    return decode_readings(subscribed(messages).dropDuplicates(["msg_offset"]), require=require, fields=fields)
 
 
 def sensor_reading_stats(messages: DataFrame) -> DataFrame:
     """Per sensor: readings and mean / min / max of each measure (NaN and null skipped)."""
-    r = unique_readings(messages, require=["sensor_id"])
+    r = unique_readings(messages, require=["sensor_id"], fields=MEASURES)
     aggs = [F.count(F.lit(1)).alias("readings")]
     for m in MEASURES:
         v = F.when(~F.isnan(m), F.col(m))
@@ -149,7 +161,7 @@ def sensor_hourly_stats(readings: DataFrame) -> DataFrame:
 
 def edge_node_stats(messages: DataFrame) -> DataFrame:
     """Per edge node: readings relayed, distinct sensors, first and last arrival."""
-    r = unique_readings(messages, require=["edge_node"])
+    r = unique_readings(messages, require=["edge_node"], fields=["sensor_id"])
     return r.groupBy("edge_node").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct("sensor_id").alias("sensors"),
@@ -160,7 +172,7 @@ def edge_node_stats(messages: DataFrame) -> DataFrame:
 
 def reading_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per sensor: readings and approximate median / 95th percentile of temperature and voltage."""
-    r = unique_readings(messages, require=["sensor_id"])
+    r = unique_readings(messages, require=["sensor_id"], fields=["temperature", "voltage"])
     aggs = [F.count(F.lit(1)).alias("readings")]
     for m in ["temperature", "voltage"]:
         aggs.append(F.percentile_approx(F.when(~F.isnan(m), F.col(m)), [0.5, 0.95], accuracy).alias(f"_q_{m}"))
@@ -204,7 +216,7 @@ def late_readings(messages: DataFrame) -> DataFrame:
     copies = subscribed(messages).groupBy("msg_offset", "received_at", "topic", "payload").agg(
         F.count(F.lit(1)).alias("_copies")
     )
-    r = decode_readings(copies, keep=["_copies"], require=["sensor_id", "reading_ts"])
+    r = decode_readings(copies, keep=["_copies"], require=["sensor_id", "reading_ts"], fields=[])
     distinct = r.select("msg_offset", "received_at", "sensor_id", "reading_ts", "_copies")
     flagged = max_before(distinct, "sensor_id", ARRIVAL, "reading_ts", "_newest_before")
     late = flagged.where(F.col("_newest_before") > F.col("reading_ts"))
@@ -220,7 +232,7 @@ def late_readings(messages: DataFrame) -> DataFrame:
 
 def seq_gaps(messages: DataFrame) -> DataFrame:
     """Per sensor, how seq runs in arrival order: drops, missing numbers and repeats."""
-    r = unique_readings(messages, require=["sensor_id", "seq"])
+    r = unique_readings(messages, require=["sensor_id", "seq"], fields=[])
     r = r.select("sensor_id", "received_at", "msg_offset", "seq")
     with_prev = previous_value(r, "sensor_id", ARRIVAL, "seq", "_prev")
     step = F.col("seq") - F.col("_prev")
@@ -240,7 +252,7 @@ def sensor_silence(messages: DataFrame) -> DataFrame:
     every reading comes from the chunked arrival-order operator, so a sensor that
     sends a large share of all messages is still spread over many tasks.
     """
-    r = unique_readings(messages, require=["sensor_id"]).select("sensor_id", "received_at", "msg_offset")
+    r = unique_readings(messages, require=["sensor_id"], fields=[]).select("sensor_id", "received_at", "msg_offset")
     with_prev = previous_value(r, "sensor_id", ARRIVAL, "received_at", "_prev_at")
     gap = (F.unix_micros("received_at") - F.unix_micros("_prev_at")) / F.lit(1_000_000.0)
     g = with_prev.groupBy("sensor_id").agg(
@@ -259,7 +271,7 @@ def sensor_daily_uptime(messages: DataFrame) -> DataFrame:
     """Per sensor and UTC day of arrival: readings, first and last arrival, and the
     longest silence between two consecutive arrivals within that day (null for a day
     with one reading), each msg_offset taken once."""
-    r = unique_readings(messages, require=["sensor_id"]).select("sensor_id", "received_at", "msg_offset")
+    r = unique_readings(messages, require=["sensor_id"], fields=[]).select("sensor_id", "received_at", "msg_offset")
     with_prev = previous_value(r, "sensor_id", ARRIVAL, "received_at", "_prev_at")
     same_day = utc_date("_prev_at") == utc_date("received_at")
     gap = F.when(same_day, (F.unix_micros("received_at") - F.unix_micros("_prev_at")) / F.lit(1_000_000.0))

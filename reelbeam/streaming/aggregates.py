@@ -73,7 +73,7 @@ def run_sensor_hourly_stream(
         .dropDuplicates(["msg_offset", "received_at"])
     )
     # Parsing after the de-duplication's shuffle spreads it over all shuffle partitions.
-    readings = decode_readings(unique, require=["sensor_id", "reading_ts"])
+    readings = decode_readings(unique, require=["sensor_id", "reading_ts"], fields=["temperature", "humidity", "voltage"])
     stats = sensor_hourly_stats(readings)
     sink = partitioned_upsert_sink(output, HOURLY_SCHEMA, ["sensor_id", "hour_start"], "reading_date", utc_date("hour_start"))
     builder = stats.writeStream.outputMode("update").foreachBatch(sink)
