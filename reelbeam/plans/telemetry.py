@@ -92,10 +92,12 @@ def decode_readings(
         "msg_offset", "received_at", parse_json_object(decode_utf8_lenient("payload"), READING_FIELDS).alias("_obj"), *keep
     )
     by_name = dict(zip(READING_COLUMNS, reading_fields(F.col("_obj"))))
-    columns = [F.col("msg_offset"), F.col("received_at"), *[by_name[c] for c in wanted], *[F.col(k) for k in keep]]
+    extracted = parsed.select("msg_offset", "received_at", *[by_name[c] for c in wanted], *keep)
     if not require:
-        return parsed.select(*columns)
-    row = F.struct(*columns)
+        return extracted
+    # The generator only sees already extracted columns, so the extraction above stays
+    # in a code-generated projection.
+    row = F.struct(*[F.col(c) for c in extracted.columns])
 
     def complete(r):
         cond = F.lit(True)
@@ -103,7 +105,7 @@ def decode_readings(
             cond = cond & r[name].isNotNull()
         return cond
 
-    return parsed.select(F.inline(F.filter(F.array(row), complete)))
+    return extracted.select(F.inline(F.filter(F.array(row), complete)))
 
 
 def latest_per_sensor(messages: DataFrame) -> DataFrame:
