@@ -88,9 +88,10 @@ def decode_readings(
     """
     keep = keep or []
     wanted = list(READING_COLUMNS) if fields is None else [c for c in READING_COLUMNS if c in set(fields) | set(require or [])]
-    parsed = subscribed(messages).select(
-        "msg_offset", "received_at", parse_json_object(decode_utf8_lenient("payload"), READING_FIELDS).alias("_obj"), *keep
-    )
+    # Decoding in its own projection lets the parse read the text three times (two
+    # wrappers and a check) without decoding three times.
+    texts = subscribed(messages).select("msg_offset", "received_at", decode_utf8_lenient("payload").alias("_text"), *keep)
+    parsed = texts.select("msg_offset", "received_at", parse_json_object(F.col("_text"), READING_FIELDS).alias("_obj"), *keep)
     by_name = dict(zip(READING_COLUMNS, reading_fields(F.col("_obj"))))
     extracted = parsed.select("msg_offset", "received_at", *[by_name[c] for c in wanted], *keep)
     if not require:
@@ -298,7 +299,8 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
 
 def message_checks(messages: DataFrame) -> DataFrame:
     """All messages with ``reasons``: topic, encoding, json, sensor_id (in that order)."""
-    parsed = messages.withColumn("_obj", parse_json_object(decode_utf8_lenient("payload"), READING_FIELDS))
+    texts = messages.withColumn("_text", decode_utf8_lenient("payload"))
+    parsed = texts.withColumn("_obj", parse_json_object(F.col("_text"), READING_FIELDS)).drop("_text")
     obj = F.col("_obj")
     sid = obj["sensor_id"]
     good_id = sid.isNotNull() & (F.schema_of_variant(sid) == F.lit("STRING")) & (
