@@ -134,10 +134,10 @@ def near_duplicates(
     a band in several groups, members of different groups are compared unless their sketches
     rule a link out. Similarity is always decided on the full sets of both texts.
     """
-    rows = addressed(docs)
+    rows = addressed(docs, "_address")
     text = F.coalesce(F.col(text_col), F.lit(""))
     numbered = rows.select(
-        "_row",
+        "_address",
         F.monotonically_increasing_id().alias("_uid"),
         F.col(id_col).alias("_id"),
         F.struct(*carry).alias("_carry") if carry else F.lit(None).cast("int").alias("_carry"),
@@ -146,7 +146,7 @@ def near_duplicates(
     schema = T.StructType([f for f in numbered.schema if f.name != "_text"] + _SIGNED.fields)
     signed = materialize(numbered.mapInArrow(_signer(width), schema), "minhash_signatures")
 
-    first = F.struct(F.coalesce(F.col("_id"), F.lit(NO_ID)).alias("id"), F.col("_uid").alias("uid"), F.col("_row").alias("row"))
+    first = F.struct(F.coalesce(F.col("_id"), F.lit(NO_ID)).alias("id"), F.col("_uid").alias("uid"), F.col("_address").alias("row"))
     same_set = ["n_shingles", "set_a", "set_b"]
     groups = signed.where("n_shingles > 0").groupBy(same_set).agg(
         F.min(first).alias("_first"), F.count(F.lit(1)).alias("_n"),
@@ -157,13 +157,13 @@ def near_duplicates(
     hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("_m")).where("_m > 1").select("band", "hub")
     banded = materialize(members.join(hubs, "band"), "minhash_bands")
 
-    texts = rows.select("_row", text.alias("_text"))
+    texts = rows.select("_address", text.alias("_text"))
     similar = _verifier(width, percent)
 
     def verified(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = nodes.join(ids, "node").select("node", F.col("_first.row").alias("_row"))
-        needed = materialize(texts.join(wanted, "_row").select("node", "_text"), "minhash_texts")
+        wanted = nodes.join(ids, "node").select("node", F.col("_first.row").alias("_address"))
+        needed = materialize(texts.join(wanted, "_address").select("node", "_text"), "minhash_texts")
         a = needed.select(F.col("node").alias("a"), F.col("_text").alias("_ta"))
         b = needed.select(F.col("node").alias("b"), F.col("_text").alias("_tb"))
         return materialize(pairs.join(a, "a").join(b, "b").where(similar("_ta", "_tb")).select("a", "b"), "minhash_links")

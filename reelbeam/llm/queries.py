@@ -6,13 +6,25 @@ document, page or piece; digests let a reader compare results without moving the
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbeam.llm import chat, exact, minhash, mixing, quality, secrets, sharding
+from reelbeam.llm import chat, exact, minhash, mixing, packing, quality, secrets, sharding, warc
+from reelbeam.session import run_folder
 from reelbeam.sources.tables import read_table
 
 SHARDS = 24
+#: The byte-level BPE that sequences are packed for, by the name of its file of ranks.
+TOKENIZER = "byte_bpe_50k.tiktoken"
+#: Equal payloads of at least this many bytes are archived once.
+LEAST_REVISIT_BYTES = 1000
+
+
+def tokenizer_file() -> str:
+    """The ranks file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +106,54 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document."""
     mixed = mixing.mix_sources(documents(spark, tables_dir), key="doc_id")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in token sequences of 1024 or a smaller power of two."""
+    return packing.pack_documents(documents(spark, tables_dir), tokenizer_file()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "step"
+    )
+
+
+def page_records(pages: DataFrame) -> DataFrame:
+    """Archive records of ``pages`` (page_id, url, html; null html counts as empty).
+
+    Of equal payloads of 1000 bytes or more, the page with the largest id is a response and
+    the others revisit it; pages that share that id are all responses. Only the largest ids
+    of payloads that occur repeatedly are joined to the pages.
+    """
+    urn = lambda page: F.concat(F.lit("urn:page:"), page.cast("string"))
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("payload_digest"), F.octet_length(payload).cast("bigint").alias("payload_bytes"))
+    copies = (
+        rows.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES)
+        .groupBy("payload_digest")
+        .agg(F.max("page_id").alias("_kept"), F.count(F.lit(1)).alias("_n"))
+        .where("_n > 1")
+        .drop("_n")
+    )
+    revisit = F.coalesce(F.col("page_id") < F.col("_kept"), F.col("page_id").isNull() & F.col("_kept").isNotNull())
+    return rows.join(copies, "payload_digest", "left").select(
+        urn(F.col("page_id")).alias("record_id"),
+        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
+        F.col("url").alias("target_uri"),
+        F.when(revisit, urn(F.col("_kept"))).alias("refers_to"),
+        "payload_digest",
+        "payload_bytes",
+        F.when(~revisit, F.col("payload")).alias("payload"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back."""
+    folder = run_folder(spark, "archives")
+    warc.write_warc(page_records(read_table(spark, tables_dir, "pages")), folder)
+    page = lambda urn: F.substring_index(urn, ":", -1).cast("bigint")
+    full = F.col("record_type") == "response"
+    return warc.read_warc(spark, folder).select(
+        page(F.col("record_id")).alias("page_id"),
+        F.when(full, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("bigint").alias("payload_bytes"),
+        F.when(full, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        page(F.col("refers_to")).alias("refers_to"),
+    )
