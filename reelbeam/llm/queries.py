@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbeam.llm import chat, exact, minhash, mixing, packing, quality, secrets, sharding, warc
+from reelbeam.llm import chat, exact, minhash, mixing, packing, passages, quality, secrets, sharding, warc
 from reelbeam.session import run_folder
 from reelbeam.sources.tables import read_table
 
@@ -157,3 +157,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         page(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents have."""
+    cut = passages.remove_repeated_passages(documents(spark, tables_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
