@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelbeam.llm.suffixes import least_owners
-from reelbeam.llm.text import addressed
 from reelbeam.llm.wordhash import _BASE, _BYTE_VALUES, _INVERSE, _powers, mix, text_slices
 from reelbeam.session import materialize
 
@@ -21,19 +20,20 @@ LENGTH = 50
 #: Every such string is found by the least hash among the 24-byte strings in it.
 SEED_BYTES = 24
 #: Text behind one group of seeds, and passage text compared by one task.
-TEXT_GROUP_BYTES, PASSAGE_GROUP_BYTES = 64 << 20, 16 << 20
+TEXT_GROUP_BYTES, PASSAGE_GROUP_BYTES = 32 << 20, 3 << 20
 NO_ID = (1 << 63) - 1
 
 
 def seeds(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """(text, start, count, hash): runs of strings of ``length`` bytes that have one seed.
+    """(text, start, count, lead, hash): runs of strings of ``length`` bytes that have one seed,
+    which begins ``lead`` bytes after the first of them.
 
     A string's seed depends on the string alone, so equal strings have equal seeds wherever
     they stand. Each start in a text belongs to exactly one run.
     """
     n, width = len(data), length - SEED_BYTES + 1
     if n < length:
-        return tuple(np.zeros(0, dtype=np.int64) for _ in range(3)) + (np.zeros(0, dtype=np.uint64),)
+        return tuple(np.zeros(0, dtype=np.int64) for _ in range(4)) + (np.zeros(0, dtype=np.uint64),)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, n), out=sums[1:])
     hashes = mix((sums[SEED_BYTES:] - sums[:-SEED_BYTES]) * _powers(_INVERSE, n - SEED_BYTES + 1))
@@ -48,23 +48,23 @@ def seeds(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[
     seed, text = (least[start] & np.uint64(0xFFFFFFFF)).astype(np.int64), text[start]
     head = np.flatnonzero(np.concatenate([[True], (seed[1:] != seed[:-1]) | (text[1:] != text[:-1])])[: len(seed)])
     count = np.diff(np.append(head, len(seed)))
-    return text[head], start[head] - offsets[text[head]], count, hashes[seed[head]]
+    return text[head], start[head] - offsets[text[head]], count, seed[head] - start[head], hashes[seed[head]]
 
 
-def _grouped(group: np.ndarray, text: np.ndarray, address: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[dict]:
-    """One packed row per group: the addresses of its texts, their numbers of entries and the entries."""
+def _grouped(group: np.ndarray, text: np.ndarray, digest: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[dict]:
+    """One packed row per group: the digests of its texts, their numbers of entries and the entries."""
     order = np.argsort(group, kind="stable")
     cuts = np.flatnonzero(np.diff(group[order])) + 1
     for rows in np.split(order, cuts) if len(order) else []:
         heads = np.flatnonzero(np.concatenate([[True], np.diff(text[rows]) != 0]))
         yield {
             "group": int(group[rows[0]]),
-            "texts": address[text[rows[heads]]].tobytes(),
+            "texts": digest[text[rows[heads]]].tobytes(),
             "entries": np.diff(np.append(heads, len(rows))).astype("<u4").tobytes(),
         } | {name: values[rows].tobytes() for name, values in columns.items()}
 
 
-def _addresses(column: pa.Array) -> np.ndarray:
+def _digests(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), dtype="S16") if len(column) else np.zeros(0, dtype="S16")
 
 
@@ -72,7 +72,7 @@ def _unpack(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
 
-_SEEDED = "group int, texts binary, entries binary, seed binary, start binary, count binary"
+_SEEDED = "group int, texts binary, entries binary, seed binary, start binary, count binary, lead binary"
 
 
 def _seeder(groups: int):
@@ -84,43 +84,49 @@ def _seeder(groups: int):
             for row, data, offsets in text_slices(batch.column("_text")):
                 text, *others = seeds(data, offsets)
                 found.append((text + row, *others))
-            text, start, count, seed = map(np.concatenate, zip(*found, strict=True)) if found else (np.zeros(0, int),) * 4
+            text, start, count, lead, seed = map(np.concatenate, zip(*found, strict=True)) if found else (np.zeros(0, int),) * 5
             seed = seed.astype(np.uint64)
-            columns = {"seed": (seed >> np.uint64(32)).astype("<u4"), "start": start.astype("<u4"), "count": count.astype("u1")}
-            rows = list(_grouped((seed % np.uint64(groups)).astype(np.int64), text, _addresses(batch.column("_address")), columns))
+            columns = {"seed": (seed >> np.uint64(32)).astype("<u4"), "start": start.astype("<u4"), "count": count.astype("u1"), "lead": lead.astype("u1")}
+            rows = list(_grouped((seed % np.uint64(groups)).astype(np.int64), text, _digests(batch.column("_digest")), columns))
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([(n, pa.int32() if n == "group" else pa.binary()) for n in rows[0]]))
 
     return run
 
 
-_MARKED = "_address binary, seed binary, start binary, count binary, bytes long"
+_MARKED = "_digest binary, seed binary, start binary, count binary, lead binary, bytes long"
 
 
 def _repeated_seeds(table: pa.Table) -> pa.Table:
-    """The entries of one group whose seed occurs in more than one text, packed by text."""
+    """The entries of one group whose seed occurs in different texts, packed by text.
+
+    Copies of a text count as one, and only one of them returns its entries.
+    """
     texts, entries = _unpack(table["texts"], "S16"), _unpack(table["entries"], "<u4")
-    seed, start, count = _unpack(table["seed"], "<u4"), _unpack(table["start"], "<u4"), _unpack(table["count"], "u1")
-    text = np.repeat(np.arange(len(texts)), entries)
+    seed, start = _unpack(table["seed"], "<u4"), _unpack(table["start"], "<u4")
+    count, lead = _unpack(table["count"], "u1"), _unpack(table["lead"], "u1")
+    _, sample, same = np.unique(texts, return_index=True, return_inverse=True)
+    text = np.repeat(sample[same], entries)
+    single = np.repeat(sample[same] == np.arange(len(texts)), entries)
     order = np.argsort(seed, kind="stable")
     heads = np.flatnonzero(np.concatenate([[True], np.diff(seed[order]) != 0]))
     several = np.minimum.reduceat(text[order], heads) < np.maximum.reduceat(text[order], heads)
     repeated = np.zeros(len(seed), dtype=bool)
     repeated[order] = np.repeat(several, np.diff(np.append(heads, len(order))))
-    kept = np.flatnonzero(repeated)
+    kept = np.flatnonzero(repeated & single)
     full = (seed[kept].astype("<u8") << np.uint64(32)) | np.uint64(table["group"][0].as_py())
     cuts = np.flatnonzero(np.diff(text[kept])) + 1
     rows = [
         {
-            "_address": texts[text[kept[r[0]]]].ljust(16, b"\0"), "seed": full[r].tobytes(), "start": start[kept[r]].tobytes(),
-            "count": count[kept[r]].tobytes(), "bytes": int(count[kept[r]].sum(dtype=np.int64)) + (LENGTH - 1) * len(r),
+            "_digest": texts[text[kept[r[0]]]].ljust(16, b"\0"), "seed": full[r].tobytes(), "start": start[kept[r]].tobytes(),
+            "count": count[kept[r]].tobytes(), "lead": lead[kept[r]].tobytes(), "bytes": int(count[kept[r]].sum(dtype=np.int64)) + (LENGTH - 1) * len(r),
         }
         for r in (np.split(np.arange(len(kept)), cuts) if len(kept) else [])
     ]
-    return pa.Table.from_pylist(rows, schema=pa.schema([(n, pa.int64() if n == "bytes" else pa.binary()) for n in ("_address", "seed", "start", "count", "bytes")]))
+    return pa.Table.from_pylist(rows, schema=pa.schema([(n, pa.int64() if n == "bytes" else pa.binary()) for n in ("_digest", "seed", "start", "count", "lead", "bytes")]))
 
 
-_PASSAGES = "group int, texts binary, entries binary, owner binary, seed binary, start binary, count binary, passage binary"
+_PASSAGES = "group int, texts binary, entries binary, owner binary, seed binary, start binary, count binary, lead binary, passage binary"
 
 
 def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -134,20 +140,20 @@ def _passage_cutter(groups: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            address, ids, rows = _addresses(batch.column("_address")), batch.column("_id").fill_null(NO_ID).to_numpy(), []
+            digest, ids, rows = _digests(batch.column("_digest")), batch.column("_id").to_numpy(), []
             for row, data, offsets in text_slices(batch.column("_text")):
                 marks = batch.column("_marks").slice(row, len(offsets) - 1).to_pylist()
-                each = [[np.frombuffer(m[name], kind) for m in own] for own in marks for name, kind in (("seed", "<u8"), ("start", "<u4"), ("count", "u1"))]
-                seed, start, count = (np.concatenate([x for own in each[k::3] for x in own]) for k in range(3))
-                text = np.repeat(np.arange(len(marks)), [sum(map(len, own)) for own in each[0::3]])
+                each = [[np.frombuffer(m[name], kind) for m in own] for own in marks for name, kind in (("seed", "<u8"), ("start", "<u4"), ("count", "u1"), ("lead", "u1"))]
+                seed, start, count, lead = (np.concatenate([x for own in each[k::4] for x in own]) for k in range(4))
+                text = np.repeat(np.arange(len(marks)), [sum(map(len, own)) for own in each[0::4]])
                 group = ((seed >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
                 order = np.argsort(group, kind="stable")
-                seed, start, count, text, group = (x[order] for x in (seed, start, count, text, group))
+                seed, start, count, lead, text, group = (x[order] for x in (seed, start, count, lead, text, group))
                 length = count.astype(np.int64) + LENGTH - 1
                 cut = np.concatenate([[0], np.cumsum(length)])
                 passages = data[_spans(offsets[text] + start, length)].tobytes()
                 bounds = np.append(np.flatnonzero(np.concatenate([[True], np.diff(group) != 0])), len(group)) if len(group) else [0]
-                packed = _grouped(group, text, address[row:], {"owner": ids[row + text].astype("<i8"), "seed": seed, "start": start, "count": count})
+                packed = _grouped(group, text, digest[row:], {"owner": ids[row + text].astype("<i8"), "seed": seed, "start": start, "count": count, "lead": lead})
                 for k, own in enumerate(packed):
                     rows.append(own | {"passage": passages[cut[bounds[k]] : cut[bounds[k + 1]]]})
             if rows:
@@ -156,7 +162,7 @@ def _passage_cutter(groups: int):
     return run
 
 
-_REPEATS = "_address binary, start binary, count binary"
+_REPEATS = "_digest binary, start binary, count binary"
 
 
 def _compare_passages(table: pa.Table) -> pa.Table:
@@ -180,36 +186,39 @@ def _compare_passages(table: pa.Table) -> pa.Table:
     # Passages whose seed others have too go through the construction.
     _, seed_of, kinds = np.unique(seed[sample], return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(kinds[seed_of] > 1)
-    bounds = np.concatenate([[0], np.cumsum(length[sample[mixed]])])
-    owners = least_owners(data[_spans(begin[sample[mixed]], length[sample[mixed]])], bounds, least[mixed], LENGTH)
+    one = sample[mixed]
+    owners = least_owners(data, begin[one], length[one], _unpack(table["lead"], "u1")[one], least[mixed], LENGTH)
     place = np.full(len(sample), -1)
-    place[mixed] = bounds[:-1]
+    place[mixed] = begin[one]
 
     entry = np.repeat(np.arange(len(seed)), count)
     at = np.arange(len(entry)) - np.repeat(np.cumsum(count) - count, count)
     first = place[kind[entry]]
-    smallest = np.where(first < 0, least[kind[entry]], owners[np.maximum(first, 0) + at] if len(owners) else NO_ID)
+    smallest = np.where(first < 0, least[kind[entry]], owners[np.maximum(first, 0) + at])
     hit = np.flatnonzero(smallest < owner[entry])
     entry, at = entry[hit], start[entry[hit]] + at[hit]
     head = np.flatnonzero(np.concatenate([[True], (np.diff(entry) != 0) | (np.diff(at) != 1)])[: len(hit)])
     runs, text = np.diff(np.append(head, len(hit))), np.repeat(np.arange(len(texts)), entries)[entry[head]]
     cuts = np.flatnonzero(np.diff(text)) + 1
     rows = [
-        {"_address": texts[text[r[0]]].ljust(16, b"\0"), "start": at[head[r]].astype("<u4").tobytes(), "count": runs[r].astype("<u4").tobytes()}
+        {"_digest": texts[text[r[0]]].ljust(16, b"\0"), "start": at[head[r]].astype("<u4").tobytes(), "count": runs[r].astype("<u4").tobytes()}
         for r in (np.split(np.arange(len(head)), cuts) if len(head) else [])
     ]
-    return pa.Table.from_pylist(rows, schema=pa.schema([(n, pa.binary()) for n in ("_address", "start", "count")]))
+    return pa.Table.from_pylist(rows, schema=pa.schema([(n, pa.binary()) for n in ("_digest", "start", "count")]))
 
 
 _CUT = T.StructType([T.StructField("removed", T.LongType()), T.StructField("spans", T.LongType()), T.StructField("kept", T.BinaryType())])
 
 
 @F.pandas_udf(_CUT)
-def _cut(text: pd.Series, repeats: pd.Series) -> pd.DataFrame:
-    """The text's bytes without every byte that a repeated string covers."""
+def _cut(text: pd.Series, repeats: pd.Series, copy: pd.Series) -> pd.DataFrame:
+    """The text's bytes without every byte that a repeated string covers; all are in a later copy."""
     out = []
-    for value, own in zip(text, repeats, strict=True):
+    for value, own, whole in zip(text, repeats, copy, strict=True):
         data = value.encode()
+        if whole and len(data) >= LENGTH:
+            out.append((len(data), 1, b""))
+            continue
         if own is None or not len(own):
             out.append((0, 0, data))
             continue
@@ -233,24 +242,31 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     bytes; a cut may fall within a character). Rows with the same id don't shorten each
     other; null ids come last. An empty table gives an empty result.
 
-    Every string has a seed that depends on the string alone. Seeds are packed and grouped to
-    find those of several texts; only the passages around them are cut out and compared, each
-    group by suffixes sorted column by column. Groups are sized by the text they stand for.
+    Copies of a text are settled by its digest. Otherwise every string has a seed that
+    depends on the string alone. Seeds are packed and grouped to find those that different
+    texts have; only the passages around them are cut out and compared, each group by
+    suffixes sorted column by column. Groups are sized by the text they stand for.
     """
-    rows = addressed(docs, "_address").select(
-        "_address", F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"), *[F.col(c).alias(f"_c_{c}") for c in carry]
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(
+        F.unhex(F.md5(text)).alias("_digest"), F.coalesce(F.col(id_col), F.lit(NO_ID)).alias("_id"), text.alias("_text"),
+        *[F.col(c).alias(f"_c_{c}") for c in carry],
     )
-    size = rows.agg(F.coalesce(F.sum(F.octet_length("_text")), F.lit(0))).first()[0]
-    seeded = rows.select("_address", "_text").mapInArrow(_seeder(1 + size // TEXT_GROUP_BYTES), _SEEDED)
+    firsts = materialize(rows.groupBy("_digest").agg(F.min("_id").alias("_first"), F.max(F.octet_length("_text")).alias("_bytes")), "passage_texts")
+    size = firsts.agg(F.coalesce(F.sum("_bytes"), F.lit(0))).first()[0]
+    seeded = rows.select("_digest", "_text").mapInArrow(_seeder(1 + size // TEXT_GROUP_BYTES), _SEEDED)
     marks = materialize(seeded.groupBy("group").applyInArrow(_repeated_seeds, _MARKED), "passage_seeds")
     passage_bytes = marks.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
-    by_text = marks.groupBy("_address").agg(F.collect_list(F.struct("seed", "start", "count")).alias("_marks"))
-    passages = rows.select("_address", "_id", "_text").join(by_text, "_address").mapInArrow(_passage_cutter(1 + passage_bytes // PASSAGE_GROUP_BYTES), _PASSAGES)
+    by_text = marks.groupBy("_digest").agg(F.collect_list(F.struct("seed", "start", "count", "lead")).alias("_marks")).join(firsts, "_digest")
+    # Both joins shuffle the texts alike, so Spark does it once.
+    marked = rows.join(by_text, "_digest").where(F.col("_id") == F.col("_first")).select("_digest", "_id", "_text", "_marks")
+    passages = marked.mapInArrow(_passage_cutter(1 + passage_bytes // PASSAGE_GROUP_BYTES), _PASSAGES)
     repeats = passages.groupBy("group").applyInArrow(_compare_passages, _REPEATS)
-    removed = repeats.groupBy("_address").agg(F.collect_list(F.struct("start", "count")).alias("_repeats"))
-    cut = rows.join(materialize(removed, "passage_repeats"), "_address", "left").withColumn("_cut", _cut("_text", "_repeats"))
+    removed = repeats.groupBy("_digest").agg(F.collect_list(F.struct("start", "count")).alias("_repeats"))
+    settled = firsts.select("_digest", "_first").join(removed, "_digest", "left")
+    cut = rows.join(settled, "_digest").withColumn("_cut", _cut("_text", "_repeats", F.col("_id") > F.col("_first")))
     return cut.select(
-        F.col("_id").alias(id_col),
+        F.when(F.col("_id") < NO_ID, F.col("_id")).alias(id_col),
         *[F.col(f"_c_{c}").alias(c) for c in carry],
         F.octet_length("_text").cast("bigint").alias("n_bytes"),
         F.col("_cut.removed").alias("n_removed"),

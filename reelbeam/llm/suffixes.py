@@ -1,52 +1,50 @@
-"""Sorted suffixes of many short texts, built column by column."""
+"""Suffixes of many short texts, sorted column by column."""
 
 from __future__ import annotations
 
 import numpy as np
 
 
-def sorted_suffixes(data: np.ndarray, bounds: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start positions of all suffixes of the texts in ``data``, sorted, and the length of the
-    prefix that each shares with the one before (at most ``longest``).
+def least_owners(
+    data: np.ndarray, begin: np.ndarray, length: np.ndarray, lead: np.ndarray, owners: np.ndarray, window: int
+) -> np.ndarray:
+    """For every position of ``data``, the least owner of a text that has the ``window`` bytes
+    starting there, ``lead`` being where texts are aligned.
 
-    ``bounds`` has each text's start and the last one's end. Every round puts one more symbol
-    in front of every text: the symbols before the suffixes in their present order are the
-    collection's Burrows-Wheeler transform, and sorting it stably gives the next order. Two
-    neighbours with the same new symbol share it and what all suffixes that lay between them
-    shared. Arrays are read and written from front to back only.
+    Text k has ``length[k]`` bytes from ``begin[k]``; its byte ``lead[k]`` stands in column 0.
+    Only strings that begin in the same column are compared. Positions too near to their
+    text's end get the largest value.
+
+    From the last column to the first, every round puts one more symbol in front of every
+    text. The symbols in the order of the suffixes behind them are the column's part of the
+    collection's Burrows-Wheeler transform; sorting them stably gives the next order. Two
+    neighbours with the same symbol share it and what all suffixes between them shared.
     """
-    ends, first = bounds[1:].astype(np.int64), np.zeros(len(data) + 1, dtype=bool)
-    first[bounds[:-1]] = True
-    # An empty suffix stands for the end of its text; a position of its own tells it apart.
-    order, exhausted, shared = ends, bounds[1:] == bounds[:-1], np.zeros(len(ends), dtype=np.uint8)
-    for _ in range(int(np.diff(bounds).max(initial=0))):
-        alive = np.flatnonzero(~exhausted)
-        transform = data[order[alive] - 1]
+    out = np.full(len(data), np.iinfo(np.int64).max)
+    if not len(begin):
+        return out
+    first, end = -lead.astype(np.int64), length - lead
+    columns = -np.arange(end.max(), first.min() + 1, -1)
+    entering = np.split(np.argsort(-end, kind="stable"), np.searchsorted(np.sort(-end), columns, side="right"))
+    order, shared = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint8)
+    for column, new in zip(range(int(end.max()) - 1, int(first.min()) - 1, -1), entering, strict=True):
+        # Texts that end here have an empty suffix, which comes before all others.
+        order, shared = np.concatenate([new, order]), np.concatenate([np.zeros(len(new), dtype=np.uint8), shared])
+        alive = np.flatnonzero(first[order] <= column)
+        if not len(alive):
+            continue
+        transform = data[begin[order[alive]] + column - first[order[alive]]]
         by_symbol = np.argsort(transform, kind="stable")
         moved, symbols = alive[by_symbol], transform[by_symbol]
         between = np.empty(2 * len(moved), dtype=np.int64)
         between[0::2], between[1::2] = np.concatenate([[0], moved[:-1] + 1]), moved + 1
-        least = np.minimum.reduceat(np.append(shared, np.uint8(0)), between)[0::2]
+        common = np.minimum.reduceat(np.append(shared, np.uint8(0)), between)[0::2]
         same = np.concatenate([[False], symbols[1:] == symbols[:-1]])
-        longer = np.where(same, np.minimum(least, longest - 1) + 1, 0).astype(np.uint8)
-        starts = order[moved] - 1
-        order = np.concatenate([ends, starts])
-        exhausted = np.concatenate([bounds[1:] == bounds[:-1], first[starts]])
-        shared = np.concatenate([np.zeros(len(ends), dtype=np.uint8), longer])
-    return order[len(ends) :], shared[len(ends) :]
-
-
-def least_owners(data: np.ndarray, bounds: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """For every position of ``data``, the least owner of a text that has the ``length`` bytes
-    starting there; positions too near to their text's end get the largest value."""
-    out = np.full(len(data), np.iinfo(np.int64).max)
-    order, shared = sorted_suffixes(data, bounds, length)
-    text = np.searchsorted(bounds, order, side="right") - 1
-    whole = order + length <= bounds[text + 1]
-    # Equal strings lie side by side; shorter suffixes may only precede a run of them.
-    order, text = order[whole], text[whole]
-    if len(order):
-        heads = np.flatnonzero(np.concatenate([[True], (shared[whole] < length)[1:]]))
-        least = np.minimum.reduceat(owners[text], heads)
-        out[order] = np.repeat(least, np.diff(np.append(heads, len(order))))
+        order, shared = order[moved], np.where(same, np.minimum(common, window - 1) + 1, 0).astype(np.uint8)
+        whole = np.flatnonzero(end[order] >= column + window)
+        if len(whole):
+            texts = order[whole]
+            heads = np.flatnonzero(np.concatenate([[True], shared[whole][1:] < window]))
+            least = np.minimum.reduceat(owners[texts], heads)
+            out[begin[texts] + column - first[texts]] = np.repeat(least, np.diff(np.append(heads, len(texts))))
     return out

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from reelbeam.llm.passages import remove_repeated_passages
-from reelbeam.llm.suffixes import sorted_suffixes
+from reelbeam.llm.suffixes import least_owners
 from tests.llm import models
 
 
@@ -14,17 +14,18 @@ def check(docs):
     assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == models.repeated_bytes(rows)
 
 
-def test_sorted_suffixes():
+def test_least_owners():
     rng = random.Random(1)
-    texts = [bytes(rng.choices(b"ab", k=rng.randint(0, 12))) for _ in range(60)]
-    bounds = np.cumsum([0, *map(len, texts)])
-    order, shared = sorted_suffixes(np.frombuffer(b"".join(texts), np.uint8), bounds, 5)
-    text = np.searchsorted(bounds, order, side="right") - 1
-    found = [texts[t][p - bounds[t] :] for t, p in zip(text, order, strict=True)]
-    assert found == sorted(t[k:] for t in texts for k in range(len(t)))
-    for a, b, n in zip(found, found[1:], shared[1:], strict=False):
-        same = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-        assert n == min(same, 5)
+    texts = [bytes(rng.choices(b"ab", k=rng.randint(1, 12))) for _ in range(80)]
+    length = np.array([len(t) for t in texts])
+    begin, lead = np.cumsum(length) - length, np.array([rng.randrange(n) for n in length])
+    owners = np.array([rng.randrange(30) for _ in texts])
+    got = least_owners(np.frombuffer(b"".join(texts), np.uint8), begin, length, lead, owners, 4)
+    expected = np.full(len(got), np.iinfo(np.int64).max)
+    strings = [(t[k : k + 4], k - lead[i], begin[i] + k, owners[i]) for i, t in enumerate(texts) for k in range(len(t) - 3)]
+    for string, column, at, _ in strings:
+        expected[at] = min(o for s, c, _, o in strings if (s, c) == (string, column))
+    assert got.tolist() == expected.tolist()
 
 
 def test_repeated_passages(odd_docs, spark, sf001):
