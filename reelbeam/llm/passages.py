@@ -20,7 +20,7 @@ LENGTH = 50
 #: Every such string is found by the least hash among the 24-byte strings in it.
 SEED_BYTES = 24
 #: Text behind one group of seeds, and passage text compared by one task.
-TEXT_GROUP_BYTES, PASSAGE_GROUP_BYTES = 32 << 20, 3 << 20
+TEXT_GROUP_BYTES, PASSAGE_GROUP_BYTES = 64 << 20, 3 << 20
 NO_ID = (1 << 63) - 1
 
 
@@ -51,17 +51,26 @@ def seeds(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[
     return text[head], start[head] - offsets[text[head]], count, seed[head] - start[head], hashes[seed[head]]
 
 
-def _grouped(group: np.ndarray, text: np.ndarray, digest: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[dict]:
-    """One packed row per group: the digests of its texts, their numbers of entries and the entries."""
+def _grouped(group: np.ndarray, text: np.ndarray, per_text: dict[str, np.ndarray], columns: dict[str, np.ndarray]) -> Iterator[dict]:
+    """One packed row per group: what its texts have, their numbers of entries and the entries."""
     order = np.argsort(group, kind="stable")
     cuts = np.flatnonzero(np.diff(group[order])) + 1
     for rows in np.split(order, cuts) if len(order) else []:
         heads = np.flatnonzero(np.concatenate([[True], np.diff(text[rows]) != 0]))
-        yield {
-            "group": int(group[rows[0]]),
-            "texts": digest[text[rows[heads]]].tobytes(),
-            "entries": np.diff(np.append(heads, len(rows))).astype("<u4").tobytes(),
-        } | {name: values[rows].tobytes() for name, values in columns.items()}
+        yield (
+            {"group": int(group[rows[0]]), "entries": np.diff(np.append(heads, len(rows))).astype("<u4").tobytes()}
+            | {name: values[text[rows[heads]]].tobytes() for name, values in per_text.items()}
+            | {name: values[rows].tobytes() for name, values in columns.items()}
+        )
+
+
+def _steps(values: bytes) -> bytes:
+    """32-bit values as differences with their bytes apart, which compresses well if they rise."""
+    return np.diff(np.frombuffer(values, "<u4"), prepend=np.uint32(0)).view("u1").reshape(-1, 4).T.tobytes()
+
+
+def _values(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(steps, "u1").reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint32)
 
 
 def _digests(column: pa.Array) -> np.ndarray:
@@ -72,7 +81,7 @@ def _unpack(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
 
-_SEEDED = "group int, texts binary, entries binary, seed binary, start binary, count binary, lead binary"
+_SEEDED = "group int, entries binary, texts binary, seed binary, run binary"
 
 
 def _seeder(groups: int):
@@ -82,19 +91,20 @@ def _seeder(groups: int):
         for batch in batches:
             found = []
             for row, data, offsets in text_slices(batch.column("_text")):
-                text, *others = seeds(data, offsets)
-                found.append((text + row, *others))
-            text, start, count, lead, seed = map(np.concatenate, zip(*found, strict=True)) if found else (np.zeros(0, int),) * 5
+                text, *_, seed = seeds(data, offsets)
+                found.append((text + row, np.arange(len(text)) - np.searchsorted(text, text), seed))
+            text, run_of_text, seed = map(np.concatenate, zip(*found, strict=True)) if found else (np.zeros(0, int),) * 3
             seed = seed.astype(np.uint64)
-            columns = {"seed": (seed >> np.uint64(32)).astype("<u4"), "start": start.astype("<u4"), "count": count.astype("u1"), "lead": lead.astype("u1")}
-            rows = list(_grouped((seed % np.uint64(groups)).astype(np.int64), text, _digests(batch.column("_digest")), columns))
+            columns = {"seed": (seed >> np.uint64(32)).astype("<u4"), "run": run_of_text.astype("<u4")}
+            packed = _grouped((seed % np.uint64(groups)).astype(np.int64), text, {"texts": _digests(batch.column("_digest"))}, columns)
+            rows = [row | {"run": _steps(row["run"])} for row in packed]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([(n, pa.int32() if n == "group" else pa.binary()) for n in rows[0]]))
 
     return run
 
 
-_MARKED = "_digest binary, seed binary, start binary, count binary, lead binary, bytes long"
+_MARKED = "_digest binary, runs binary"
 
 
 def _repeated_seeds(table: pa.Table) -> pa.Table:
@@ -103,8 +113,7 @@ def _repeated_seeds(table: pa.Table) -> pa.Table:
     Copies of a text count as one, and only one of them returns its entries.
     """
     texts, entries = _unpack(table["texts"], "S16"), _unpack(table["entries"], "<u4")
-    seed, start = _unpack(table["seed"], "<u4"), _unpack(table["start"], "<u4")
-    count, lead = _unpack(table["count"], "u1"), _unpack(table["lead"], "u1")
+    seed, run = _unpack(table["seed"], "<u4"), np.concatenate([_values(x) for x in table["run"].to_pylist()])
     _, sample, same = np.unique(texts, return_index=True, return_inverse=True)
     text = np.repeat(sample[same], entries)
     single = np.repeat(sample[same] == np.arange(len(texts)), entries)
@@ -114,19 +123,12 @@ def _repeated_seeds(table: pa.Table) -> pa.Table:
     repeated = np.zeros(len(seed), dtype=bool)
     repeated[order] = np.repeat(several, np.diff(np.append(heads, len(order))))
     kept = np.flatnonzero(repeated & single)
-    full = (seed[kept].astype("<u8") << np.uint64(32)) | np.uint64(table["group"][0].as_py())
     cuts = np.flatnonzero(np.diff(text[kept])) + 1
-    rows = [
-        {
-            "_digest": texts[text[kept[r[0]]]].ljust(16, b"\0"), "seed": full[r].tobytes(), "start": start[kept[r]].tobytes(),
-            "count": count[kept[r]].tobytes(), "lead": lead[kept[r]].tobytes(), "bytes": int(count[kept[r]].sum(dtype=np.int64)) + (LENGTH - 1) * len(r),
-        }
-        for r in (np.split(np.arange(len(kept)), cuts) if len(kept) else [])
-    ]
-    return pa.Table.from_pylist(rows, schema=pa.schema([(n, pa.int64() if n == "bytes" else pa.binary()) for n in ("_digest", "seed", "start", "count", "lead", "bytes")]))
+    rows = [{"_digest": texts[text[r[0]]].ljust(16, b"\0"), "runs": run[r].tobytes()} for r in (np.split(kept, cuts) if len(kept) else [])]
+    return pa.Table.from_pylist(rows, schema=pa.schema([("_digest", pa.binary()), ("runs", pa.binary())]))
 
 
-_PASSAGES = "group int, texts binary, entries binary, owner binary, seed binary, start binary, count binary, lead binary, passage binary"
+_PASSAGES = "group int, entries binary, texts binary, owner binary, seed binary, start binary, count binary, lead binary, passage binary"
 
 
 def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -142,18 +144,20 @@ def _passage_cutter(groups: int):
         for batch in batches:
             digest, ids, rows = _digests(batch.column("_digest")), batch.column("_id").to_numpy(), []
             for row, data, offsets in text_slices(batch.column("_text")):
-                marks = batch.column("_marks").slice(row, len(offsets) - 1).to_pylist()
-                each = [[np.frombuffer(m[name], kind) for m in own] for own in marks for name, kind in (("seed", "<u8"), ("start", "<u4"), ("count", "u1"), ("lead", "u1"))]
-                seed, start, count, lead = (np.concatenate([x for own in each[k::4] for x in own]) for k in range(4))
-                text = np.repeat(np.arange(len(marks)), [sum(map(len, own)) for own in each[0::4]])
-                group = ((seed >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
+                text, start, count, lead, seed = seeds(data, offsets)
+                runs = [np.frombuffer(b"".join(own), "<u4") for own in batch.column("_runs").slice(row, len(offsets) - 1).to_pylist()]
+                marked = np.concatenate([np.searchsorted(text, k) + own for k, own in enumerate(runs)]).astype(np.int64)
+                group = (mix(seed[marked]) % np.uint64(groups)).astype(np.int64)
                 order = np.argsort(group, kind="stable")
-                seed, start, count, lead, text, group = (x[order] for x in (seed, start, count, lead, text, group))
+                seed, start, count, lead, text, group = (x[order] for x in (*(y[marked] for y in (seed, start, count, lead, text)), group))
                 length = count.astype(np.int64) + LENGTH - 1
                 cut = np.concatenate([[0], np.cumsum(length)])
                 passages = data[_spans(offsets[text] + start, length)].tobytes()
                 bounds = np.append(np.flatnonzero(np.concatenate([[True], np.diff(group) != 0])), len(group)) if len(group) else [0]
-                packed = _grouped(group, text, digest[row:], {"owner": ids[row + text].astype("<i8"), "seed": seed, "start": start, "count": count, "lead": lead})
+                packed = _grouped(
+                    group, text, {"texts": digest[row:], "owner": ids[row:]},
+                    {"seed": seed, "start": start.astype("<u4"), "count": count.astype("u1"), "lead": lead.astype("u1")},
+                )
                 for k, own in enumerate(packed):
                     rows.append(own | {"passage": passages[cut[bounds[k]] : cut[bounds[k + 1]]]})
             if rows:
@@ -172,7 +176,7 @@ def _compare_passages(table: pa.Table) -> pa.Table:
     seed with a single passage needs none.
     """
     texts, entries = _unpack(table["texts"], "S16"), _unpack(table["entries"], "<u4")
-    owner, seed = _unpack(table["owner"], "<i8"), _unpack(table["seed"], "<u8")
+    owner, seed = np.repeat(_unpack(table["owner"], "<i8"), entries), _unpack(table["seed"], "<u8")
     start, count = _unpack(table["start"], "<u4").astype(np.int64), _unpack(table["count"], "u1").astype(np.int64)
     data = _unpack(table["passage"], "u1")
     length = count + LENGTH - 1
@@ -256,10 +260,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     size = firsts.agg(F.coalesce(F.sum("_bytes"), F.lit(0))).first()[0]
     seeded = rows.select("_digest", "_text").mapInArrow(_seeder(1 + size // TEXT_GROUP_BYTES), _SEEDED)
     marks = materialize(seeded.groupBy("group").applyInArrow(_repeated_seeds, _MARKED), "passage_seeds")
-    passage_bytes = marks.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
-    by_text = marks.groupBy("_digest").agg(F.collect_list(F.struct("seed", "start", "count", "lead")).alias("_marks")).join(firsts, "_digest")
+    # A run stands for its 17 strings on average and so for 66 bytes of passage.
+    passage_bytes = 66 * marks.agg(F.coalesce(F.sum(F.length("runs")), F.lit(0))).first()[0] // 4
+    by_text = marks.groupBy("_digest").agg(F.collect_list("runs").alias("_runs")).join(firsts, "_digest")
     # Both joins shuffle the texts alike, so Spark does it once.
-    marked = rows.join(by_text, "_digest").where(F.col("_id") == F.col("_first")).select("_digest", "_id", "_text", "_marks")
+    marked = rows.join(by_text, "_digest").where(F.col("_id") == F.col("_first")).select("_digest", "_id", "_text", "_runs")
     passages = marked.mapInArrow(_passage_cutter(1 + passage_bytes // PASSAGE_GROUP_BYTES), _PASSAGES)
     repeats = passages.groupBy("group").applyInArrow(_compare_passages, _REPEATS)
     removed = repeats.groupBy("_digest").agg(F.collect_list(F.struct("start", "count")).alias("_repeats"))
