@@ -104,14 +104,38 @@ def _seeder(groups: int):
     return run
 
 
-_MARKED = "_digest binary, runs binary"
+_PACKED_RUNS = "group int, entries binary, texts binary, run binary"
+_RUNS = "_digest binary, runs binary"
 
 
-def _repeated_seeds(table: pa.Table) -> pa.Table:
-    """The entries of one group whose seed occurs in different texts, packed by text.
+def _binary(names: Sequence[str]) -> pa.Schema:
+    return pa.schema([(name, pa.int32() if name == "group" else pa.binary()) for name in names])
 
-    Copies of a text count as one, and only one of them returns its entries.
-    """
+
+def _repeated_seeds(groups: int):
+    """Finds the runs of one group whose seed occurs in different texts and packs them anew, by
+    group of texts. Copies of a text count as one, and only one of them returns its runs."""
+
+    def run_group(table: pa.Table) -> pa.Table:
+        text, texts, run = _repeated_runs(table)
+        by_text = texts.view("u1").reshape(-1, 16)[:, :4].copy().view("<u4").ravel() % groups
+        packed = [row | {"run": _steps(row["run"])} for row in _grouped(by_text[text], text, {"texts": texts}, {"run": run})]
+        return pa.Table.from_pylist(packed, schema=_binary(["group", "entries", "texts", "run"]))
+
+    return run_group
+
+
+def _runs_by_text(table: pa.Table) -> pa.Table:
+    """One row per text with all its runs."""
+    texts, text = np.unique(_unpack(table["texts"], "S16"), return_inverse=True)
+    text = np.repeat(text, _unpack(table["entries"], "<u4"))
+    run = np.concatenate([_values(x) for x in table["run"].to_pylist()])[np.argsort(text, kind="stable")]
+    cuts = np.cumsum(np.bincount(text, minlength=len(texts)))[:-1]
+    rows = [{"_digest": t.ljust(16, b"\0"), "runs": r.tobytes()} for t, r in zip(texts, np.split(run, cuts), strict=True)]
+    return pa.Table.from_pylist(rows, schema=_binary(["_digest", "runs"]))
+
+
+def _repeated_runs(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     texts, entries = _unpack(table["texts"], "S16"), _unpack(table["entries"], "<u4")
     seed, run = _unpack(table["seed"], "<u4"), np.concatenate([_values(x) for x in table["run"].to_pylist()])
     _, sample, same = np.unique(texts, return_index=True, return_inverse=True)
@@ -123,12 +147,10 @@ def _repeated_seeds(table: pa.Table) -> pa.Table:
     repeated = np.zeros(len(seed), dtype=bool)
     repeated[order] = np.repeat(several, np.diff(np.append(heads, len(order))))
     kept = np.flatnonzero(repeated & single)
-    cuts = np.flatnonzero(np.diff(text[kept])) + 1
-    rows = [{"_digest": texts[text[r[0]]].ljust(16, b"\0"), "runs": run[r].tobytes()} for r in (np.split(kept, cuts) if len(kept) else [])]
-    return pa.Table.from_pylist(rows, schema=pa.schema([("_digest", pa.binary()), ("runs", pa.binary())]))
+    return text[kept], texts, run[kept].astype("<u4")
 
 
-_PASSAGES = "group int, entries binary, texts binary, owner binary, seed binary, start binary, count binary, lead binary, passage binary"
+_PASSAGES = "group int, entries binary, texts binary, owner binary, start binary, count binary, lead binary, passage binary"
 
 
 def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -145,21 +167,21 @@ def _passage_cutter(groups: int):
             digest, ids, rows = _digests(batch.column("_digest")), batch.column("_id").to_numpy(), []
             for row, data, offsets in text_slices(batch.column("_text")):
                 text, start, count, lead, seed = seeds(data, offsets)
-                runs = [np.frombuffer(b"".join(own), "<u4") for own in batch.column("_runs").slice(row, len(offsets) - 1).to_pylist()]
+                runs = [np.frombuffer(own, "<u4") for own in batch.column("_runs").slice(row, len(offsets) - 1).to_pylist()]
                 marked = np.concatenate([np.searchsorted(text, k) + own for k, own in enumerate(runs)]).astype(np.int64)
                 group = (mix(seed[marked]) % np.uint64(groups)).astype(np.int64)
                 order = np.argsort(group, kind="stable")
-                seed, start, count, lead, text, group = (x[order] for x in (*(y[marked] for y in (seed, start, count, lead, text)), group))
+                start, count, lead, text, group = (x[order] for x in (*(y[marked] for y in (start, count, lead, text)), group))
                 length = count.astype(np.int64) + LENGTH - 1
                 cut = np.concatenate([[0], np.cumsum(length)])
                 passages = data[_spans(offsets[text] + start, length)].tobytes()
                 bounds = np.append(np.flatnonzero(np.concatenate([[True], np.diff(group) != 0])), len(group)) if len(group) else [0]
                 packed = _grouped(
                     group, text, {"texts": digest[row:], "owner": ids[row:]},
-                    {"seed": seed, "start": start.astype("<u4"), "count": count.astype("u1"), "lead": lead.astype("u1")},
+                    {"start": start.astype("<u4"), "count": count.astype("u1"), "lead": lead.astype("u1")},
                 )
                 for k, own in enumerate(packed):
-                    rows.append(own | {"passage": passages[cut[bounds[k]] : cut[bounds[k + 1]]]})
+                    rows.append(own | {"start": _steps(own["start"]), "passage": passages[cut[bounds[k]] : cut[bounds[k + 1]]]})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([(n, pa.int32() if n == "group" else pa.binary()) for n in rows[0]]))
 
@@ -176,14 +198,17 @@ def _compare_passages(table: pa.Table) -> pa.Table:
     seed with a single passage needs none.
     """
     texts, entries = _unpack(table["texts"], "S16"), _unpack(table["entries"], "<u4")
-    owner, seed = np.repeat(_unpack(table["owner"], "<i8"), entries), _unpack(table["seed"], "<u8")
-    start, count = _unpack(table["start"], "<u4").astype(np.int64), _unpack(table["count"], "u1").astype(np.int64)
+    owner, lead = np.repeat(_unpack(table["owner"], "<i8"), entries), _unpack(table["lead"], "u1")
+    start = np.concatenate([_values(x) for x in table["start"].to_pylist()]).astype(np.int64)
+    count = _unpack(table["count"], "u1").astype(np.int64)
     data = _unpack(table["passage"], "u1")
     length = count + LENGTH - 1
     begin = np.cumsum(length) - length
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    digest = mix((sums[begin + length] - sums[begin]) * _powers(_INVERSE, len(data) + 1)[begin] + mix(seed + length.astype(np.uint64)))
+    inverse, at = _powers(_INVERSE, len(data) + 1), begin + lead
+    seed = mix((sums[at + SEED_BYTES] - sums[at]) * inverse[at])
+    digest = mix((sums[begin + length] - sums[begin]) * inverse[begin] + mix(seed + length.astype(np.uint64)))
     _, sample, kind = np.unique(digest, return_index=True, return_inverse=True)
     least = np.full(len(sample), NO_ID)
     np.minimum.at(least, kind, owner)
@@ -191,11 +216,11 @@ def _compare_passages(table: pa.Table) -> pa.Table:
     _, seed_of, kinds = np.unique(seed[sample], return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(kinds[seed_of] > 1)
     one = sample[mixed]
-    owners = least_owners(data, begin[one], length[one], _unpack(table["lead"], "u1")[one], least[mixed], LENGTH)
+    owners = least_owners(data, begin[one], length[one], lead[one], least[mixed], LENGTH)
     place = np.full(len(sample), -1)
     place[mixed] = begin[one]
 
-    entry = np.repeat(np.arange(len(seed)), count)
+    entry = np.repeat(np.arange(len(count)), count)
     at = np.arange(len(entry)) - np.repeat(np.cumsum(count) - count, count)
     first = place[kind[entry]]
     smallest = np.where(first < 0, least[kind[entry]], owners[np.maximum(first, 0) + at])
@@ -258,11 +283,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     )
     firsts = materialize(rows.groupBy("_digest").agg(F.min("_id").alias("_first"), F.max(F.octet_length("_text")).alias("_bytes")), "passage_texts")
     size = firsts.agg(F.coalesce(F.sum("_bytes"), F.lit(0))).first()[0]
-    seeded = rows.select("_digest", "_text").mapInArrow(_seeder(1 + size // TEXT_GROUP_BYTES), _SEEDED)
-    marks = materialize(seeded.groupBy("group").applyInArrow(_repeated_seeds, _MARKED), "passage_seeds")
+    groups = 1 + size // TEXT_GROUP_BYTES
+    seeded = rows.select("_digest", "_text").mapInArrow(_seeder(groups), _SEEDED)
+    repeated = seeded.groupBy("group").applyInArrow(_repeated_seeds(groups), _PACKED_RUNS)
+    marks = materialize(repeated.groupBy("group").applyInArrow(_runs_by_text, _RUNS), "passage_seeds")
     # A run stands for its 17 strings on average and so for 66 bytes of passage.
     passage_bytes = 66 * marks.agg(F.coalesce(F.sum(F.length("runs")), F.lit(0))).first()[0] // 4
-    by_text = marks.groupBy("_digest").agg(F.collect_list("runs").alias("_runs")).join(firsts, "_digest")
+    by_text = marks.withColumnRenamed("runs", "_runs").join(firsts, "_digest")
     # Both joins shuffle the texts alike, so Spark does it once.
     marked = rows.join(by_text, "_digest").where(F.col("_id") == F.col("_first")).select("_digest", "_id", "_text", "_runs")
     passages = marked.mapInArrow(_passage_cutter(1 + passage_bytes // PASSAGE_GROUP_BYTES), _PASSAGES)
