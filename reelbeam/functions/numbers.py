@@ -15,7 +15,7 @@ INT_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 # Double reading: decimal or exponent notation with optional sign and white space.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Special double spellings accepted as well (case-insensitive).
-SPECIAL_DOUBLE_TEXT = r"^\s*[+-]?(?i)(nan|inf|infinity)\s*$"
+SPECIAL_DOUBLE_TEXT = r"^\s*[+-]?(?i)(nan|infinity)\s*$"
 # Texts a pandas CSV reader treats as missing, besides the empty string.
 NA_TEXTS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>"]
 

@@ -66,3 +66,8 @@ def trimmed_names(c: str | Column, sep: str = "/") -> Column:
     and keep each name once per row."""
     pieces = F.transform(split_pieces(c, sep), lambda p: F.btrim(p, F.lit(" ")))
     return F.array_distinct(F.filter(pieces, lambda p: p != F.lit("")))
+
+
+def named(column: str) -> Column:
+    """The column of exactly this name, dots and backticks included."""
+    return F.col("`" + column.replace("`", "``") + "`")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelbeam.functions.text import null_if_blank
 from reelbeam.operators.cleaning import blank_to_null as _blank_to_null
@@ -226,8 +227,8 @@ def run_catalog_cleaning(spark: SparkSession, source: str, output: str, source_f
         profile=profile,
         missing_fields=profile.where(F.col("missing_count") > 0),
         audit=audit,
-        summary=plans.catalog_numeric_summary(cleaned),
-        preview=plans.clean_preview(cleaned),
+        summary=materialize(plans.catalog_numeric_summary(cleaned), "catalog_summary"),
+        preview=materialize(plans.clean_preview(cleaned), "catalog_preview"),
         cleaned=cleaned,
     )
 
@@ -265,7 +266,7 @@ class AnalyticsResult:
 def run_catalog_analytics(spark: SparkSession, source: str, base_output: str, source_format: str = "csv", view: str = "movies") -> AnalyticsResult:
     """The analytics job: write the analysis base once (to ``base_output``, which must
     not exist yet), expose it to SQL as ``view``
-    and derive the four reports from it (genres top 10, most rated top 10, newest 30
+    and compute the four reports from it (genres top 10, most rated top 10, newest 30
     years, first 60 rows of the per-country top 3)."""
     plans.analysis_base(load_catalog(spark, source, source_format)).write.parquet(base_output)
     base = spark.read.parquet(base_output)
@@ -273,10 +274,10 @@ def run_catalog_analytics(spark: SparkSession, source: str, base_output: str, so
     movies = spark.table(view)
     return AnalyticsResult(
         base=movies,
-        genre_stats=plans.genre_stats(movies, 10),
-        most_rated=plans.most_rated(movies, 10),
-        year_trend=plans.year_trend(movies, n=30),
-        country_top3=plans.country_top3(movies, n=60),
+        genre_stats=materialize(plans.genre_stats(movies, 10), "genre_stats"),
+        most_rated=materialize(plans.most_rated(movies, 10), "most_rated"),
+        year_trend=materialize(plans.year_trend(movies, n=30), "year_trend"),
+        country_top3=materialize(plans.country_top3(movies, n=60), "country_top3"),
     )
 
 
@@ -284,14 +285,16 @@ def run_catalog_analytics(spark: SparkSession, source: str, base_output: str, so
 class BenchResult:
     rows: list
     seconds: float
+    schema: StructType
 
 
 def run_genre_stats_bench(spark: SparkSession, source: str, source_format: str = "csv", n: int = 10) -> BenchResult:
     """The timed benchmark: read, per-genre statistics over the bench base, top ``n``
     collected to the driver; wall time from the start of the read to the result."""
     start = time.perf_counter()
-    rows = plans.genre_stats(plans.bench_base(load_catalog(spark, source, source_format)), n).collect()
-    return BenchResult(rows=rows, seconds=time.perf_counter() - start)
+    stats = plans.genre_stats(plans.bench_base(load_catalog(spark, source, source_format)), n)
+    rows = stats.collect()
+    return BenchResult(rows=rows, seconds=time.perf_counter() - start, schema=stats.schema)
 
 
 def write_typed_store(typed: DataFrame, path: str) -> None:
@@ -335,8 +338,9 @@ class QuarantineResult:
 def run_catalog_quarantine(spark: SparkSession, raw: DataFrame, output: str) -> QuarantineResult:
     """Validate every raw row once and write accepted rows (typed) and quarantined rows
     (raw text with reasons) as two partitions of ``output``; report both counts."""
-    write_split(_quarantine_layout(raw), output)
-    base = spark.read.parquet(output)
+    layout = _quarantine_layout(raw)
+    write_split(layout, output)
+    base = spark.read.schema(layout.withColumn("outcome", F.lit("")).schema).parquet(output)
     accepted = base.where(F.col("outcome") == "accepted").select(*TYPED_COLUMNS)
     quarantined = base.where(F.col("outcome") == "quarantined").select(*CATALOG_COLUMNS, "reasons")
     counts = {r["outcome"]: r["n"] for r in base.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}

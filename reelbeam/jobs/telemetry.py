@@ -115,8 +115,9 @@ def run_message_quarantine(spark: SparkSession, messages: DataFrame, output: str
         *[F.when(~failed, c).alias(n) for c, n in zip(reading_fields(F.col("_obj")), READING_NAMES)],
     )
     outcome = F.when(failed, F.lit("quarantined")).otherwise(F.lit("passed"))
-    layout.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(output)
-    stored = spark.read.parquet(output)
+    layout = layout.withColumn("outcome", outcome)
+    layout.write.partitionBy("outcome").parquet(output)
+    stored = spark.read.schema(layout.schema).parquet(output)
     readings = stored.where(F.col("outcome") == "passed").select(
         "msg_offset", "received_at", "sensor_id", "seq", "temperature", "humidity", "voltage", "edge_node", "reading_ts"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reelbeam.functions.numbers import double_reading, int_reading
-from reelbeam.functions.text import null_if_blank
+from reelbeam.functions.text import named, null_if_blank
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -20,7 +20,7 @@ def blank_to_null(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     """Null every blank value (null, empty or only U+0020 spaces) in the given string
     columns, by default all of them. Other text is kept exactly, untrimmed."""
     cols = string_columns(df) if cols is None else list(cols)
-    return df.withColumns({c: null_if_blank(F.col(c)) for c in cols})
+    return df.withColumns({c: null_if_blank(named(c)) for c in cols})
 
 
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from reelbeam.functions.text import is_blank
+from reelbeam.functions.text import is_blank, named
 
 
 def _rows_from_struct_list(agg: DataFrame, structs: list[Column]) -> DataFrame:
@@ -25,7 +25,7 @@ def missing_profile(df: DataFrame, cols: Sequence[str] | None = None, only_missi
     """
     cols = list(df.columns) if cols is None else list(cols)
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count_if(is_blank(F.col(c))).alias(f"_m{i}") for i, c in enumerate(cols)
+        F.count_if(is_blank(named(c))).alias(f"_m{i}") for i, c in enumerate(cols)
     ]
     agg = df.agg(*aggs)
     structs = [

@@ -39,7 +39,7 @@ def _chunked(df: DataFrame, key: str, ts_col: str, chunk_seconds: int, rows_per_
         stored.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"), span.alias("_span"))
         .where(F.col("_n") > F.lit(rows_per_chunk))
-        .select(key, F.greatest(F.floor(F.col("_span") * F.lit(rows_per_chunk) / F.col("_n")), F.lit(1)).alias("_width"))
+        .select(key, F.greatest(F.floor(F.col("_span") / F.col("_n") * F.lit(rows_per_chunk)), F.lit(1)).alias("_width"))
     )
     width = F.coalesce(F.col("_width"), F.lit(chunk_seconds * 1_000_000))
     with_width = stored.join(F.broadcast(hot), [key], "left")

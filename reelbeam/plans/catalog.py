@@ -227,12 +227,14 @@ def director_stats(base: DataFrame) -> DataFrame:
 
 
 def rating_histogram(base: DataFrame) -> DataFrame:
-    """Films per whole-number score band (finite scores only) with mean vote count."""
+    """Films per whole-number score band (finite scores only) with mean vote count.
+
+    Scores beyond the integer range share the null band."""
     s = F.col("rating_score_num")
     finite = ~F.isnan(s) & (s != F.lit(float("inf"))) & (s != F.lit(float("-inf")))
     return (
         base.where(finite)
-        .select(F.floor(s).cast("int").alias("band"), "rating_count_num")
+        .select(F.floor(s).try_cast("int").alias("band"), "rating_count_num")
         .groupBy("band")
         .agg(F.count(F.lit(1)).alias("movie_count"), F.avg(F.col("rating_count_num").cast("double")).alias("avg_rating_count"))
     )
@@ -340,7 +342,7 @@ _INT_SQL = (
 _DOUBLE_SQL = (
     r"CASE WHEN regexp_matches({c}, '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') "
     r"THEN TRY_CAST(regexp_extract({c}, '^\s*(\S+)', 1) AS DOUBLE) "
-    r"WHEN regexp_matches({c}, '^\s*[+-]?(?i:nan|inf|infinity)\s*$') THEN CASE "
+    r"WHEN regexp_matches({c}, '^\s*[+-]?(?i:nan|infinity)\s*$') THEN CASE "
     r"WHEN lower({c}) LIKE '%nan%' THEN CAST('nan' AS DOUBLE) WHEN ltrim({c}) LIKE '-%' THEN CAST('-inf' AS DOUBLE) "
     r"ELSE CAST('inf' AS DOUBLE) END END"
 )

@@ -238,11 +238,11 @@ def seq_gaps(messages: DataFrame) -> DataFrame:
     r = unique_readings(messages, require=["sensor_id", "seq"], fields=[])
     r = r.select("sensor_id", "received_at", "msg_offset", "seq")
     with_prev = previous_value(r, "sensor_id", ARRIVAL, "seq", "_prev")
-    step = F.col("seq") - F.col("_prev")
+    step = F.col("seq").cast("decimal(20,0)") - F.col("_prev").cast("decimal(20,0)")  # any two numbers
     return with_prev.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(step < 0).cast("bigint").alias("seq_drops"),
-        F.coalesce(F.sum(F.when(step > 1, step - 1)), F.lit(0)).cast("bigint").alias("missing_seq"),
+        F.coalesce(F.sum(F.when(step > 1, step - 1)), F.lit(0)).try_cast("bigint").alias("missing_seq"),
         F.count_if(step == 0).cast("bigint").alias("repeated_seq"),
     )
 

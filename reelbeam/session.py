@@ -56,9 +56,12 @@ def materialize(df, job: str):
 
     Used where a plan would otherwise run twice (two branches reading the same input)
     or where row numbering must be fixed before it is counted; the written table also
-    cuts lineage, so a lost executor does not recompute the whole input.
+    cuts lineage, so a lost executor does not recompute the whole input. The table is
+    removed when the application ends.
     """
     spark = df.sparkSession
     path = run_folder(spark, job)
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)

@@ -28,10 +28,15 @@ def read_stream(
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream table ``name``: the files ``<name>.parquet`` or ``<name>.parquet/*`` of a tables folder."""
-    import os
+    """Stream table ``name``: the files ``<name>.parquet`` or ``<name>.parquet/*`` of a tables folder.
 
+    The folder may lie on any file system that Spark reads; a missing table is an error.
+    """
     folder = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(folder):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(folder)
+    if files.getFileStatus(path).isDirectory():
         return read_stream(spark, folder, schema, max_files_per_trigger=max_files_per_trigger)
     return read_stream(spark, tables_dir, schema, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)

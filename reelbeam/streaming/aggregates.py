@@ -57,21 +57,16 @@ def run_sensor_hourly_stream(
     messages: DataFrame,
     output: str,
     checkpoint: str,
-    replay_horizon: str = "1 day",
     available_now: bool = True,
 ) -> DataFrame:
     """Hourly per-sensor statistics by reading time, kept current from the stream.
 
-    Replayed copies share offset and arrival time, so they are dropped by a
-    de-duplication whose state expires ``replay_horizon`` after arrival. The hourly
-    groups have no expiry: a reading hours late still updates its own hour. Each batch
+    Replayed copies share offset and arrival time, so each such pair is taken once. Neither
+    the seen pairs nor the hourly groups expire: files may be delivered in any order and
+    a reading may be late by any time. The state store holds two numbers per message. Each batch
     upserts only the hours it changed, rewriting only the reading dates they fall in.
     """
-    unique = (
-        subscribed(messages)
-        .withWatermark("received_at", replay_horizon)
-        .dropDuplicates(["msg_offset", "received_at"])
-    )
+    unique = subscribed(messages).dropDuplicates(["msg_offset", "received_at"])
     # Parsing after the de-duplication's shuffle spreads it over all shuffle partitions.
     readings = decode_readings(unique, require=["sensor_id", "reading_ts"], fields=["temperature", "humidity", "voltage"])
     stats = sensor_hourly_stats(readings)
@@ -90,4 +85,7 @@ def run_visit_stream(spark: SparkSession, visits: DataFrame, output: str, checkp
     )
     builder = agg.writeStream.outputMode("complete").foreachBatch(replace_sink(output, VISIT_SCHEMA))
     run_to_end(builder, checkpoint, available_now)
-    return read_snapshot(spark, output, VISIT_SCHEMA)
+    # Without any file there is no batch and no snapshot; the log is empty then.
+    return read_snapshot(spark, output, VISIT_SCHEMA).agg(
+        F.coalesce(F.max("visit_count"), F.lit(0)).alias("visit_count"), F.first("last_client_ip").alias("last_client_ip")
+    )

@@ -32,12 +32,12 @@ def parse(text: str):
 
 
 def key_of(text: str) -> str:
-    p = parse(text)
-    try:
-        k = p.get("sensor_id", "unknown")
-    except AttributeError:
-        k = "unknown"
-    return f"{k}"
+    """A string id as it is, null and booleans capitalised, integers as digits; without an id, unknown."""
+    body = parse(text)
+    if not isinstance(body, dict) or "sensor_id" not in body:
+        return "unknown"
+    named = body["sensor_id"]
+    return named if isinstance(named, str) else str(named)
 
 
 def reading_of(text: str) -> dict:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelbeam.jobs import catalog as jobs
 from reelbeam.operators.cleaning import blank_to_null, drop_missing
+from reelbeam.operators.profiling import missing_profile
 from reelbeam.plans import catalog as plans
 from reelbeam.plans import words
 from tests.support import assert_same, rows_of
@@ -250,3 +251,17 @@ def test_cleaning_job_profile_matches_raw_profile(spark, odd, scratch):
     assert_same(result.summary, odd, plans.NUMERIC_SUMMARY_SQL)
     assert_same(result.cleaned, odd, plans.CLEAN_MOVIES_SQL)
     assert read_catalog(spark, odd).count() == result.audit.first().before_rows
+
+
+def test_extreme_scores_and_dotted_columns(spark):
+    base = spark.createDataFrame([(1e10, 5), (7.5, 6)], "rating_score_num double, rating_count_num int")
+    assert {r.band: r.movie_count for r in plans.rating_histogram(base).collect()} == {None: 1, 7: 1}
+    dotted = spark.createDataFrame([(" ",), ("x",)], "`box.office` string")
+    assert blank_to_null(dotted).where("`box.office` IS NULL").count() == 1
+    assert missing_profile(dotted).first().missing_count == 1
+
+
+def test_quarantine_of_an_empty_catalogue(spark, odd, scratch):
+    result = jobs.run_catalog_quarantine(spark, spark.read.parquet(f"{odd}/movie_catalog.parquet").limit(0), f"{scratch}/out")
+    assert (result.accepted_count, result.quarantined_count) == (0, 0)
+    assert result.accepted.collect() == []

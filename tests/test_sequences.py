@@ -52,3 +52,9 @@ def test_running_sum_matches_brute_force(spark, rows_per_chunk):
     }
     got = running_sum(df, "key", ["at", "off"], "value", "s", 600, rows_per_chunk).collect()
     assert {r.off: r.s for r in got} == expected
+
+
+def test_hot_key_over_many_days(spark):
+    rows = spark.range(400).selectExpr("'k' AS key", "timestamp_micros(id * 86400000000) AS ts", "id AS n")
+    got = previous_value(rows, "key", ["ts", "n"], "n", "before", rows_per_chunk=100)
+    assert got.where("before = n - 1").count() == 399

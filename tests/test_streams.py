@@ -5,10 +5,12 @@ import shutil
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelbeam.plans import catalog as catalog_plans
 from reelbeam.plans import telemetry as telemetry_plans
 from reelbeam.plans import visits as visit_plans
+from reelbeam.plans.telemetry import decode_readings, sensor_hourly_stats, subscribed
 from reelbeam.sources.streams import read_stream
 from reelbeam.sources.tables import CATALOG_SCHEMA, MESSAGE_SCHEMA, VISIT_SCHEMA
 from reelbeam.streaming.aggregates import run_genre_stats_stream, run_sensor_hourly_stream, run_visit_stream
@@ -110,3 +112,28 @@ def test_sinks_keep_only_their_two_newest_snapshots(spark, odd, scratch):
     feed(files, f"{scratch}/inbox")
     run_telemetry(spark, read_stream(spark, f"{scratch}/inbox", MESSAGE_SCHEMA, max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ckpt")
     assert committed_batches(spark, f"{scratch}/out/latest") == [3, 4]
+
+
+def test_table_stream_finds_folders_by_uri(spark, odd, scratch):
+    from reelbeam.sources.streams import table_stream
+
+    spark.read.parquet(f"{odd}/visit_log.parquet").repartition(3).write.parquet(f"{scratch}/visit_log.parquet")
+    stream = table_stream(spark, f"file://{scratch}", "visit_log", VISIT_SCHEMA)
+    got = run_visit_stream(spark, stream, f"{scratch}/out", f"{scratch}/cp").first()
+    assert got.visit_count == spark.read.parquet(f"{odd}/visit_log.parquet").count()
+    with pytest.raises(FileNotFoundError):
+        table_stream(spark, scratch, "no_such_table", VISIT_SCHEMA)
+
+
+def test_hourly_stream_keeps_older_files_delivered_later(spark, sf001, scratch):
+    messages = spark.read.parquet(f"{sf001}/sensor_messages.parquet").where("msg_offset % 5 = 0")
+    middle = messages.selectExpr("percentile(msg_offset, 0.5)").first()[0]
+    results = []
+    for k, part in enumerate((messages.where(F.col("msg_offset") > middle), messages.where(F.col("msg_offset") <= middle))):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = read_stream(spark, f"{scratch}/in", MESSAGE_SCHEMA)
+        results.append(run_sensor_hourly_stream(spark, stream, f"{scratch}/out", f"{scratch}/cp").agg(F.sum("readings")).first()[0])
+    expected = sensor_hourly_stats(decode_readings(
+        subscribed(messages).dropDuplicates(["msg_offset", "received_at"]), require=["sensor_id", "reading_ts"], fields=["temperature", "humidity", "voltage"]
+    )).agg(F.sum("readings"))
+    assert results[1] == expected.first()[0] > results[0]
