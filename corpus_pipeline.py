@@ -23,7 +23,8 @@ def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def quality_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that fail a rule of the current policy."""
-    ledger = quality.quality_ledger(docs.select(F.struct("*").alias("_document"), "text"))
+    # Stored before it is filtered: a filter would make Spark repeat the measurements.
+    ledger = materialize(quality.quality_ledger(docs.select(F.struct("*").alias("_document"), "text")).drop("text"), "quality_ledger")
     return ledger.where(~quality.rejected(quality.POLICIES["v1"])).select("_document.*")
 
 

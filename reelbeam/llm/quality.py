@@ -90,7 +90,8 @@ def quality_ledger(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule
     """``docs`` with the five measurements and ``failed_rules``, one bit per rule.
 
     Null and empty texts have no words: all measurements are 0. Input columns of the same
-    names are replaced; repeated rows are measured alike; an empty table stays empty.
+    names are replaced; repeated rows are measured alike; an empty table stays empty. Write
+    the ledger before filtering by it, or Spark measures once for each use in the filter.
 
     Words in repeated three-word windows are counted inside the row, without comparing all
     windows: their hashes are sorted with their positions, equal neighbours mark repeated
