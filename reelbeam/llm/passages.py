@@ -290,8 +290,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     # A run stands for its 17 strings on average and so for 66 bytes of passage.
     passage_bytes = 66 * marks.agg(F.coalesce(F.sum(F.length("runs")), F.lit(0))).first()[0] // 4
     by_text = marks.withColumnRenamed("runs", "_runs").join(firsts, "_digest")
-    # Both joins shuffle the texts alike, so Spark does it once.
-    marked = rows.join(by_text, "_digest").where(F.col("_id") == F.col("_first")).select("_digest", "_id", "_text", "_runs")
+    # No id is below the first; an equality would become a join key, and Spark would shuffle
+    # the texts once by both columns and once more by the digest for the last join.
+    marked = rows.join(by_text, "_digest").where(F.col("_id") <= F.col("_first")).select("_digest", "_id", "_text", "_runs")
     passages = marked.mapInArrow(_passage_cutter(1 + passage_bytes // PASSAGE_GROUP_BYTES), _PASSAGES)
     repeats = passages.groupBy("group").applyInArrow(_compare_passages, _REPEATS)
     removed = repeats.groupBy("_digest").agg(F.collect_list(F.struct("start", "count")).alias("_repeats"))
