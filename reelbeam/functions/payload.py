@@ -35,7 +35,11 @@ _JSON_OPTIONS = {
 }
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 # ISO-8601 date-time with an explicit UTC offset.
-_ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
+_ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
+# A JSON string; possessive, so that long strings need no backtracking.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def _col(c: str | Column) -> Column:
@@ -74,6 +78,12 @@ def parse_json_object(text: str | Column, fields: list[str] | None = None) -> Co
     as_array = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "ARRAY<STRING>", _JSON_OPTIONS)
     closes_early = t.rlike(r"\}\s*[,}]")
     single_value = F.when(closes_early, F.coalesce(F.size(as_array) == 1, F.lit(False))).otherwise(F.lit(True))
+    # The parser also takes these spellings of infinity, which are not part of the grammar.
+    other_infinity = F.when(
+        t.contains("INF") | t.contains("+Infinity"), F.regexp_replace(t, _JSON_STRING, "").rlike(r"INF|\+Infinity")
+    ).otherwise(F.lit(False))
+    # Without the leading brace, 'null, "v": {...}' would fill the wrapper's field anew.
+    single_value = single_value & t.rlike(r"^\s*\{") & ~other_infinity
     ok = wrapped.isNotNull() & wrapped["_malformed"].isNull() & single_value
     return F.when(ok, wrapped["v"])
 
@@ -119,7 +129,14 @@ def sensor_key(text: str | Column, missing: str = "unknown") -> Column:
     JSON object or has no sensor_id."""
     obj = parse_json_object(text, ["sensor_id"])
     sid = obj["sensor_id"]
-    return F.when(obj.isNull() | sid.isNull(), F.lit(missing)).otherwise(key_text(sid))
+    # Integers of more than 38 digits become doubles; their digits are still in the text.
+    digits = F.from_json(_col(text), "sensor_id STRING", _JSON_OPTIONS)["sensor_id"]
+    long_integer = (F.schema_of_variant(sid) == F.lit("DOUBLE")) & digits.rlike(r"^-?\d+$")
+    return (
+        F.when(obj.isNull() | sid.isNull(), F.lit(missing))
+        .when(long_integer, digits)
+        .otherwise(key_text(sid))
+    )
 
 
 def iso_timestamp(text: Column) -> Column:

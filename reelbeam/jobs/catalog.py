@@ -29,8 +29,8 @@ TYPED_COLUMNS = CATALOG_COLUMNS + plans.READING_COLUMNS
 def load_catalog(spark: SparkSession, source: str, source_format: str = "csv") -> DataFrame:
     """Raw catalogue rows from CSV files (header, multi-line quoted values) or Parquet.
 
-    A multi-line CSV file is read by one task, so input held in fewer files than the
-    cluster has cores is spread over the cores before the text work.
+    A multi-line CSV file is read by one task; set ``spark.reelbeam.inputPartitions`` to
+    deal out input held in few files before the text work.
     """
     if source_format == "csv":
         return spread(read_csv(spark, source))

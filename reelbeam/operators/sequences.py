@@ -1,13 +1,12 @@
 """Per-key comparisons along arrival order that stay balanced when one key is hot.
 
 A window partitioned by the key alone would put a hot key's whole history (one
-sensor can send a large share of all messages) into one task. Instead each key's
-timeline is cut into chunks of arrival time: an hour by default, and finer for keys
-with more than ``rows_per_chunk`` rows, so no chunk holds much more than that many
-rows. Work inside a chunk is a window over (key, chunk); what a chunk needs from its
-predecessors (the running maximum, the last value) comes from a small per-(key,
-chunk) summary, carried forward with a window over the chunks of one key, and joined
-back on (key, chunk).
+sensor can send a large share of all messages) into one task. Instead the rows are
+sorted by key and arrival over all tasks and cut into slices of at most
+``rows_per_slice`` rows, whatever times they span. Work inside a slice is a window over
+(key, slice); what a slice needs from its predecessors (the running maximum, the last
+value) comes from a small per-(key, slice) summary, carried forward with a window over
+the slices of one key, and joined back on (key, slice).
 """
 
 from __future__ import annotations
@@ -19,31 +18,24 @@ from pyspark.sql import functions as F
 
 from reelbeam.session import materialize
 
-DEFAULT_CHUNK_SECONDS = 3600
-DEFAULT_ROWS_PER_CHUNK = 1_000_000
+ROWS_PER_SLICE = 1_000_000
+#: The low bits of a monotonically increasing id number the rows of one task.
+ROW_BITS = 33
 
 
-def _chunked(df: DataFrame, key: str, ts_col: str, chunk_seconds: int, rows_per_chunk: int) -> DataFrame:
-    """The input with its chunk number.
+def _sliced(df: DataFrame, key: str, order: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """The input with its slice, numbered along (key, order).
 
-    The input is written once to the shared checkpoint folder: the chunk summary and
-    the in-chunk window both read it, so the (often expensive) input plan runs once,
-    and lineage is cut for retries. Keys with more than ``rows_per_chunk`` rows get a
-    proportionally finer chunk width; at most rows / rows_per_chunk keys qualify, so
-    the table of hot keys has a proven bound and is broadcast.
+    The input is written to the shared checkpoint folder before it is sorted, because
+    finding the sort's ranges reads it once more, and the slices are written because both
+    their summary and the window inside them must see the same numbers.
     """
-    stored = materialize(df, "arrival_chunks")
-    micros = F.unix_micros(F.col(ts_col))
-    span = F.greatest(F.max(micros) - F.min(micros), F.lit(1))
-    hot = (
-        stored.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), span.alias("_span"))
-        .where(F.col("_n") > F.lit(rows_per_chunk))
-        .select(key, F.greatest(F.floor(F.col("_span") / F.col("_n") * F.lit(rows_per_chunk)), F.lit(1)).alias("_width"))
+    ordered = materialize(df, "arrivals").repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    row = F.monotonically_increasing_id()
+    placed = ordered.withColumn("_slice", row).withColumn(
+        "_slice", F.col("_slice") - F.col("_slice").bitwiseAND(F.lit((1 << ROW_BITS) - 1)) % F.lit(rows_per_slice)
     )
-    width = F.coalesce(F.col("_width"), F.lit(chunk_seconds * 1_000_000))
-    with_width = stored.join(F.broadcast(hot), [key], "left")
-    return with_width.withColumn("_chunk", F.floor(micros / width).cast("bigint")).drop("_width")
+    return materialize(placed, "arrival_slices")
 
 
 def max_before(
@@ -52,19 +44,17 @@ def max_before(
     order: Sequence[str],
     value: str,
     out: str,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Add ``out`` = the maximum of ``value`` over rows of the same key strictly earlier
-    in ``order`` (null for the first). ``order[0]`` must be a timestamp and ``order``
-    must be unique within the key."""
-    chunked = _chunked(df, key, order[0], chunk_seconds, rows_per_chunk)
-    summary = chunked.groupBy(key, "_chunk").agg(F.max(value).alias("_cmax"))
-    over_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(key, "_chunk", F.max("_cmax").over(over_chunks).alias("_prior"))
-    joined = chunked.join(carried, [key, "_chunk"])
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return joined.withColumn(out, F.greatest(F.col("_prior"), F.max(value).over(in_chunk))).drop("_chunk", "_prior")
+    in ``order`` (null for the first). ``order`` must be unique within the key."""
+    sliced = _sliced(df, key, order, rows_per_slice)
+    summary = sliced.groupBy(key, "_slice").agg(F.max(value).alias("_smax"))
+    over_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(key, "_slice", F.max("_smax").over(over_slices).alias("_prior"))
+    joined = sliced.join(carried, [key, "_slice"])
+    in_slice = Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return joined.withColumn(out, F.greatest(F.col("_prior"), F.max(value).over(in_slice))).drop("_slice", "_prior")
 
 
 def previous_value(
@@ -73,20 +63,19 @@ def previous_value(
     order: Sequence[str],
     value: str,
     out: str,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row of the same key in ``order`` (null for
     the first). ``value`` must be non-null and ``order`` unique within the key."""
-    chunked = _chunked(df, key, order[0], chunk_seconds, rows_per_chunk)
-    last = chunked.groupBy(key, "_chunk").agg(
-        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_clast")
+    sliced = _sliced(df, key, order, rows_per_slice)
+    last = sliced.groupBy(key, "_slice").agg(
+        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_slast")
     )
-    over_chunks = Window.partitionBy(key).orderBy("_chunk")
-    carried = last.select(key, "_chunk", F.lag("_clast").over(over_chunks).alias("_carry"))
-    joined = chunked.join(carried, [key, "_chunk"])
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order)
-    return joined.withColumn(out, F.coalesce(F.lag(value).over(in_chunk), F.col("_carry"))).drop("_chunk", "_carry")
+    over_slices = Window.partitionBy(key).orderBy("_slice")
+    carried = last.select(key, "_slice", F.lag("_slast").over(over_slices).alias("_carry"))
+    joined = sliced.join(carried, [key, "_slice"])
+    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
+    return joined.withColumn(out, F.coalesce(F.lag(value).over(in_slice), F.col("_carry"))).drop("_slice", "_carry")
 
 
 def running_sum(
@@ -95,15 +84,14 @@ def running_sum(
     order: Sequence[str],
     value: str,
     out: str,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Add ``out`` = the sum of ``value`` over rows of the same key up to and including
     this one in ``order`` (which must be unique within the key)."""
-    chunked = _chunked(df, key, order[0], chunk_seconds, rows_per_chunk)
-    totals = chunked.groupBy(key, "_chunk").agg(F.sum(value).alias("_csum"))
-    over_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(key, "_chunk", F.coalesce(F.sum("_csum").over(over_chunks), F.lit(0)).alias("_before"))
-    joined = chunked.join(carried, [key, "_chunk"])
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.withColumn(out, F.col("_before") + F.sum(value).over(in_chunk)).drop("_chunk", "_before")
+    sliced = _sliced(df, key, order, rows_per_slice)
+    totals = sliced.groupBy(key, "_slice").agg(F.sum(value).alias("_ssum"))
+    over_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(key, "_slice", F.coalesce(F.sum("_ssum").over(over_slices), F.lit(0)).alias("_before"))
+    joined = sliced.join(carried, [key, "_slice"])
+    in_slice = Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.withColumn(out, F.col("_before") + F.sum(value).over(in_slice)).drop("_slice", "_before")

@@ -23,8 +23,6 @@ from reelbeam.operators.profiling import missing_profile, numeric_summary, readi
 from reelbeam.operators.quality import reasons
 from reelbeam.operators.ranking import top_k, top_k_per_group
 
-INT_READINGS = {"year": "year_num", "rating_count": "rating_count_num", "collect_count": "collect_count_num"}
-DOUBLE_READINGS = {"rating_score": "rating_score_num"}
 READING_COLUMNS = ["year_num", "rating_score_num", "rating_count_num", "collect_count_num"]
 # Placeholder texts of the cleaner: "no summary yet" and "unknown".
 CLEANER_FILLS = {"summary": "暂无简介", "genres": "未知", "countries": "未知"}

@@ -252,7 +252,7 @@ def sensor_silence(messages: DataFrame) -> DataFrame:
     seconds) and the arrival that ended it, each msg_offset taken once.
 
     Long silences point at devices or relays that dropped out. The previous arrival of
-    every reading comes from the chunked arrival-order operator, so a sensor that
+    every reading comes from the sliced arrival-order operator, so a sensor that
     sends a large share of all messages is still spread over many tasks.
     """
     r = unique_readings(messages, require=["sensor_id"], fields=[]).select("sensor_id", "received_at", "msg_offset")

@@ -67,7 +67,7 @@ def visit_sessions(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     silence longer than ``gap_minutes``. One row per session: its number (1, 2, ...
     per client), visits, first and last visit time and duration in seconds.
 
-    The previous visit and the running session number come from the chunked
+    The previous visit and the running session number come from the sliced
     arrival-order operators, so a client with a third of all visits is still split
     over many tasks.
     """

@@ -46,31 +46,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+#: Session setting with the number of partitions that text-heavy inputs are dealt over.
+INPUT_PARTITIONS = "spark.reelbeam.inputPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer partitions.
+    """``df`` dealt over as many partitions as the session's ``INPUT_PARTITIONS`` says.
 
-    A table stored as one file with one row group is read by a single task; for
-    CPU-heavy text and JSON work that leaves every other core idle. Large inputs scan
-    into many partitions and are returned unchanged, so they pay no extra shuffle.
+    A table stored as one file with one row group is read by a single task, which leaves
+    every other core idle during text and JSON work. Set the number for such inputs; unset,
+    as for tables of many files, the scan stays as it is and nothing is shuffled.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view (Spark Connect) keep the scan as it is.
-        return df
-    # Round-robin spreads rows evenly, exact copies included, and filters written
-    # after it are still pushed down to the scan.
-    return df.repartition(target) if partitions < target else df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    # Round-robin deals out exact copies evenly too, and later filters still reach the scan.
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw catalogue; text-heavy, so a small scan is spread over the cores."""
+    """The raw catalogue, spread for text work if the session asks for it."""
     return spread(read_table(spark, tables_dir, CATALOG))
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message log; bodies are parsed per row, so a small scan is spread over the cores."""
+    """The message log, spread for parsing if the session asks for it."""
     return spread(read_table(spark, tables_dir, MESSAGES))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelbeam.operators.latest import last_n, latest_by_key
@@ -112,76 +112,67 @@ def newest_log_sink(path: str, schema: StructType, order: Sequence[str], n: int,
     return sink
 
 
+def _versions(spark: SparkSession, path: str, before: int | None = None) -> dict[str, int]:
+    """For every partition folder under ``path``, the newest committed batch that wrote it
+    (older than batch ``before`` when given)."""
+    fs, _, jvm = _fs(spark, path)
+    newest = {}
+    for batch in committed_batches(spark, path):
+        if before is None or batch < before:
+            names = [s.getPath().getName() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/batch={batch}"))]
+            newest |= {name: batch for name in names if "=" in name}
+    return newest
+
+
+def _read_versions(spark: SparkSession, path: str, schema: StructType, versions: dict[str, int]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/batch={batch}/{name}" for name, batch in versions.items()]).select(*schema.fieldNames())
+
+
 def partitioned_upsert_sink(
-    path: str, schema: StructType, keys: Sequence[str], partition_col: str, partition_expr
+    path: str, schema: StructType, keys: Sequence[str], partition_col: str, partition_expr: Column
 ) -> Callable[[DataFrame, int], None]:
-    """Upsert the changed groups of an update-mode aggregate into one Parquet table
-    partitioned by ``partition_col`` (computed from the row by ``partition_expr``).
-
-    Only the partitions the batch touches are read, merged (their rows for the
-    batch's keys replaced) and rewritten with dynamic partition overwrite, so the
-    cost of a batch follows the size of what it changed, not of the whole table.
-    Update-mode rows carry each group's full current value, so replaying a batch
-    rewrites the same rows: the sink is idempotent.
+    """Upsert the changed groups of an update-mode aggregate into a table partitioned by
+    ``partition_col`` (computed from the row by ``partition_expr``).
+
+    A batch reads only the partitions it touches, replaces the rows of its keys and writes
+    them whole to its own folder; readers take each partition from the newest committed
+    batch. Nothing published is overwritten, so a batch that breaks off loses no row and
+    its replay starts from the same state. Partitions that the sink wrote in this run are
+    removed once a committed batch older than the current one replaces them.
     """
-    from pyspark.sql import functions as F
-
     names = schema.fieldNames()
+    written: set[tuple[int, str]] = set()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = batch.select(*names).withColumn(partition_col, partition_expr).persist()
         try:
-            touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
+            touched = {f"{partition_col}={r[0]}" for r in changed.select(partition_col).distinct().collect()}
             if not touched:
                 return
-            fs, p, _ = _fs(spark, path)
-            if fs.exists(p):
-                current = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(touched))
-                kept = current.join(changed.select(*keys), list(keys), "left_anti").select(*names, partition_col)
-                merged = kept.unionByName(changed)
-            else:
-                merged = changed
-            merged = _stable(merged, path, batch_id)
-            (
-                merged.repartition(partition_col)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(partition_col)
-                .parquet(path)
-            )
+            published = _versions(spark, path, before=batch_id)
+            current = _read_versions(spark, path, schema, {n: b for n, b in published.items() if n in touched})
+            kept = current.join(changed.select(*keys), list(keys), "left_anti").select(*names)
+            merged = kept.withColumn(partition_col, partition_expr).unionByName(changed)
+            # Few files per partition, but large partitions are split over tasks.
+            merged = merged.hint("rebalance", partition_col)
+            merged.write.mode("overwrite").partitionBy(partition_col).parquet(f"{path}/batch={batch_id}")
         finally:
             changed.unpersist()
+        fs, _, jvm = _fs(spark, path)
+        for old, name in [(b, n) for b, n in written if b < published.get(n, b)]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{path}/batch={old}/{name}"), True)
+            written.remove((old, name))
+        written.update((batch_id, name) for name in touched)
 
     return sink
 
 
-def _stable(df: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """The merged rows written to a fresh staging folder under the shared checkpoint
-    root first, so that overwriting the partitions the merge reads from never reads
-    half-written files."""
-    from reelbeam.session import materialize
-
-    return materialize(df, f"upsert_staging/batch={batch_id}")
-
-
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table written by :func:`partitioned_upsert_sink` (empty when none yet)."""
-    fs, p, _ = _fs(spark, path)
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def upsert_sink(path: str, schema: StructType, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """Replace the rows of the keys present in the batch (an update-mode aggregate's
-    changed groups) and keep all other rows, as a new snapshot per batch id. Suited to
-    small tables; large ones use :func:`partitioned_upsert_sink`."""
-
-    def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        return previous.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-
-    return merging_sink(path, schema, merge)
+    return _read_versions(spark, path, schema, _versions(spark, path))
 
 
 def replace_sink(path: str, schema: StructType) -> Callable[[DataFrame, int], None]:

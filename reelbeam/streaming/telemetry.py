@@ -55,8 +55,7 @@ def run_telemetry(
     to_recent = newest_log_sink(recent_path, RECENT_SCHEMA, ARRIVAL, n)
 
     def both(batch: DataFrame, batch_id: int) -> None:
-        # Bodies are parsed per micro-batch; a batch read from few files is first
-        # spread over the cores, and the keyed rows are cached for the two sinks.
+        # Bodies are parsed per micro-batch, and the keyed rows are cached for the two sinks.
         keyed = keyed_messages(spread(batch)).persist()
         try:
             to_latest(keyed, batch_id)

@@ -1,6 +1,5 @@
 """Column expressions on small hand-made rows, including awkward values."""
 
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +115,27 @@ def test_sensor_key(spark):
     assert got == KEYS
 
 
+@pytest.mark.parametrize(
+    "body,key",
+    [
+        # Made-up bodies that only a too lenient parser takes for objects.
+        ('null, "v": {"sensor_id": "z"}', "unknown"),
+        ('{"sensor_id": "a", "voltage": -INF}', "unknown"),
+        ('{"sensor_id": "a", "voltage": +Infinity}', "unknown"),
+        ('{"sensor_id": "INF \\" +Infinity", "voltage": -Infinity}', 'INF " +Infinity'),
+        ('{"sensor_id": ' + "1" * 45 + "}", "1" * 45),
+    ],
+)
+def test_sensor_key_of_odd_bodies(spark, body, key):
+    assert one_col(spark, [body]).select(sensor_key("v")).first()[0] == key
+
+
+def test_short_offsets(spark):
+    bodies = ['{"timestamp": "2026-03-02T08:00:00%s"}' % offset for offset in ("+08", "+0800", "+08:00", "Z")]
+    rows = one_col(spark, bodies).select(*reading_columns("v")).select(F.unix_seconds("reading_ts")).collect()
+    assert [r[0] - rows[0][0] for r in rows] == [0, 0, 0, 8 * 3600]
+
+
 def test_reading_fields(spark):
     rows = one_col(spark, BODIES).select(*reading_columns("v")).collect()
     first = rows[0]

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelbeam.plans import catalog as catalog_plans
 from reelbeam.plans import telemetry as telemetry_plans
@@ -14,6 +15,7 @@ from reelbeam.plans.telemetry import decode_readings, sensor_hourly_stats, subsc
 from reelbeam.sources.streams import read_stream
 from reelbeam.sources.tables import CATALOG_SCHEMA, MESSAGE_SCHEMA, VISIT_SCHEMA
 from reelbeam.streaming.aggregates import run_genre_stats_stream, run_sensor_hourly_stream, run_visit_stream
+from reelbeam.streaming.sinks import partitioned_upsert_sink, read_partitioned
 from reelbeam.streaming.telemetry import run_message_archive, run_telemetry
 from tests.support import rows_of
 
@@ -137,3 +139,32 @@ def test_hourly_stream_keeps_older_files_delivered_later(spark, sf001, scratch):
         subscribed(messages).dropDuplicates(["msg_offset", "received_at"]), require=["sensor_id", "reading_ts"], fields=["temperature", "humidity", "voltage"]
     )).agg(F.sum("readings"))
     assert results[1] == expected.first()[0] > results[0]
+
+
+def test_interrupted_upsert_loses_nothing(spark, scratch):
+    # Made-up groups: a batch breaks off while it writes and is replayed after a restart.
+    schema = StructType.fromDDL("k string, n long")
+    table = f"{scratch}/table"
+
+    def upsert(rows, batch_id):
+        sink = partitioned_upsert_sink(table, schema, ["k"], "part", F.substring("k", 1, 1))
+        sink(spark.createDataFrame(rows, schema), batch_id)
+
+    def published():
+        return {tuple(r) for r in read_partitioned(spark, table, schema).collect()}
+
+    upsert([("a1", 1), ("a2", 1), ("b1", 1)], 0)
+    upsert([("a1", 2)], 1)
+    os.remove(f"{table}/batch=1/_SUCCESS")
+    assert published() == {("a1", 1), ("a2", 1), ("b1", 1)}
+    upsert([("a1", 2)], 1)
+    assert published() == {("a1", 2), ("a2", 1), ("b1", 1)}
+
+
+def test_upserts_remove_replaced_partitions_only(spark, scratch):
+    schema = StructType.fromDDL("k string, n long")
+    sink = partitioned_upsert_sink(f"{scratch}/table", schema, ["k"], "part", F.substring("k", 1, 1))
+    for n in range(4):
+        sink(spark.createDataFrame([("a", n)] + [("b", 0)] * (n == 0), schema), n)
+    assert {tuple(r) for r in read_partitioned(spark, f"{scratch}/table", schema).collect()} == {("a", 3), ("b", 0)}
+    assert not os.path.exists(f"{scratch}/table/batch=0/part=a") and os.path.exists(f"{scratch}/table/batch=2/part=a")
