@@ -78,9 +78,9 @@ def test_column_pruning(spark, sf001):
     assert "summary" not in read_schema and "actors" not in read_schema
 
 
-def test_hot_sensor_windows_are_chunked(spark, sf001):
+def test_hot_sensor_windows_are_sliced(spark, sf001):
     plan = formatted(telemetry.seq_gaps(spark, sf001))
-    assert "_chunk" in plan
+    assert "_slice" in plan
 
 
 @pytest.mark.parametrize("name", ["sensor_reading_stats", "edge_node_stats", "latest_by_reading_time", "seq_gaps", "sensor_hourly_stats"])
