@@ -13,10 +13,6 @@ def reasons(checks: Sequence[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(label)) for label, cond in checks]))
 
 
-def with_reasons(df: DataFrame, checks: Sequence[tuple[str, Column]], col: str = "reasons") -> DataFrame:
-    return df.withColumn(col, reasons(checks))
-
-
 def write_split(validated: DataFrame, path: str, reasons_col: str = "reasons") -> None:
     """Write accepted and quarantined rows in one pass, as the two partitions
     ``outcome=accepted`` and ``outcome=quarantined`` of one Parquet folder."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelbeam.functions.numbers import decimal_reading, double_reading, int_reading, is_na_text
 from reelbeam.functions.payload import decode_utf8_lenient, reading_columns, sensor_key
 from reelbeam.functions.text import is_blank, null_if_blank, split_pieces, trimmed_names, word_array
-from reelbeam.functions.timeparts import iso_utc_text, utc_date, utc_hour_start
+from reelbeam.functions.timeparts import iso_utc_text, stamp_arrival, utc_date, utc_hour_start
 from reelbeam.functions.topics import topic_matches
 from reelbeam.functions.web import client_ip
 
@@ -163,6 +163,13 @@ def test_utc_parts_ignore_session_zone(spark):
     assert r[3] % 3_600_000_000 == 0
 
 
+def test_stamp_arrival_fills_only_missing_times(spark):
+    df = spark.sql("SELECT id, IF(id = 0, TIMESTAMP '2026-03-02 10:00:00', NULL) AS received_at FROM range(3)")
+    stamped = df.select("id", "received_at", stamp_arrival().alias("at"), F.current_timestamp().alias("now"))
+    assert stamped.where("at = coalesce(received_at, now)").count() == 3
+    assert stamped.where("at = received_at").count() == 1
+
+
 def test_client_ip(spark):
     df = spark.createDataFrame([(None, "p"), ("", "p"), ("a, b", "p")], "x_forwarded_for string, remote_addr string")
     assert [r[0] for r in df.select(client_ip()).collect()] == ["p", "", "a, b"]
