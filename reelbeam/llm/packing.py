@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from collections import defaultdict
+from collections import deque
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -59,20 +59,28 @@ class _OpenItems:
 def pack_lengths(lengths: Sequence[int], tiers: Sequence[int] = TIERS) -> list[list[tuple[int, int, int]]]:
     """Sequences of (item, start, length) that hold every token of items of these lengths.
 
-    An item longer than the longest tier fills sequences of its own; the rest of it and the
-    shorter items wait by length. Each long sequence takes the longest waiting item and
-    fills its gap with the longest ones that fit; the last gap, shorter than any item, takes
-    the beginning of the shortest. What can't fill a long sequence any more is cut into full
-    sequences of the shorter tiers, which leaves fewer tokens than the shortest tier.
+    An item longer than the longest tier fills sequences of its own. The rest of it and the
+    shorter items go to the shortest tier that holds them whole. Each item of the longest
+    tier gets a sequence, whose gap takes the longest items of the shorter tiers that fit;
+    the last gap, shorter than any item, takes the beginning of the shortest. The other tiers
+    are packed from their own items: the longest stay whole, the shortest are cut to fill the
+    gaps. What can't fill a sequence of its tier goes on to the shorter ones, which leaves
+    fewer tokens than the shortest tier.
     """
     longest, sequences, waiting = tiers[0], [], _OpenItems(tiers[0])
+    shorter = [*tiers[1:], 0]
+
+    def cut(item: int, start: int, length: int, tier: int) -> None:
+        """Full sequences of ``tier`` from one item; the rest of it waits."""
+        rest = length % tier
+        sequences.extend([(item, at, tier)] for at in range(start, start + length - rest, tier))
+        if rest:
+            waiting.add(item, start + length - rest, rest)
+
     for item, length in enumerate(lengths):
-        whole = length - length % longest
-        sequences += [[(item, start, longest)] for start in range(0, whole, longest)]
-        if length > whole:
-            waiting.add(item, whole, length - whole)
+        cut(item, 0, length, longest)
     left = int(sum(length % longest for length in lengths))
-    while left >= longest:
+    while left >= longest and waiting.longest(longest) > shorter[0]:
         sequence, room = [], longest
         while fits := waiting.longest(room):
             sequence.append(waiting.take(fits))
@@ -83,41 +91,54 @@ def pack_lengths(lengths: Sequence[int], tiers: Sequence[int] = TIERS) -> list[l
             waiting.add(item, start + room, length - room)
         sequences.append(sequence)
         left -= longest
-    rest = []
-    while fits := waiting.longest(longest):
-        rest.append(waiting.take(fits))
-    for tier in tiers[1:]:
+    for tier, below in zip(tiers, shorter, strict=True):
+        own = deque((item, start, length) for length in range(tier, below, -1) for item, start in waiting.items[length])
+        left = sum(length for _, _, length in own)
         while left >= tier:
-            sequence, room = [], tier
+            sequence = [own.popleft()]
+            room = tier - sequence[0][2]
             while room:
-                item, start, length = rest.pop()
+                item, start, length = own.pop()
                 sequence.append((item, start, min(length, room)))
                 if length > room:
-                    rest.append((item, start + room, length - room))
+                    own.append((item, start + room, length - room))
                 room -= sequence[-1][2]
             sequences.append(sequence)
             left -= tier
-    return [*sequences, rest] if rest else sequences
-
-
-def balanced_steps(sequences: list[list[tuple[int, int, int]]], size: int = STEP_SEQUENCES) -> np.ndarray:
-    """The training step of each sequence, so that steps have alike attention costs.
-
-    A sequence costs the squares of its pieces' lengths. Sorted by cost, sequences are dealt
-    to the steps forwards and backwards in turn.
+        if below:
+            for piece in own:
+                cut(*piece, below)
+        elif own:
+            sequences.append([*own])
+    return sequences
+
+
+def balanced_steps(
+    sequences: list[list[tuple[int, int, int]]], size: int = STEP_SEQUENCES, tiers: Sequence[int] = TIERS
+) -> np.ndarray:
+    """The training step of each sequence, so that steps of a tier have alike attention costs.
+
+    All sequences of a step are of one tier. A sequence costs the squares of its pieces'
+    lengths. Sorted by cost, a tier's sequences are dealt to its steps forwards and backwards
+    in turn.
     """
-    steps = -(-len(sequences) // size)
-    order = np.argsort([-sum(piece[2] ** 2 for piece in sequence) for sequence in sequences], kind="stable")
-    turn, place = np.divmod(np.arange(len(sequences)), max(steps, 1))
-    out = np.empty(len(sequences), dtype=np.int64)
-    out[order] = np.where(turn % 2, steps - 1 - place, place)
+    pieces = [[length for _, _, length in sequence] for sequence in sequences]
+    costs = np.array([sum(n * n for n in own) for own in pieces], dtype=np.int64)
+    tier = np.searchsorted(sorted(tiers), [sum(own) for own in pieces])
+    out, first = np.empty(len(sequences), dtype=np.int64), 0
+    for k in reversed(range(len(tiers))):
+        own = np.flatnonzero(tier == k)
+        steps = -(-len(own) // size)
+        turn, place = np.divmod(np.arange(len(own)), max(steps, 1))
+        out[own[np.argsort(-costs[own], kind="stable")]] = first + np.where(turn % 2, steps - 1 - place, place)
+        first += steps
     return out
 
 
 def _packer(ranks_file: str, end_id: int, tiers: Sequence[int], schema: pa.Schema):
     def packed(kept: list[dict], tokens: list[np.ndarray], first: int, first_step: int):
         sequences = pack_lengths([len(t) for t in tokens], tiers)
-        steps = balanced_steps(sequences)
+        steps = balanced_steps(sequences, tiers=tiers)
         columns: dict[str, list] = {name: [] for name in schema.names}
         for k, sequence in enumerate(sequences):
             offset = 0
@@ -168,7 +189,8 @@ def pack_documents(
     ``step`` and ``ids`` (little-endian unsigned 32-bit). ``end_id`` follows every document;
     null and empty texts consist of it alone. Every row is packed, repeated ones too.
 
-    Tasks pack what they read, some million tokens at a time, so nothing is shuffled and
+    Documents go to the shortest tier that holds them, and only gaps of the longest sequences
+    take documents of shorter tiers. Tasks pack what they read, some million tokens at a time, so nothing is shuffled and
     memory is bounded. Only the last sequence of each such portion can be unfilled, by fewer
     tokens than the shortest tier has. Tiers are powers of two, in falling order.
     ``ranks_file`` is read by every task and must lie on every machine.

@@ -1,5 +1,5 @@
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -26,6 +26,25 @@ def test_packing_keeps_every_token(odd_docs):
         assert [o for o, _ in sorted(own)] == [0, *ends[:-1]] and ends[-1] <= 1024
 
 
+def test_documents_are_packed_in_the_tier_that_fits_them():
+    sizes = lambda sequences: Counter(sum(n for _, _, n in own) for own in sequences)
+    alike = sizes(packing.pack_lengths([100] * 1000))
+    assert alike[128] == 781 and sum(alike.values()) == 782
+
+    lengths = np.random.default_rng(1).integers(1, 1500, 300).tolist() + [70] * 3000 + [300] * 900
+    sequences = packing.pack_lengths(lengths)
+    pieces = sorted(piece for own in sequences for piece in own)
+    assert [n for _, _, n in pieces] == np.diff([*(sum(lengths[:i]) + start for i, start, _ in pieces), sum(lengths)]).tolist()
+    assert sum(size not in packing.TIERS for size in sizes(sequences).elements()) <= 1
+    for own in sequences:
+        if sum(n for _, _, n in own) == 1024:
+            assert max(n for _, _, n in own) > 512
+    steps = defaultdict(list)
+    for step, own in zip(packing.balanced_steps(sequences), sequences, strict=True):
+        steps[step].append(sum(n for _, _, n in own))
+    assert all(len(own) <= 64 and max(own) < 2 * max(min(own), 9) for own in steps.values())
+
+
 def test_shards(odd_docs):
     rows, docs = odd_docs
     assert minimax_cuts(np.array([5, 5, 5, 5]), 2).tolist() == [2]
