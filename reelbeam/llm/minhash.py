@@ -21,8 +21,8 @@ PLACES = 1 << 20
 #: 32 bands of 4 coordinates miss a pair of similarity 0.8 once in 20 million.
 BANDS, ROWS = 32, 4
 #: The last bits of 512 coordinates tell unlike members of a band apart. At a similarity of
-#: 0.8 about 51 of them differ, and more than 80 in one of 50,000 pairs.
-COORDINATES, MOST_DIFFERENT = 512, 80
+#: 0.8 about 51 of them differ, and more than 92 in one of 70 million pairs.
+COORDINATES, MOST_DIFFERENT = 512, 92
 SKETCH = [f"sketch_{k}" for k in range(COORDINATES // 64)]
 #: Every shingle flips one of 1024 bits. Sets with more unlike bits differ in more shingles,
 #: which rules out links between short texts for certain.

@@ -55,3 +55,13 @@ def test_exact_duplicates_keep_one_of_repeated_rows(spark):
     got = exact_duplicates(docs).collect()
     assert len(got) == 5 and sum(r.kept for r in got) == 3
     assert exact_duplicates(docs.limit(0)).collect() == []
+
+
+def test_similar_texts_with_unusually_different_sketches_are_linked(spark):
+    # Invented words, for which 81 and 83 of 512 sketch bits differ where 51 are usual.
+    rows = []
+    for first in (103217, 108189):
+        words = [f"w{first + k}" for k in range(13)]
+        rows += [(first, " ".join(words)), (first + 1, " ".join([*words[:-1], "other"]))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {103217: 103217, 103218: 103217, 108189: 108189, 108190: 108189}
