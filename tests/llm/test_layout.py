@@ -59,6 +59,15 @@ def test_shards(odd_docs):
     assert all(len(s) == 1 for s in by_text.values())
 
 
+def test_largest_shard_is_the_least_that_whole_groups_allow(spark):
+    texts = spark.range(3000).select("id", F.expr("repeat(cast(id % 2500 as string), cast(1 + id * id % 97 as int))").alias("text"))
+    groups = texts.groupBy(F.xxhash64("text").alias("hash")).agg(F.sum(F.length("text") + 8).alias("size")).orderBy("hash").toPandas()
+    sizes = groups["size"].to_numpy()
+    least = max(part.sum() for part in np.split(sizes, minimax_cuts(sizes, 7)))
+    got = shard_by_bytes(texts, 7, carry=["id"], run_bits=4).groupBy("shard").agg(F.sum("size").alias("size")).collect()
+    assert len(got) == 7 and max(r["size"] for r in got) == least
+
+
 def test_mix_comes_near_its_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     mixed = mix_sources(docs, "doc_id")
