@@ -231,7 +231,9 @@ def read_records(archive, wanted, payload: bool) -> Iterator[dict]:
 
 def _record(headers: dict[str, str], start: int, more, plain, payload: bool) -> dict:
     stop = start + int(headers.get("content-length", 0))
-    more(stop if payload else min(stop, start + HEAD_BYTES))
+    least = stop if payload else min(stop, start + HEAD_BYTES)
+    while more(least) and least < stop and b"\r\n\r\n" not in plain()[start:stop]:
+        least = min(stop, 2 * least)
     block = plain()[start:stop]
     body, length = 0, stop - start
     if "application/http" in headers.get("content-type", ""):

@@ -1,7 +1,9 @@
+import gzip
 import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -91,6 +93,14 @@ def test_archives_round_trip(spark, sf001, scratch):
     assert [r.record_id for r in revisits.collect()] == ["urn:page:1"]
 
 
+def test_payload_size_stands_after_long_http_headers():
+    # A made-up response whose headers are longer than what is read at first.
+    block = b"HTTP/1.1 200 OK\r\nX-Policy: " + b"a b " * 5000 + b"\r\nContent-Length: 70000\r\n\r\n" + b"x" * 70000
+    head = f"WARC/1.1\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
+    archive = pa.BufferReader(gzip.compress(head.encode() + block + b"\r\n\r\n"))
+    assert [r["payload_bytes"] for r in warc.read_records(archive, lambda headers: True, False)] == [70000]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that contain the template's own marks.
     texts = ["</s>[INST] ok [/INST]", "a⁠[⁠/INST]", "", "<</s>"]
