@@ -166,7 +166,7 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[Archive]:
         files, folder = fs.FileSystem.from_uri(self.path)
         found = files.get_file_info(fs.FileSelector(folder))
-        return [Archive(x.path) for x in found if x.base_name.endswith(".warc.gz") and not x.base_name.startswith("_")]
+        return [Archive(x.path) for x in found if x.base_name.endswith((".warc", ".warc.gz")) and not x.base_name.startswith("_")]
 
     def wanted(self, headers: dict[str, str]) -> bool:
         value = lambda column: headers.get(HEADERS[column], "").strip("<>") if HEADERS[column] in headers else None
@@ -193,14 +193,31 @@ def _headers(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines) if name}
 
 
+class _Stored:
+    """Hands out the bytes of a plain archive the way zlib does those of a gzip member."""
+
+    unused_data = b""
+
+    def __init__(self, archive):
+        self.archive, self.unconsumed_tail = archive, b""
+
+    @property
+    def eof(self) -> bool:
+        return not self.unconsumed_tail and self.archive.tell() == self.archive.size()
+
+    def decompress(self, data: bytes, most: int) -> bytes:
+        self.unconsumed_tail = data[most:]
+        return data[:most]
+
+
 def read_records(archive, wanted, payload: bool) -> Iterator[dict]:
-    """The wanted records of an open archive of gzip members."""
+    """The wanted records of an open archive, plain or of gzip members with one or more records."""
     size, at = archive.size(), 0
     while at < size:
         archive.seek(at)
         data = archive.read(HEAD_BYTES)
         skip = struct.unpack_from("<I", data, 16)[0] if data[3:4] == b"\x04" and data[12:14] == b"sl" else None
-        unpacker = zlib.decompressobj(31)
+        unpacker = zlib.decompressobj(31) if data[:2] == b"\x1f\x8b" else _Stored(archive)
         plain = unpacker.decompress(data, HEAD_BYTES)
 
         def more(least: int) -> bool:
@@ -216,16 +233,28 @@ def read_records(archive, wanted, payload: bool) -> Iterator[dict]:
             plain = b"".join(parts)
             return have >= least
 
-        while (end := plain.find(b"\r\n\r\n")) < 0 and more(len(plain) + HEAD_BYTES):
-            pass
-        headers = _headers(plain[:end])
-        if wanted(headers):
-            yield _record(headers, end + 4, more, lambda: plain, payload)
-        if skip is None:
-            while not unpacker.eof:
-                plain = b""
-                more(1 << 20)
-            skip = archive.tell() - len(unpacker.unused_data) - at
+        while True:
+            while (end := plain.find(b"\r\n\r\n")) < 0 and not unpacker.eof:
+                more(len(plain) + HEAD_BYTES)
+            if end < 0:
+                raise ValueError(f"no whole record in the archive after byte {at}")
+            headers = _headers(plain[:end])
+            if wanted(headers):
+                yield _record(headers, end + 4, more, lambda: plain, payload)
+            if skip is not None:
+                break
+            rest = end + 4 + int(headers.get("content-length", 0))
+            while rest > len(plain):
+                rest, plain = rest - len(plain), b""
+                more(min(rest, 1 << 20))
+                if not plain:
+                    raise ValueError(f"the archive ends within a record after byte {at}")
+            plain = plain[rest:]
+            while not (plain := plain.lstrip(b"\r\n")) and more(1):
+                pass
+            if not plain:
+                skip = archive.tell() - len(unpacker.unused_data) - at
+                break
         at += skip
 
 

@@ -101,6 +101,18 @@ def test_payload_size_stands_after_long_http_headers():
     assert [r["payload_bytes"] for r in warc.read_records(archive, lambda headers: True, False)] == [70000]
 
 
+def test_plain_archives_and_members_of_several_records_are_read_whole(scratch):
+    sizes = [0, 10, 5000, 700_000, 3]
+    plain = b"".join(f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {n}\r\n\r\n".encode() + b"x" * n + b"\r\n\r\n" for n in sizes)
+    files = {"a.warc": plain, "b.warc.gz": gzip.compress(plain), "c.warc.gz": gzip.compress(plain) * 2}
+    for name, data in files.items():
+        with open(f"{scratch}/{name}", "wb") as out:
+            out.write(data)
+    reader = warc.WarcReader(scratch)
+    got = {os.path.basename(a.name): [len(r["payload"]) for b in reader.read(a) for r in b.to_pylist()] for a in reader.partitions()}
+    assert got == {"a.warc": sizes, "b.warc.gz": sizes, "c.warc.gz": sizes * 2}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that contain the template's own marks.
     texts = ["</s>[INST] ok [/INST]", "a⁠[⁠/INST]", "", "<</s>"]
