@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbeam.llm import chat, exact, minhash, mixing, packing, passages, quality, secrets, sharding, warc
+from reelbeam.llm import chat, exact, lexical, licenses, minhash, mixing, packing, passages, quality, secrets, sharding, warc
 from reelbeam.session import run_folder
 from reelbeam.sources.tables import read_table
 
@@ -163,3 +163,26 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages that earlier documents have."""
     cut = passages.remove_repeated_passages(documents(spark, tables_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's licence labels, with the places of the base phrases."""
+    found = licenses.licence_detections(documents(spark, tables_dir))
+    base = F.filter("detections", lambda d: d["base"])
+    labels = lambda hits: F.array_join(F.array_sort(F.array_distinct(F.transform(hits, lambda d: d["label"]))), ",")
+    starts = F.transform(base, lambda d: d["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("detections")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("detections", lambda d: d["confidence"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match every benchmark item best."""
+    return lexical.ranked_search(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))

@@ -1,6 +1,7 @@
 """Plain Python versions of the operators, for small inputs."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -94,3 +95,50 @@ def repeated_bytes(rows, length=50):
         runs = len(re.findall(b"\1+", bytes(gone)))
         out[i] = (sum(gone), runs, bytes(b for b, g in zip(data, gone, strict=True) if not g))
     return out
+
+
+def runs(pattern, text):
+    return re.findall(pattern, lower(text))
+
+
+def base_licences(text):
+    """(words, places of the base phrases, labels) by looking at every word."""
+    words = runs(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    places = [(k, x) for p, x in phrases.items() for k in range(len(words)) if words[k : k + len(p.split())] == p.split()]
+    return len(words), sorted(k for k, _ in places), sorted({x for _, x in places})
+
+
+def best_matches(documents, items, top=10):
+    """item id -> [(document id, score)], by scoring every document."""
+    terms = {i: Counter(runs(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", t)) for i, t in documents}
+    terms = {i: c for i, c in terms.items() if c}
+    n, length = len(terms), sum(sum(c.values()) for c in terms.values())
+    holders = Counter(t for c in terms.values() for t in c)
+    out = {}
+    for item, text in items:
+        scores = []
+        for i, c in terms.items():
+            m = 100 - 90 + (90 * sum(c.values()) * n) // length
+            score = sum(
+                math.floor(1000 * math.log((2 * n + 2) / (2 * holders[t] + 1))) * ((1000000000 * c[t]) // (1000 * c[t] + 8 * m))
+                for t in set(runs(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text))
+                if t in c
+            )
+            scores.append((-score, i))
+        out[item] = [(i, -s) for s, i in sorted(scores)[:top] if s]
+    return out
+
+
+def hard_negatives(rows, anchor, positives=5, negatives=3):
+    """(anchor, positive, rank, negative, scores) by comparing every anchor with every row."""
+    rows = [(i, label, [math.floor(256 * x) for x in v]) for i, v, label in rows if label is not None and v and all(x is not None and math.isfinite(x) for x in v)]
+    out = set()
+    for i, label, v in rows:
+        if not anchor(i):
+            continue
+        ranked = sorted((-sum(a * b for a, b in zip(v, w, strict=True)), j, other) for j, other, w in rows if j != i)
+        for p, j, _ in [r for r in ranked if r[2] == label][:positives]:
+            inside = [r for r in ranked if r[2] != label and -50 * p <= -100 * r[0] <= -95 * p][:negatives]
+            out |= {(i, j, k, r[1], -p, -r[0]) for k, r in enumerate(inside, 1)}
+    return out
