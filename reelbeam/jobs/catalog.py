@@ -18,7 +18,7 @@ from reelbeam.operators.multivalue import explode_multivalue as _explode
 from reelbeam.operators.profiling import schema_report as _schema_report
 from reelbeam.operators.quality import write_split
 from reelbeam.plans import catalog as plans
-from reelbeam.plans import words
+from reelbeam.plans import people, words
 from reelbeam.session import materialize, run_folder
 from reelbeam.sources.csv import read_csv
 from reelbeam.sources.tables import CATALOG_COLUMNS, read_catalog, spread
@@ -356,3 +356,11 @@ def _quarantine_layout(raw: DataFrame) -> DataFrame:
         checked.withColumns({c: F.when(failed, F.col(c)).otherwise(null_if_blank(F.col(c))) for c in CATALOG_COLUMNS})
     )
     return typed.withColumns({r: F.when(failed, F.lit(None)).otherwise(F.col(r)) for r in plans.READING_COLUMNS})
+
+
+# ------------------------------------------------------------- whole-catalogue jobs
+
+
+def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every film, the ten others that share the largest part of their people with it."""
+    return people.similar_films(read_catalog(spark, tables_dir))
