@@ -84,8 +84,27 @@ def parse_json_object(text: str | Column, fields: list[str] | None = None) -> Co
     ).otherwise(F.lit(False))
     # Without the leading brace, 'null, "v": {...}' would fill the wrapper's field anew.
     single_value = single_value & t.rlike(r"^\s*\{") & ~other_infinity
-    ok = wrapped.isNotNull() & wrapped["_malformed"].isNull() & single_value
-    return F.when(ok, wrapped["v"])
+    ok = wrapped.isNotNull() & wrapped["_malformed"].isNull()
+    return F.when(single_value, F.when(ok, wrapped["v"]).otherwise(_fields_apart(t, fields)))
+
+
+def _fields_apart(text: Column, fields: list[str]) -> Column:
+    """The object's fields, each parsed by itself; null where ``text`` isn't a valid object.
+
+    A value that repeats a key inside can't become a VARIANT and fails the parse of all fields
+    at once. Parsed apart, only that value is null.
+    """
+    wrapper = F.concat(F.lit('{"v":'), text, F.lit("}"))
+
+    def parse(types: str) -> Column:
+        return F.from_json(wrapper, f"v STRUCT<{types}>, _malformed STRING", _JSON_OPTIONS)
+
+    def value(field: str) -> Column:
+        alone = parse(f"`{field}`: VARIANT")
+        return F.when(alone["_malformed"].isNull(), alone["v"][field]).alias(field)
+
+    plain = parse(", ".join(f"`{f}`: STRING" for f in fields))
+    return F.when(plain["v"].isNotNull() & plain["_malformed"].isNull(), F.struct(*[value(f) for f in fields]))
 
 
 def variant_string(v: Column) -> Column:

@@ -10,6 +10,7 @@ from reelbeam.session import run_folder
 from reelbeam.sources.streams import table_stream
 from reelbeam.sources.tables import CATALOG, CATALOG_SCHEMA, MESSAGE_SCHEMA, MESSAGES, VISIT_SCHEMA, VISITS
 from reelbeam.streaming.aggregates import run_genre_stats_stream, run_sensor_hourly_stream, run_visit_stream
+from reelbeam.streaming.alerts import run_alerts
 from reelbeam.streaming.telemetry import run_message_archive, run_telemetry
 
 
@@ -46,3 +47,9 @@ def stream_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def genre_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _folder(spark, "genre_stats_stream")
     return run_genre_stats_stream(spark, table_stream(spark, tables_dir, CATALOG, CATALOG_SCHEMA), out, ckpt)
+
+
+def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of readings outside the normal range of temperature, humidity or voltage."""
+    out, ckpt = _folder(spark, "stream_alerts")
+    return run_alerts(spark, table_stream(spark, tables_dir, MESSAGES, MESSAGE_SCHEMA), out, ckpt)

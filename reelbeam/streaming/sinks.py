@@ -130,42 +130,64 @@ def _read_versions(spark: SparkSession, path: str, schema: StructType, versions:
     return spark.read.schema(schema).parquet(*[f"{path}/batch={batch}/{name}" for name, batch in versions.items()]).select(*schema.fieldNames())
 
 
+class PartitionedTable:
+    """A table in partitions by ``column``, computed from the row by ``expr``, for streams that
+    change a part of it with every batch.
+
+    A batch writes the partitions it touches whole, to its own folder; readers take each
+    partition from the newest committed batch. Nothing published is overwritten, so a batch that
+    breaks off loses no row and its replay starts from the same state. Partitions written in
+    this run are removed once a committed batch older than the current one replaces them.
+    """
+
+    def __init__(self, path: str, schema: StructType, column: str, expr: Column):
+        self.path, self.schema, self.column, self.expr = path, schema, column, expr
+        self.written: set[tuple[int, str]] = set()
+
+    def partitions(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` fall in."""
+        return {f"{self.column}={r[0]}" for r in rows.select(self.expr.alias("p")).distinct().collect()}
+
+    def read(self, spark: SparkSession, before: int | None = None, only: set[str] | None = None) -> DataFrame:
+        """The published rows, as of the batches older than ``before`` and only from the named partitions."""
+        versions = _versions(spark, self.path, before)
+        return _read_versions(spark, self.path, self.schema, {n: b for n, b in versions.items() if only is None or n in only})
+
+    def replace(self, rows: DataFrame, batch_id: int, touched: set[str]) -> None:
+        """Publish ``rows`` as the whole content of the ``touched`` partitions."""
+        if not touched:
+            return
+        spark, folder = rows.sparkSession, f"{self.path}/batch={batch_id}"
+        placed = rows.select(*self.schema.fieldNames(), self.expr.alias(self.column))
+        # Few files per partition, but large partitions are split over tasks.
+        placed.hint("rebalance", self.column).write.mode("overwrite").partitionBy(self.column).parquet(folder)
+        fs, _, jvm = _fs(spark, self.path)
+        for name in touched:
+            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"))  # also where no row is left
+        published = _versions(spark, self.path, before=batch_id)
+        for old, name in [(b, n) for b, n in self.written if b < published.get(n, b)]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch={old}/{name}"), True)
+            self.written.remove((old, name))
+        self.written.update((batch_id, name) for name in touched)
+
+
 def partitioned_upsert_sink(
     path: str, schema: StructType, keys: Sequence[str], partition_col: str, partition_expr: Column
 ) -> Callable[[DataFrame, int], None]:
-    """Upsert the changed groups of an update-mode aggregate into a table partitioned by
-    ``partition_col`` (computed from the row by ``partition_expr``).
-
-    A batch reads only the partitions it touches, replaces the rows of its keys and writes
-    them whole to its own folder; readers take each partition from the newest committed
-    batch. Nothing published is overwritten, so a batch that breaks off loses no row and
-    its replay starts from the same state. Partitions that the sink wrote in this run are
-    removed once a committed batch older than the current one replaces them.
+    """Upsert the changed groups of an update-mode aggregate into a :class:`PartitionedTable`.
+
+    A batch reads only the partitions it touches and replaces the rows of its keys.
     """
-    names = schema.fieldNames()
-    written: set[tuple[int, str]] = set()
+    table = PartitionedTable(path, schema, partition_col, partition_expr)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(*names).withColumn(partition_col, partition_expr).persist()
+        changed = batch.select(*schema.fieldNames()).persist()
         try:
-            touched = {f"{partition_col}={r[0]}" for r in changed.select(partition_col).distinct().collect()}
-            if not touched:
-                return
-            published = _versions(spark, path, before=batch_id)
-            current = _read_versions(spark, path, schema, {n: b for n, b in published.items() if n in touched})
-            kept = current.join(changed.select(*keys), list(keys), "left_anti").select(*names)
-            merged = kept.withColumn(partition_col, partition_expr).unionByName(changed)
-            # Few files per partition, but large partitions are split over tasks.
-            merged = merged.hint("rebalance", partition_col)
-            merged.write.mode("overwrite").partitionBy(partition_col).parquet(f"{path}/batch={batch_id}")
+            touched = table.partitions(changed)
+            kept = table.read(batch.sparkSession, batch_id, touched).join(changed.select(*keys), list(keys), "left_anti")
+            table.replace(kept.select(*schema.fieldNames()).unionByName(changed), batch_id, touched)
         finally:
             changed.unpersist()
-        fs, _, jvm = _fs(spark, path)
-        for old, name in [(b, n) for b, n in written if b < published.get(n, b)]:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{path}/batch={old}/{name}"), True)
-            written.remove((old, name))
-        written.update((batch_id, name) for name in touched)
 
     return sink
 

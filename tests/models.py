@@ -276,3 +276,24 @@ def sensor_daily_uptime(messages):
                 gap = (r["received_at"] - rows[i - 1]["received_at"]).total_seconds()
                 entry[3] = gap if entry[3] is None else max(entry[3], gap)
     return [(k, d, *v) for (k, d), v in out.items()]
+
+
+def alerts(messages):
+    """(sensor, measure, first offset, start, end, readings) of runs outside the normal range."""
+    ranges = {"temperature": (20, 35), "humidity": (35, 80), "voltage": (3.1, 4.2)}
+    readings = [r for r in unique_by_offset(decoded_readings(messages)) if r["sensor_id"] is not None and r["reading_ts"]]
+    readings.sort(key=lambda r: (r["reading_ts"], r["received_at"], r["msg_offset"]))
+    out, open_runs = [], {}
+    for r in readings:
+        for m, (low, high) in ranges.items():
+            key = (r["sensor_id"], m)
+            if r[m] is None:
+                continue
+            if low <= r[m] <= high:
+                open_runs.pop(key, None)
+            elif key in open_runs:
+                open_runs[key][4:] = [r["reading_ts"], open_runs[key][5] + 1]
+            else:
+                open_runs[key] = [*key, r["msg_offset"], r["reading_ts"], r["reading_ts"], 1]
+                out.append(open_runs[key])
+    return [tuple(x) for x in out]

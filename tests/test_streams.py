@@ -1,5 +1,6 @@
 """Stream jobs equal their batch reports, across several files and a restart."""
 
+import json
 import os
 import shutil
 from collections import Counter
@@ -15,9 +16,11 @@ from reelbeam.plans.telemetry import decode_readings, sensor_hourly_stats, subsc
 from reelbeam.sources.streams import read_stream
 from reelbeam.sources.tables import CATALOG_SCHEMA, MESSAGE_SCHEMA, VISIT_SCHEMA
 from reelbeam.streaming.aggregates import run_genre_stats_stream, run_sensor_hourly_stream, run_visit_stream
+from reelbeam.streaming.alerts import run_alerts
 from reelbeam.streaming.sinks import partitioned_upsert_sink, read_partitioned
 from reelbeam.streaming.telemetry import run_message_archive, run_telemetry
-from tests.support import rows_of
+from tests import models
+from tests.support import assert_multiset, rows_of
 
 
 def split_into_files(spark, source, folder, parts, order=None):
@@ -168,3 +171,34 @@ def test_upserts_remove_replaced_partitions_only(spark, scratch):
         sink(spark.createDataFrame([("a", n)] + [("b", 0)] * (n == 0), schema), n)
     assert {tuple(r) for r in read_partitioned(spark, f"{scratch}/table", schema).collect()} == {("a", 3), ("b", 0)}
     assert not os.path.exists(f"{scratch}/table/batch=0/part=a") and os.path.exists(f"{scratch}/table/batch=2/part=a")
+
+
+def test_alert_stream_equals_one_pass_over_all_readings(spark, odd, scratch):
+    rows = [r.asDict() for r in spark.read.parquet(f"{odd}/sensor_messages.parquet").collect()]
+    # Files hold random rows, so late readings lengthen, join and split alerts of earlier batches.
+    files = split_into_files(spark, f"{odd}/sensor_messages.parquet", scratch, 5)
+    got = run_in_two_steps(spark, files, scratch, MESSAGE_SCHEMA, run_alerts)
+    assert_multiset(got.collect(), models.alerts(rows))
+
+
+def test_alerts_rewrite_only_changed_dates(spark, scratch):
+    # Made-up readings of one sensor that is too hot on two days.
+    def deliver(rows):
+        bodies = [
+            (k, None, "edge/sensor/a", bytearray(json.dumps({"sensor_id": "a", "temperature": t, "timestamp": f"2026-03-{at}:00+00:00"}).encode()))
+            for k, at, t in rows
+        ]
+        spark.createDataFrame(bodies, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        table = run_alerts(spark, read_stream(spark, f"{scratch}/in", MESSAGE_SCHEMA), f"{scratch}/out", f"{scratch}/cp")
+        return sorted((r.first_msg_offset, r.readings) for r in table.collect())
+
+    def written(batch):
+        return sorted(d for d in os.listdir(f"{scratch}/out/alerts/batch={batch}") if "=" in d)
+
+    assert deliver([(1, "02T10:00", 40.0), (2, "02T23:59", 41.0), (3, "03T00:01", 42.0), (4, "04T08:00", 20.0), (5, "04T09:00", 19.0)]) == [(1, 3), (5, 1)]
+    assert deliver([(6, "02T12:00", 30.0), (2, "02T23:59", 41.0)]) == [(1, 1), (2, 2), (5, 1)]
+    assert written(1) == ["start_date=2026-03-02"]
+    assert deliver([(7, "04T08:30", 36.0)]) == [(1, 1), (2, 2), (7, 2)]
+    assert written(2) == ["start_date=2026-03-04"]
+    assert deliver([(8, "05T08:30", 30.0)]) == [(1, 1), (2, 2), (7, 2)]
+    assert not os.path.exists(f"{scratch}/out/alerts/batch=3")
