@@ -18,10 +18,12 @@ from reelbeam.operators.multivalue import explode_multivalue as _explode
 from reelbeam.operators.profiling import schema_report as _schema_report
 from reelbeam.operators.quality import write_split
 from reelbeam.plans import catalog as plans
-from reelbeam.plans import people, words
+from reelbeam.plans import crawls as refreshes
+from reelbeam.plans import people, search, words
 from reelbeam.session import materialize, run_folder
 from reelbeam.sources.csv import read_csv
-from reelbeam.sources.tables import CATALOG_COLUMNS, read_catalog, spread
+from reelbeam.sources.tables import CATALOG_COLUMNS, CRAWLS, read_catalog, read_table, spread
+from reelbeam.streaming.sinks import publish
 
 TYPED_COLUMNS = CATALOG_COLUMNS + plans.READING_COLUMNS
 
@@ -364,3 +366,30 @@ def _quarantine_layout(raw: DataFrame) -> DataFrame:
 def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every film, the ten others that share the largest part of their people with it."""
     return people.similar_films(read_catalog(spark, tables_dir))
+
+
+def run_catalog_refresh(catalog: DataFrame, crawls: DataFrame, output: str) -> DataFrame:
+    """Bring the catalogue up to date from the crawler's log and publish it at ``output``.
+
+    A rerun replaces the table's content. ``catalog`` may be the table itself.
+    """
+    return publish(refreshes.refreshed_catalog(catalog, crawls), output)
+
+
+def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    output = run_folder(spark, "catalog_refresh")
+    return run_catalog_refresh(read_catalog(spark, tables_dir), read_table(spark, tables_dir, CRAWLS), output)
+
+
+def catalog_recrawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refreshes.recrawl_changes(read_table(spark, tables_dir, CRAWLS))
+
+
+def run_search_index(catalog: DataFrame, output: str) -> DataFrame:
+    """Index the catalogue's titles and summaries; :func:`reelbeam.plans.search.search` queries the result."""
+    search.write_index(search.search_index(catalog), output)
+    return search.read_index(catalog.sparkSession, output)
+
+
+def catalog_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_search_index(read_catalog(spark, tables_dir), run_folder(spark, "search_index")).drop("part")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelbeam.functions.payload import reading_fields
 from reelbeam.plans import telemetry as plans
 from reelbeam.session import run_folder
-from reelbeam.sources.tables import read_messages
+from reelbeam.sources.tables import CONNECTS, read_messages, read_table
 
 READING_NAMES = ["sensor_id", "seq", "temperature", "humidity", "voltage", "edge_node", "reading_ts"]
 
@@ -124,3 +124,8 @@ def run_message_quarantine(spark: SparkSession, messages: DataFrame, output: str
     quarantined = stored.where(F.col("outcome") == "quarantined").select("msg_offset", "received_at", "topic", "payload", "reasons")
     counts = {r["outcome"]: r["n"] for r in stored.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
     return MessageQuarantineResult(readings, quarantined, counts.get("passed", 0), counts.get("quarantined", 0))
+
+
+def message_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and device run, sequence numbers that never arrived."""
+    return plans.message_loss(read_messages(spark, tables_dir), read_table(spark, tables_dir, CONNECTS))

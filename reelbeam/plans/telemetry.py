@@ -24,6 +24,8 @@ from reelbeam.functions.topics import topic_matches
 from reelbeam.operators.latest import last_n, last_n_per_key, latest_by_key
 from reelbeam.operators.quality import reasons
 from reelbeam.operators.sequences import max_before, previous_value
+from reelbeam.operators.skew import lookup
+from reelbeam.session import materialize
 
 SUBSCRIPTION = "edge/sensor/#"
 ARRIVAL = ["received_at", "msg_offset"]
@@ -286,6 +288,46 @@ def sensor_daily_uptime(messages: DataFrame) -> DataFrame:
     )
 
 
+def reading_runs(readings: DataFrame, connects: DataFrame) -> DataFrame:
+    """Adds ``run_start``: the latest start of the reading's device at or before its own time.
+
+    ``readings`` needs sensor_id, reading_ts and msg_offset. Starts and readings are put in one
+    order of time and the last start is carried forward in slices, so neither a sensor with a
+    large share of all readings nor one that restarts all the time meets in one task.
+    """
+    no_start = F.lit(None).cast("timestamp")
+    starts = connects.where((F.col("session") == "new") & F.col("sensor_id").isNotNull()).select(
+        "sensor_id", F.col("connected_at").alias("_at"), F.lit(0).alias("_kind"), F.col("connect_id").alias("_id"), F.col("connected_at").alias("_start")
+    )
+    events = readings.withColumns({"_at": F.col("reading_ts"), "_kind": F.lit(1), "_id": F.col("msg_offset"), "_start": no_start})
+    together = events.unionByName(starts, allowMissingColumns=True)
+    placed = max_before(together, "sensor_id", ["_at", "_kind", "_id"], "_start", "run_start").where(F.col("_kind") == 1)
+    return placed.drop("_at", "_kind", "_id", "_start")
+
+
+def message_loss(messages: DataFrame, connects: DataFrame) -> DataFrame:
+    """Per sensor and device run, how many sequence numbers never arrived in a readable reading.
+
+    A device counts from 1 whenever it starts, so its run is known from the connection log and a
+    late reading is never taken for a restart. Readings before any known start form a run with a
+    null ``run_start``, counted from its first reading in arrival order.
+    """
+    readings = decode_readings(messages, require=["sensor_id", "seq", "reading_ts"], fields=[])
+    # Repeated deliveries and numbers are merged before anything is counted.
+    numbers = materialize(
+        reading_runs(readings, connects).groupBy("sensor_id", "run_start", "seq").agg(F.min(F.struct(*ARRIVAL)).alias("_arrival")), "run_numbers"
+    )
+    open_run = F.when(F.col("run_start").isNull(), F.col("_arrival"))
+    first = materialize(numbers.groupBy("sensor_id").agg(F.min_by("seq", open_run).alias("_first"), F.count(F.lit(1)).alias("_n")), "first_numbers")
+    counted = lookup(numbers, first, "sensor_id", "_n").withColumn("first_seq", F.when(F.col("run_start").isNull(), F.col("_first")).otherwise(1))
+    runs = counted.groupBy("sensor_id", "run_start", "first_seq").agg(
+        F.max("seq").alias("last_seq"), F.count_if(F.col("seq") >= F.col("first_seq")).alias("received_seq")
+    )
+    whole = lambda c: F.col(c).cast("decimal(20,0)")
+    missing = F.when(F.col("last_seq") < F.col("first_seq"), 0).otherwise(whole("last_seq") - whole("first_seq") + 1 - whole("received_seq"))
+    return runs.select("sensor_id", "run_start", "first_seq", "last_seq", "received_seq", missing.cast("decimal(20,0)").alias("missing_seq"))
+
+
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Topic and body pairs received on two or more rows."""
     g = messages.groupBy("topic", "payload").agg(

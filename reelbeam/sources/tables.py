@@ -1,4 +1,4 @@
-"""The three raw tables, by name under a tables folder, and their fixed schemas."""
+"""The raw tables, by name under a tables folder, and their fixed schemas."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 CATALOG = "movie_catalog"
 MESSAGES = "sensor_messages"
 VISITS = "visit_log"
+CRAWLS = "catalog_crawls"
+CONNECTS = "device_connects"
 
 CATALOG_COLUMNS = [
     "movie_id", "title", "original_title", "directors", "actors", "genres", "countries",

@@ -49,6 +49,16 @@ def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the content of the table at ``path`` and return it read back.
+
+    Readers see the old content until the new one is complete, and never both.
+    """
+    spark = df.sparkSession
+    write_snapshot(df, path, max(committed_batches(spark, path), default=-1) + 1)
+    return read_snapshot(spark, path, df.schema)
+
+
 class SnapshotLog:
     """Snapshots one sink has written in this run.
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["movie_catalog", "sensor_messages", "visit_log"]
+TABLES = ["movie_catalog", "sensor_messages", "visit_log", "catalog_crawls", "device_connects"]
 
 
 def norm(v):

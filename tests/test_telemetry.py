@@ -191,3 +191,23 @@ def test_sensor_silence(spark, odd, messages):
 
 def test_sensor_daily_uptime(spark, odd, messages):
     assert_multiset(jobs.sensor_daily_uptime(spark, odd).collect(), models.sensor_daily_uptime(messages))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_message_loss(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    starts = defaultdict(list)
+    for c in spark.read.parquet(f"{tables}/device_connects.parquet").where("session = 'new' and sensor_id is not null").collect():
+        starts[c.sensor_id].append(models.naive(c.connected_at))
+    runs = defaultdict(list)
+    for r in models.decoded_readings(models.load(f"{tables}/sensor_messages.parquet")):
+        if r["sensor_id"] is not None and r["seq"] is not None and r["reading_ts"]:
+            begun = [s for s in starts[r["sensor_id"]] if s <= r["reading_ts"]]
+            runs[r["sensor_id"], max(begun, default=None)].append((r["received_at"], r["msg_offset"], r["seq"]))
+    expected = []
+    for (sensor, start), rows in runs.items():
+        first, last = 1 if start else min(rows)[2], max(r[2] for r in rows)
+        received = len({r[2] for r in rows if first <= r[2]})
+        expected.append((sensor, start, first, last, received, max(0, last - first + 1 - received)))
+    assert len(runs) > len(starts) > 0
+    assert_multiset([(*r[:5], int(r[5])) for r in jobs.message_loss(spark, tables).collect()], expected)
