@@ -11,7 +11,8 @@ from reelbeam.sources.streams import table_stream
 from reelbeam.sources.tables import CATALOG, CATALOG_SCHEMA, MESSAGE_SCHEMA, MESSAGES, VISIT_SCHEMA, VISITS
 from reelbeam.streaming.aggregates import run_genre_stats_stream, run_sensor_hourly_stream, run_visit_stream
 from reelbeam.streaming.alerts import run_alerts
-from reelbeam.streaming.telemetry import run_message_archive, run_telemetry
+from reelbeam.streaming.telemetry import run_message_archive, run_message_intake, run_telemetry
+from reelbeam.streaming.visits import run_visit_numbers
 
 
 def _folder(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -53,3 +54,16 @@ def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of readings outside the normal range of temperature, humidity or voltage."""
     out, ckpt = _folder(spark, "stream_alerts")
     return run_alerts(spark, table_stream(spark, tables_dir, MESSAGES, MESSAGE_SCHEMA), out, ckpt)
+
+
+def message_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribed messages with the time at which this run took them in."""
+    out, ckpt = _folder(spark, "message_intake")
+    messages = table_stream(spark, tables_dir, MESSAGES, MESSAGE_SCHEMA).select("msg_offset", "topic", "payload")
+    return run_message_intake(spark, messages, out, ckpt)
+
+
+def stream_visit_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request with the counter value it got on arrival."""
+    out, ckpt = _folder(spark, "stream_visit_numbers")
+    return run_visit_numbers(spark, table_stream(spark, tables_dir, VISITS, VISIT_SCHEMA), out, ckpt)

@@ -4,7 +4,10 @@ work folder named by ``spark.checkpoint.dir``."""
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +53,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/reelbeam/{job}/{uuid.uuid4().hex}"
 
 
+_tables = threading.local()
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes within this block when it ends.
+
+    For jobs that run for as long as data arrives; others keep theirs until the application ends.
+    """
+    outer, _tables.written = getattr(_tables, "written", None), []
+    try:
+        yield
+    finally:
+        for path in _tables.written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _tables.written = outer
+
+
 def materialize(df, job: str):
     """Write ``df`` once as Parquet to a fresh folder under the shared checkpoint root
     and return the table read back.
@@ -62,6 +84,8 @@ def materialize(df, job: str):
     spark = df.sparkSession
     path = run_folder(spark, job)
     df.write.parquet(path)
+    if getattr(_tables, "written", None) is not None:
+        _tables.written.append(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelbeam.operators.latest import last_n, latest_by_key
@@ -80,29 +81,6 @@ class SnapshotLog:
             self.written.remove(old)
 
 
-def merging_sink(path: str, schema: StructType, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing ``merge(previous_snapshot, batch)`` as the new snapshot."""
-    log = SnapshotLog(path)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = read_snapshot(spark, path, schema, before=batch_id)
-        write_snapshot(merge(previous, batch.select(*schema.fieldNames())), path, batch_id)
-        log.committed(spark, batch_id)
-
-    return sink
-
-
-def latest_value_sink(path: str, schema: StructType, keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """Keyed upsert: per key, the record greatest in ``order`` across snapshot and batch."""
-    values = [c for c in schema.fieldNames() if c not in keys]
-
-    def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest_by_key(previous.unionByName(batch), keys, order, values).select(*schema.fieldNames())
-
-    return merging_sink(path, schema, merge)
-
-
 def newest_log_sink(path: str, schema: StructType, order: Sequence[str], n: int, position: str = "position") -> Callable[[DataFrame, int], None]:
     """Capped log: the ``n`` newest records in ``order`` across snapshot and batch."""
     fields = [c for c in schema.fieldNames() if c != position]
@@ -181,6 +159,35 @@ class PartitionedTable:
         self.written.update((batch_id, name) for name in touched)
 
 
+#: Latest values are kept in this many parts.
+KEY_PARTS = 32
+
+
+def keyed_table(path: str, schema: StructType, keys: Sequence[str], parts: int = KEY_PARTS) -> PartitionedTable:
+    """A table in ``parts`` by the hash of its keys; the number must stay the same for its lifetime."""
+    return PartitionedTable(path, schema, "part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
+
+
+def latest_value_sink(table: PartitionedTable, keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """Keyed upsert: per key, the record greatest in ``order`` across table and batch.
+
+    A batch is reduced to one record per key first; it reads and rewrites only their parts.
+    """
+    names = table.schema.fieldNames()
+    values = [c for c in names if c not in keys]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        newest = latest_by_key(batch.select(*names), keys, order, values).persist()
+        try:
+            touched = table.partitions(newest)
+            known = table.read(batch.sparkSession, batch_id, touched)
+            table.replace(latest_by_key(known.unionByName(newest), keys, order, values), batch_id, touched)
+        finally:
+            newest.unpersist()
+
+    return sink
+
+
 def partitioned_upsert_sink(
     path: str, schema: StructType, keys: Sequence[str], partition_col: str, partition_expr: Column
 ) -> Callable[[DataFrame, int], None]:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from reelbeam.functions.payload import decode_utf8_lenient, sensor_key
-from reelbeam.functions.timeparts import utc_date
+from reelbeam.functions.timeparts import stamp_arrival, utc_date
 from reelbeam.plans.telemetry import ARRIVAL, SUBSCRIPTION, subscribed
 from reelbeam.sources.tables import spread
-from reelbeam.streaming.sinks import latest_value_sink, newest_log_sink, read_snapshot, run_to_end
+from reelbeam.streaming.sinks import keyed_table, latest_value_sink, newest_log_sink, read_snapshot, run_to_end
 
 LATEST_SCHEMA = StructType(
     [
@@ -49,9 +50,11 @@ def run_telemetry(
     """Consume a message stream, keeping ``output``/latest (one record per sensor key,
     last arrival wins, nothing expires) and ``output``/recent (the ``n`` newest
     messages). One query feeds both tables, so each body is decoded once; both
-    snapshots are written per batch id and a restart resumes from ``checkpoint``."""
+    are written per batch id and a restart resumes from ``checkpoint``. The latest values
+    lie in parts by key, of which a batch rewrites those that its messages fall in."""
     latest_path, recent_path = f"{output}/latest", f"{output}/recent"
-    to_latest = latest_value_sink(latest_path, LATEST_SCHEMA, ["sensor_key"], ARRIVAL)
+    latest = keyed_table(latest_path, LATEST_SCHEMA, ["sensor_key"])
+    to_latest = latest_value_sink(latest, ["sensor_key"], ARRIVAL)
     to_recent = newest_log_sink(recent_path, RECENT_SCHEMA, ARRIVAL, n)
 
     def both(batch: DataFrame, batch_id: int) -> None:
@@ -65,7 +68,7 @@ def run_telemetry(
 
     run_to_end(messages.writeStream.foreachBatch(both), checkpoint, available_now)
     return TelemetryResult(
-        latest=read_snapshot(spark, latest_path, LATEST_SCHEMA),
+        latest=latest.read(spark),
         recent=read_snapshot(spark, recent_path, RECENT_SCHEMA),
     )
 
@@ -88,3 +91,23 @@ def read_archive(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(schema).parquet(output).select(*ARCHIVE_COLUMNS)
 
 
+INTAKE_SCHEMA = StructType(
+    [StructField("msg_offset", LongType()), StructField("received_at", TimestampType()), StructField("topic", StringType()), StructField("payload", StringType())]
+)
+
+
+def run_message_intake(spark: SparkSession, messages: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> DataFrame:
+    """Stamp each subscribed message with the time it is taken in and keep it in a log.
+
+    ``messages`` needs msg_offset, topic and payload, as a broker delivers them. A micro-batch has
+    one stamp, which the checkpoint holds before any row is written; a batch that is replayed
+    after a failure gets the same stamp. The file sink's commit log makes every message land as
+    often as it was delivered, whatever the restarts. The log is partitioned by UTC date.
+    """
+    rows = subscribed(messages).select(
+        "msg_offset", stamp_arrival(F.lit(None).cast("timestamp")).alias("received_at"), "topic", decode_utf8_lenient("payload").alias("payload")
+    )
+    dated = rows.withColumn("received_date", utc_date("received_at"))
+    builder = dated.writeStream.format("parquet").option("path", output).partitionBy("received_date").outputMode("append")
+    run_to_end(builder, checkpoint, available_now)
+    return spark.read.schema(INTAKE_SCHEMA).parquet(output).select(*INTAKE_SCHEMA.fieldNames())

@@ -1,5 +1,6 @@
 """Stream jobs equal their batch reports, across several files and a restart."""
 
+import datetime
 import json
 import os
 import shutil
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelbeam.jobs import streams
 from reelbeam.plans import catalog as catalog_plans
 from reelbeam.plans import telemetry as telemetry_plans
 from reelbeam.plans import visits as visit_plans
@@ -17,10 +19,11 @@ from reelbeam.sources.streams import read_stream
 from reelbeam.sources.tables import CATALOG_SCHEMA, MESSAGE_SCHEMA, VISIT_SCHEMA
 from reelbeam.streaming.aggregates import run_genre_stats_stream, run_sensor_hourly_stream, run_visit_stream
 from reelbeam.streaming.alerts import run_alerts
-from reelbeam.streaming.sinks import partitioned_upsert_sink, read_partitioned
-from reelbeam.streaming.telemetry import run_message_archive, run_telemetry
+from reelbeam.streaming.sinks import keyed_table, latest_value_sink, partitioned_upsert_sink, read_partitioned
+from reelbeam.streaming.telemetry import LATEST_SCHEMA, run_message_archive, run_message_intake, run_telemetry
+from reelbeam.streaming.visits import run_visit_numbers
 from tests import models
-from tests.support import assert_multiset, rows_of
+from tests.support import assert_multiset, norm, rows_of
 
 
 def split_into_files(spark, source, folder, parts, order=None):
@@ -97,16 +100,14 @@ def test_archive_holds_every_row_once(spark, odd, scratch):
 
 @pytest.mark.parametrize("batch_id", [0, 1])
 def test_snapshot_replay_is_idempotent(spark, scratch, batch_id):
-    from reelbeam.streaming.sinks import latest_value_sink, read_snapshot
-    from reelbeam.streaming.telemetry import LATEST_SCHEMA
-
-    sink = latest_value_sink(f"{scratch}/latest", LATEST_SCHEMA, ["sensor_key"], ["received_at", "msg_offset"])
+    table = keyed_table(f"{scratch}/latest", LATEST_SCHEMA, ["sensor_key"])
+    sink = latest_value_sink(table, ["sensor_key"], ["received_at", "msg_offset"])
     rows = spark.createDataFrame(
         [("a", 1, None, "t", "p1"), ("a", 2, None, "t", "p2"), ("b", 3, None, "t", "p3")], LATEST_SCHEMA
     )
     for _ in range(2):
         sink(rows.where(f"msg_offset <= {batch_id + 1}"), batch_id)
-    got = sorted(rows_of(read_snapshot(spark, f"{scratch}/latest", LATEST_SCHEMA)))
+    got = sorted(rows_of(table.read(spark)))
     assert got == sorted(rows_of(rows.where(f"msg_offset <= {batch_id + 1}").groupBy("sensor_key").agg({"msg_offset": "max"}).join(rows, ["sensor_key"]).where("msg_offset = `max(msg_offset)`").select(*LATEST_SCHEMA.fieldNames())))
 
 
@@ -116,7 +117,7 @@ def test_sinks_keep_only_their_two_newest_snapshots(spark, odd, scratch):
     files = split_into_files(spark, f"{odd}/sensor_messages.parquet", scratch, 5)
     feed(files, f"{scratch}/inbox")
     run_telemetry(spark, read_stream(spark, f"{scratch}/inbox", MESSAGE_SCHEMA, max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ckpt")
-    assert committed_batches(spark, f"{scratch}/out/latest") == [3, 4]
+    assert committed_batches(spark, f"{scratch}/out/recent") == [3, 4]
 
 
 def test_table_stream_finds_folders_by_uri(spark, odd, scratch):
@@ -202,3 +203,62 @@ def test_alerts_rewrite_only_changed_dates(spark, scratch):
     assert written(2) == ["start_date=2026-03-04"]
     assert deliver([(8, "05T08:30", 30.0)]) == [(1, 1), (2, 2), (7, 2)]
     assert not os.path.exists(f"{scratch}/out/alerts/batch=3")
+
+
+def test_latest_values_rewrite_only_the_parts_of_a_batch(spark, scratch):
+    table = keyed_table(f"{scratch}/latest", LATEST_SCHEMA, ["sensor_key"])
+    sink = latest_value_sink(table, ["sensor_key"], ["msg_offset"])
+    sink(spark.createDataFrame([(f"s{k}", k, None, "t", "old") for k in range(200)], LATEST_SCHEMA), 0)
+    sink(spark.createDataFrame([("s7", 500, None, "t", "new"), ("s7", 400, None, "t", "older")], LATEST_SCHEMA), 1)
+    parts = lambda batch: [d for d in os.listdir(f"{scratch}/latest/batch={batch}") if "=" in d]
+    assert len(parts(0)) == 32 and len(parts(1)) == 1
+    assert {r.sensor_key: r.payload for r in table.read(spark).collect()} == {f"s{k}": "new" if k == 7 else "old" for k in range(200)}
+
+
+def forget_last_commit(checkpoint):
+    """Make the last batch run again, as after a stop between its writes and its commit."""
+    commits = [f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()]
+    last = max(commits, key=int)
+    for f in (last, f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{f}"):
+            os.remove(f"{checkpoint}/commits/{f}")
+
+
+def test_arrival_stamps_stay_across_restarts(spark, odd, scratch):
+    files = split_into_files(spark, f"{odd}/sensor_messages.parquet", scratch, 4)
+
+    def run():
+        stream = read_stream(spark, f"{scratch}/in", MESSAGE_SCHEMA, max_files_per_trigger=1).select("msg_offset", "topic", "payload")
+        start = datetime.datetime.now(datetime.timezone.utc)
+        rows = rows_of(run_message_intake(spark, stream, f"{scratch}/out", f"{scratch}/cp"))
+        return rows, norm(start - datetime.timedelta(milliseconds=1)), norm(datetime.datetime.now(datetime.timezone.utc))
+
+    feed(files[:2], f"{scratch}/in")
+    first, start, end = run()
+    assert first and all(start <= r[1] <= end for r in first)
+    forget_last_commit(f"{scratch}/cp")
+    feed(files[2:], f"{scratch}/in")
+    both, start, end = run()
+    new = Counter(both) - Counter(first)
+    assert not Counter(first) - Counter(both) and all(start <= r[1] <= end for r in new)
+    expected = [(m["msg_offset"], m["topic"], models.text_of(m["payload"])) for m in models.load(f"{odd}/sensor_messages.parquet") if models.subscribed(m["topic"])]
+    assert_multiset([(r[0], r[2], r[3]) for r in both], expected)
+
+
+def test_visit_numbers_never_change(spark, odd, scratch):
+    files = split_into_files(spark, f"{odd}/visit_log.parquet", scratch, 5)
+    run = lambda: {r.request_id: r for r in run_visit_numbers(spark, read_stream(spark, f"{scratch}/in", VISIT_SCHEMA, max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/cp").collect()}
+    feed(files[:3], f"{scratch}/in")
+    first = run()
+    forget_last_commit(f"{scratch}/cp")
+    feed(files[3:], f"{scratch}/in")
+    both = run()
+    source = {r.request_id: r for r in spark.read.parquet(f"{odd}/visit_log.parquet").collect()}
+    assert {k: both[k] for k in first} == first
+    assert sorted(r.visit_number for r in both.values()) == list(range(1, len(source) + 1))
+    assert all(r.client_ip == (source[k].remote_addr if source[k].x_forwarded_for is None else source[k].x_forwarded_for) for k, r in both.items())
+
+
+def test_visits_taken_in_together_are_numbered_in_order(spark, odd):
+    together = streams.stream_visit_numbers(spark, odd)
+    assert Counter(rows_of(together)) == Counter(rows_of(visit_plans.visit_sequence(spark.read.parquet(f"{odd}/visit_log.parquet"))))
