@@ -19,7 +19,7 @@ from reelbeam.operators.profiling import schema_report as _schema_report
 from reelbeam.operators.quality import write_split
 from reelbeam.plans import catalog as plans
 from reelbeam.plans import crawls as refreshes
-from reelbeam.plans import people, search, words
+from reelbeam.plans import people, scores, search, words
 from reelbeam.session import materialize, run_folder
 from reelbeam.sources.csv import read_csv
 from reelbeam.sources.tables import CATALOG_COLUMNS, CRAWLS, read_catalog, read_table, spread
@@ -393,3 +393,8 @@ def run_search_index(catalog: DataFrame, output: str) -> DataFrame:
 
 def catalog_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_search_index(read_catalog(spark, tables_dir), run_folder(spark, "search_index")).drop("part")
+
+
+def score_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every titled film with an estimate of its score that doesn't know the film's own."""
+    return scores.run_score_prediction(read_catalog(spark, tables_dir)).predictions
