@@ -44,8 +44,10 @@ def exact_duplicates(
         "exact_digests",
     )
     order = F.struct(F.col("_id"), F.col("_uid"))
-    candidates = digests.stat.freqItems(["_digest"], frequent_share).select(
-        F.explode("_digest_freqItems").alias("_digest")
+    # Which digests are candidates depends on the order of partial results. They are written, so
+    # that both branches below split the rows at the same ones.
+    candidates = materialize(
+        digests.stat.freqItems(["_digest"], frequent_share).select(F.explode("_digest_freqItems").alias("_digest")), "frequent_digests"
     )
     winners = (
         digests.join(F.broadcast(candidates), "_digest", "left_semi")

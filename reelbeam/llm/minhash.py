@@ -121,6 +121,7 @@ def near_duplicates(
     carry: Sequence[str] = (),
     width: int = 5,
     percent: int = 80,
+    most_different: int | None = MOST_DIFFERENT,
 ) -> DataFrame:
     """Groups of documents linked by the similarity of their word shingles.
 
@@ -136,17 +137,17 @@ def near_duplicates(
     compared with the most central one, which gives a row per member, not per pair. Where
     that leaves a band in several groups, members of different groups are compared too,
     unless their sizes, their distances from the central member or their sketches rule a link
-    out. Similarity is always decided on the full sets of both texts.
+    out. Similarity is always decided on the full sets of both texts. Candidates whose sketches
+    differ in more than ``most_different`` bits are passed over; with None, none is, whatever
+    it costs.
     """
-    rows = addressed(docs, "_address")
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    numbered = rows.select(
-        "_address",
-        F.monotonically_increasing_id().alias("_uid"),
+    needed = docs.select(
         F.col(id_col).alias("_id"),
         F.struct(*carry).alias("_carry") if carry else F.lit(None).cast("int").alias("_carry"),
-        text.alias("_text"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("_text"),
     )
+    rows = addressed(needed, "_address")
+    numbered = rows.select("_address", F.monotonically_increasing_id().alias("_uid"), "_id", "_carry", "_text")
     schema = T.StructType([f for f in numbered.schema if f.name != "_text"] + _SIGNED.fields)
     signed = materialize(numbered.mapInArrow(_signer(width), schema), "minhash_signatures")
 
@@ -163,7 +164,7 @@ def near_duplicates(
     middle = banded.groupBy("node").agg(F.sum("_m").alias("_company"))
     hubs = banded.join(middle, "node").groupBy("band").agg(F.max(F.struct("_company", "node")).alias("_hub")).select("band", F.col("_hub.node").alias("hub"))
 
-    texts = rows.select("_address", text.alias("_text"))
+    texts = rows.select("_address", "_text")
     common = _common_shingles(width)
 
     def compared(pairs: DataFrame) -> DataFrame:
@@ -186,7 +187,9 @@ def near_duplicates(
     # Linked sets differ in at most this share of their sizes' sum, and so do their distances from a third.
     most_apart = (F.col("n_shingles") + F.col("o_n_shingles")) * (100 - percent) / (100 + percent) + 0.5
     smaller, larger = F.least("n_shingles", "o_n_shingles"), F.greatest("n_shingles", "o_n_shingles")
-    near = (100 * smaller >= percent * larger) & (unlike(FLIPPED) <= most_apart) & (unlike(SKETCH) <= MOST_DIFFERENT)
+    near = (100 * smaller >= percent * larger) & (unlike(FLIPPED) <= most_apart)
+    if most_different is not None:
+        near = near & (unlike(SKETCH) <= most_different)
     to_hubs = banded.join(hubs, "band").where("node <> hub").select("node", F.col("hub").alias("o_node")).distinct()
     close = to_hubs.join(sketches, "node").join(others(sketches), "o_node").where(near)
     tried = compared(materialize(close.select(F.col("node").alias("a"), F.col("o_node").alias("b")), "minhash_pairs"))

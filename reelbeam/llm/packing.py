@@ -21,6 +21,8 @@ END_OF_TEXT = "<|endoftext|>"
 TIERS = (1024, 512, 256, 128, 64, 32, 16)
 #: Tokens that a task holds before it packs them.
 BUFFER_TOKENS = 4_000_000
+#: Documents packed together; short texts take more memory for their columns than for their tokens.
+BUFFER_DOCUMENTS = 200_000
 #: Sequences of a training step.
 STEP_SEQUENCES = 64
 
@@ -165,7 +167,7 @@ def _packer(ranks_file: str, end_id: int, tiers: Sequence[int], schema: pa.Schem
                 kept.append({name: others.column(name)[k].as_py() for name in others.schema.names})
                 tokens.append(ids)
                 held += len(ids)
-                if held >= BUFFER_TOKENS:
+                if held >= BUFFER_TOKENS or len(tokens) >= BUFFER_DOCUMENTS:
                     sequence, step = yield from packed(kept, tokens, sequence, step)
                     kept, tokens, held = [], [], 0
         if tokens:
@@ -190,8 +192,8 @@ def pack_documents(
     null and empty texts consist of it alone. Every row is packed, repeated ones too.
 
     Documents go to the shortest tier that holds them, and only gaps of the longest sequences
-    take documents of shorter tiers. Tasks pack what they read, some million tokens at a time, so nothing is shuffled and
-    memory is bounded. Only the last sequence of each such portion can be unfilled, by fewer
+    take documents of shorter tiers. Tasks pack what they read, a few million tokens or some
+    hundred thousand documents at a time, so nothing is shuffled and memory is bounded. Only the last sequence of each such portion can be unfilled, by fewer
     tokens than the shortest tier has. Tiers are powers of two, in falling order.
     ``ranks_file`` is read by every task and must lie on every machine.
     """

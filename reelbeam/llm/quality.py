@@ -99,8 +99,8 @@ def quality_ledger(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule
     """
     others = [c for c in docs.columns if c not in {*MEASURES, "failed_rules"}]
     text = F.coalesce(F.col(text_col), F.lit(""))
-    split = docs.select(*others, text.alias("_text"), words(F.col(text_col)).alias("_words"))
-    measured = split.select(*others, *[c.alias(name) for name, c in _measures().items()])
+    split = docs.select(F.struct(*others).alias("_others"), text.alias("_text"), words(F.col(text_col)).alias("_words"))
+    measured = split.select("_others", *[c.alias(name) for name, c in _measures().items()])
     counted = measured.withColumns(
         {
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
@@ -111,7 +111,7 @@ def quality_ledger(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule
     mask = bits[0]
     for bit in bits[1:]:
         mask = mask.bitwiseOR(bit)
-    return counted.select(*others, *MEASURES, mask.alias("failed_rules"))
+    return counted.select("_others.*", *MEASURES, mask.alias("failed_rules"))
 
 
 def policy_mask(policy: Sequence[str], rules: Sequence[Rule] = RULES) -> int:

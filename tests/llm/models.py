@@ -56,7 +56,8 @@ def quality(text):
 
 
 ASSIGN = re.compile(
-    r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    re.ASCII,
 )
 
 
@@ -142,3 +143,31 @@ def hard_negatives(rows, anchor, positives=5, negatives=3):
             inside = [r for r in ranked if r[2] != label and -50 * p <= -100 * r[0] <= -95 * p][:negatives]
             out |= {(i, j, k, r[1], -p, -r[0]) for k, r in enumerate(inside, 1)}
     return out
+
+
+def source_targets(sizes, weights=(5, 2, 1), most=3):
+    """source -> target words: shares by weight, with the excess over the limit shared again."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[k % len(weights)] for k, s in enumerate(names)}
+    target, left, open_ = {}, float(sum(sizes.values())), set(names)
+    while True:
+        share = left / sum(weight[s] for s in open_) if open_ else 0
+        full = {s for s in open_ if weight[s] * share > most * sizes[s]}
+        if not full:
+            return target | {s: weight[s] * share for s in open_}
+        target |= {s: most * sizes[s] for s in full}
+        left -= sum(target[s] for s in full)
+        open_ -= full
+
+
+def page_records(rows):
+    """page -> (bytes, SHA-1, record type, page referred to)"""
+    payloads = {page: (html or "").encode() for page, html in rows}
+    last = {}
+    for page, data in payloads.items():
+        last[data] = max(page, last.get(data, page))
+    revisit = lambda page, data: len(data) >= 1000 and last[data] != page
+    return {
+        page: (len(data), hashlib.sha1(data).hexdigest(), "revisit", last[data]) if revisit(page, data) else (len(data), hashlib.sha1(data).hexdigest(), "response", None)
+        for page, data in payloads.items()
+    }
