@@ -1,5 +1,5 @@
-"""Streaming aggregates kept in Spark's state store: per-genre statistics, hourly
-sensor statistics and the visit counter."""
+"""Aggregates kept current from streams: per-genre statistics and the visit counter in Spark's
+state store, hourly sensor statistics in a table by date."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from reelbeam.functions.web import client_ip
 from reelbeam.plans.catalog import analysis_base, genre_pieces
-from reelbeam.plans.telemetry import decode_readings, sensor_hourly_stats, subscribed
+from reelbeam.plans.telemetry import MEASURES, decode_readings, sensor_hourly_stats
+from reelbeam.sources.tables import spread
 from reelbeam.functions.timeparts import utc_date
-from reelbeam.streaming.sinks import partitioned_upsert_sink, read_partitioned, read_snapshot, replace_sink, run_to_end
+from reelbeam.streaming.sinks import PartitionedTable, read_snapshot, replace_sink, run_to_end
 
 GENRE_SCHEMA = StructType(
     [
@@ -31,6 +32,10 @@ HOURLY_SCHEMA = StructType(
         StructField("avg_voltage", DoubleType()),
     ]
 )
+READING_SCHEMA = StructType(
+    [StructField("msg_offset", LongType()), StructField("sensor_id", StringType()), StructField("reading_ts", TimestampType())]
+    + [StructField(m, DoubleType()) for m in MEASURES]
+)
 VISIT_SCHEMA = StructType([StructField("visit_count", LongType()), StructField("last_client_ip", StringType())])
 
 
@@ -61,19 +66,28 @@ def run_sensor_hourly_stream(
 ) -> DataFrame:
     """Hourly per-sensor statistics by reading time, kept current from the stream.
 
-    Replayed copies share offset and arrival time, so each such pair is taken once. Neither
-    the seen pairs nor the hourly groups expire: files may be delivered in any order and
-    a reading may be late by any time. The state store holds two numbers per message. Each batch
-    upserts only the hours it changed, rewriting only the reading dates they fall in.
+    Readings are kept, without their message bodies, in a table by reading date, so nothing is
+    held in memory between batches and a reading may be late by any time. A batch adds the
+    readings whose offset isn't there yet, which takes replayed copies once, and computes anew
+    only the dates that they fall in.
     """
-    unique = subscribed(messages).dropDuplicates(["msg_offset", "received_at"])
-    # Parsing after the de-duplication's shuffle spreads it over all shuffle partitions.
-    readings = decode_readings(unique, require=["sensor_id", "reading_ts"], fields=["temperature", "humidity", "voltage"])
-    stats = sensor_hourly_stats(readings)
-    sink = partitioned_upsert_sink(output, HOURLY_SCHEMA, ["sensor_id", "hour_start"], "reading_date", utc_date("hour_start"))
-    builder = stats.writeStream.outputMode("update").foreachBatch(sink)
-    run_to_end(builder, checkpoint, available_now)
-    return read_partitioned(spark, output, HOURLY_SCHEMA)
+    readings = PartitionedTable(f"{output}/readings", READING_SCHEMA, "reading_date", utc_date("reading_ts"))
+    hours = PartitionedTable(f"{output}/hours", HOURLY_SCHEMA, "reading_date", utc_date("hour_start"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        decoded = decode_readings(spread(batch), require=["sensor_id", "reading_ts"], fields=MEASURES)
+        new = decoded.select(*READING_SCHEMA.fieldNames()).dropDuplicates(["msg_offset"]).persist()
+        try:
+            dates = readings.partitions(new)
+            known = readings.read(session, batch_id, dates)
+            readings.replace(known.unionByName(new.join(known.select("msg_offset"), "msg_offset", "left_anti")), batch_id, dates)
+            hours.replace(sensor_hourly_stats(readings.read(session, batch_id + 1, dates)), batch_id, dates)
+        finally:
+            new.unpersist()
+
+    run_to_end(messages.writeStream.foreachBatch(sink), checkpoint, available_now)
+    return hours.read(spark)
 
 
 def run_visit_stream(spark: SparkSession, visits: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> DataFrame:
