@@ -385,6 +385,11 @@ def catalog_recrawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refreshes.recrawl_changes(read_table(spark, tables_dir, CRAWLS))
 
 
+def trending_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every week of the crawler's log, the ten films that gained the most votes."""
+    return refreshes.trending_films(read_table(spark, tables_dir, CRAWLS), read_catalog(spark, tables_dir))
+
+
 def run_search_index(catalog: DataFrame, output: str) -> DataFrame:
     """Index the catalogue's titles and summaries; :func:`reelbeam.plans.search.search` queries the result."""
     search.write_index(search.search_index(catalog), output)

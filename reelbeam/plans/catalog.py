@@ -332,7 +332,7 @@ def sql_view(spark: SparkSession, base: DataFrame, name: str = "movies") -> Data
 # return; the tests compare each report with its statement.
 
 _BLANK = "({c} IS NULL OR trim({c}, ' ') = '')"
-_INT_SQL = (
+INT_SQL = (
     r"CASE WHEN regexp_matches({c}, '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$') THEN TRY_CAST("
     r"CASE WHEN regexp_matches(regexp_extract({c}, '^\s*([+-]?[0-9]*)', 1), '[0-9]') "
     r"THEN regexp_extract({c}, '^\s*([+-]?[0-9]*)', 1) ELSE '0' END AS INTEGER) END"
@@ -358,8 +358,8 @@ _NULLED_SQL = ", ".join(
     f"CASE WHEN NOT {_sql(_BLANK, c)} THEN {c} END AS {c}" for c in _RAW_COLUMNS_SQL.split(", ")
 )
 _READINGS_SQL = (
-    f"{_sql(_INT_SQL, 'year')} AS year_num, {_sql(_DOUBLE_SQL, 'rating_score')} AS rating_score_num, "
-    f"{_sql(_INT_SQL, 'rating_count')} AS rating_count_num, {_sql(_INT_SQL, 'collect_count')} AS collect_count_num"
+    f"{_sql(INT_SQL, 'year')} AS year_num, {_sql(_DOUBLE_SQL, 'rating_score')} AS rating_score_num, "
+    f"{_sql(INT_SQL, 'rating_count')} AS rating_count_num, {_sql(INT_SQL, 'collect_count')} AS collect_count_num"
 )
 NULLED_CATALOG_SQL = f"SELECT {_NULLED_SQL} FROM movie_catalog"
 TYPED_CATALOG_SQL = f"SELECT {_NULLED_SQL}, {_READINGS_SQL} FROM movie_catalog"
@@ -480,9 +480,9 @@ FILL_CONSTANTS_SQL = (
     f"coalesce(countries, '未知') AS countries) FROM ({NULLED_CATALOG_SQL})"
 )
 LENIENT_CAST_SQL = (
-    f"SELECT year, {_sql(_INT_SQL, 'year')} AS year_num, rating_score, {_sql(_DOUBLE_SQL, 'rating_score')} AS rating_score_num, "
-    f"rating_count, {_sql(_INT_SQL, 'rating_count')} AS rating_count_num, collect_count, "
-    f"{_sql(_INT_SQL, 'collect_count')} AS collect_count_num FROM movie_catalog"
+    f"SELECT year, {_sql(INT_SQL, 'year')} AS year_num, rating_score, {_sql(_DOUBLE_SQL, 'rating_score')} AS rating_score_num, "
+    f"rating_count, {_sql(INT_SQL, 'rating_count')} AS rating_count_num, collect_count, "
+    f"{_sql(INT_SQL, 'collect_count')} AS collect_count_num FROM movie_catalog"
 )
 
 _PROFILE_PARTS = " UNION ALL ".join(
@@ -513,7 +513,7 @@ CAST_FAILURE_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS field, count(*) FILTER (WHERE {_sql(_BLANK, c)}) AS blank_count, "
     f"count(*) FILTER (WHERE NOT {_sql(_BLANK, c)} AND ({_sql(reading, c)}) IS NULL) AS unreadable_count, "
     f"count(*) FILTER (WHERE ({_sql(reading, c)}) IS NOT NULL) AS readable_count FROM movie_catalog"
-    for c, reading in [("year", _INT_SQL), ("rating_score", _DOUBLE_SQL), ("rating_count", _INT_SQL), ("collect_count", _INT_SQL)]
+    for c, reading in [("year", INT_SQL), ("rating_score", _DOUBLE_SQL), ("rating_count", INT_SQL), ("collect_count", INT_SQL)]
 )
 
 CATALOG_QUARANTINE_SQL = f"""
@@ -521,10 +521,10 @@ SELECT * FROM (
   SELECT {_RAW_COLUMNS_SQL}, list_filter([
     CASE WHEN {_sql(_BLANK, 'movie_id')} THEN 'missing_id' END,
     CASE WHEN {_sql(_BLANK, 'title')} THEN 'missing_title' END,
-    CASE WHEN NOT {_sql(_BLANK, 'year')} AND ({_sql(_INT_SQL, 'year')}) IS NULL THEN 'bad_year' END,
+    CASE WHEN NOT {_sql(_BLANK, 'year')} AND ({_sql(INT_SQL, 'year')}) IS NULL THEN 'bad_year' END,
     CASE WHEN NOT {_sql(_BLANK, 'rating_score')} AND ({_sql(_DOUBLE_SQL, 'rating_score')}) IS NULL THEN 'bad_rating_score' END,
-    CASE WHEN NOT {_sql(_BLANK, 'rating_count')} AND ({_sql(_INT_SQL, 'rating_count')}) IS NULL THEN 'bad_rating_count' END,
-    CASE WHEN NOT {_sql(_BLANK, 'collect_count')} AND ({_sql(_INT_SQL, 'collect_count')}) IS NULL THEN 'bad_collect_count' END
+    CASE WHEN NOT {_sql(_BLANK, 'rating_count')} AND ({_sql(INT_SQL, 'rating_count')}) IS NULL THEN 'bad_rating_count' END,
+    CASE WHEN NOT {_sql(_BLANK, 'collect_count')} AND ({_sql(INT_SQL, 'collect_count')}) IS NULL THEN 'bad_collect_count' END
   ], lambda x: x IS NOT NULL) AS reasons
   FROM movie_catalog) WHERE len(reasons) > 0
 """

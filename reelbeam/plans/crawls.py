@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbeam.functions.numbers import double_reading, int_reading
 from reelbeam.functions.text import is_blank
+from reelbeam.functions.timeparts import utc_date
 from reelbeam.operators.sequences import previous_value
 from reelbeam.operators.skew import lookup
+from reelbeam.plans.catalog import INT_SQL
 from reelbeam.sources.tables import CATALOG_COLUMNS
 
 CRAWL_ORDER = ["crawled_at", "crawl_id"]
@@ -60,6 +62,25 @@ def recrawl_changes(crawls: DataFrame) -> DataFrame:
     )
 
 
+def trending_films(crawls: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+    """For every week of the log, the ``k`` films that gained the most votes.
+
+    Weeks begin on Monday, 00:00 UTC. A film gains what its last reading of the week is above its
+    last one before the week, or above its first in the week if there is none before. Readings
+    are reduced to one row per film and week before films are compared.
+    """
+    votes = int_reading(F.col("rating_count")).cast("bigint")
+    day = utc_date("crawled_at")
+    read = crawls.where(~is_blank("movie_id")).select("movie_id", F.date_sub(day, F.weekday(day)).alias("week_start"), F.struct(*CRAWL_ORDER).alias("at"), votes.alias("votes"))
+    weekly = read.where(F.col("votes") >= 0).groupBy("movie_id", "week_start").agg(F.max_by("votes", "at").alias("votes"), F.min_by("votes", "at").alias("first"))
+    before = F.lag("votes").over(Window.partitionBy("movie_id").orderBy("week_start"))
+    gains = weekly.withColumn("votes_gained", F.col("votes") - F.coalesce(before, F.col("first"))).where(F.col("votes_gained") > 0)
+    place = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("votes_gained"), "movie_id"))
+    chart = gains.withColumn("rank_in_week", place).where(F.col("rank_in_week") <= k)
+    titles = catalog.where(~is_blank("title")).groupBy("movie_id").agg(F.min("title").alias("title"))
+    return chart.join(titles, "movie_id", "left").select("week_start", "rank_in_week", "movie_id", "title", "votes_gained", "votes")
+
+
 # ------------------------------------------------------ expected-result SQL
 
 _LAST_SQL = ", ".join(
@@ -74,3 +95,20 @@ SELECT DISTINCT c.movie_id, title, original_title, directors, actors, genres, co
        coalesce(last_collect_count, collect_count) AS collect_count, summary, last_crawled_at
 FROM movie_catalog c LEFT JOIN fetched f ON c.movie_id = f.movie_id
 """
+TRENDING_FILMS_SQL = f"""
+WITH read AS (
+  SELECT movie_id, crawled_at, crawl_id, CAST({INT_SQL.replace("{c}", "rating_count")} AS BIGINT) AS votes
+  FROM catalog_crawls WHERE trim(movie_id, ' ') <> ''),
+weekly AS (
+  SELECT movie_id, CAST(date_trunc('week', crawled_at) AS DATE) AS week_start,
+         arg_max(votes, (crawled_at, crawl_id)) AS votes, arg_min(votes, (crawled_at, crawl_id)) AS first
+  FROM read WHERE votes >= 0 GROUP BY ALL),
+gains AS (
+  SELECT *, votes - coalesce(lag(votes) OVER (PARTITION BY movie_id ORDER BY week_start), first) AS votes_gained FROM weekly),
+chart AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY votes_gained DESC, movie_id) AS INTEGER) AS rank_in_week
+  FROM gains WHERE votes_gained > 0)
+SELECT week_start, rank_in_week, movie_id,
+       (SELECT min(title) FROM movie_catalog m WHERE m.movie_id = chart.movie_id AND trim(title, ' ') <> '') AS title, votes_gained, votes
+FROM chart WHERE rank_in_week <= 10
+"""

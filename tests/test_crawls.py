@@ -23,6 +23,10 @@ def test_refresh(spark, tables):
     assert_same(jobs.catalog_refresh(spark, tables), tables, plans.CATALOG_REFRESH_SQL)
 
 
+def test_trending_films(spark, tables):
+    assert_same(jobs.trending_films(spark, tables), tables, plans.TRENDING_FILMS_SQL)
+
+
 def test_refreshing_twice_changes_nothing(spark, odd, scratch):
     crawls = spark.read.parquet(f"{odd}/catalog_crawls.parquet")
     first = jobs.run_catalog_refresh(spark.read.parquet(f"{odd}/movie_catalog.parquet"), crawls, f"{scratch}/catalog")
