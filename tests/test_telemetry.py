@@ -211,3 +211,17 @@ def test_message_loss(spark, data_dir, folder):
         expected.append((sensor, start, first, last, received, max(0, last - first + 1 - received)))
     assert len(runs) > len(starts) > 0
     assert_multiset([(*r[:5], int(r[5])) for r in jobs.message_loss(spark, tables).collect()], expected)
+
+
+def test_repeated_keys_inside_a_value_null_only_that_value(spark):
+    # Made-up bodies; a device should never send them.
+    bodies = [
+        '{"sensor_id":"a","seq":1,"temperature":{"x":1,"x":2}}',
+        '{"sensor_id":"a","seq":1,"humidity":40.5,"diag":{"x":1,"x":2}}',
+        '{"sensor_id":"a","seq":1,"diag":[{"x":1,"x":2}]} more',
+        '{"sensor_id":{"x":1,"x":2},"seq":1}',
+    ]
+    rows = spark.createDataFrame([(k, None, "edge/sensor/a", bytearray(b.encode())) for k, b in enumerate(bodies)], "msg_offset long, received_at timestamp, topic string, payload binary")
+    got = {r.msg_offset: (r.sensor_id, r.seq, r.temperature, r.humidity) for r in plans.decode_readings(rows).collect()}
+    assert got == {0: ("a", 1, None, None), 1: ("a", 1, None, 40.5), 2: (None, None, None, None), 3: (None, 1, None, None)}
+    assert {r.msg_offset: r.reasons for r in plans.message_quarantine(rows).collect()} == {2: ["json"], 3: ["sensor_id"]}
