@@ -8,9 +8,9 @@ from tests.llm import models
 
 def test_near_duplicates_equal_all_pairs(odd_docs):
     rows, docs = odd_docs
-    for width in (4, 5):
+    for width, options in ((4, {}), (5, {}), (5, {"most_different": None})):
         expected = models.near_groups([(i, t) for i, t, *_ in rows], width)
-        got = near_duplicates(docs, width=width).collect()
+        got = near_duplicates(docs, width=width, **options).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
