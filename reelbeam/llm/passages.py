@@ -21,6 +21,8 @@ LENGTH = 50
 SEED_BYTES = 24
 #: Text behind one group of seeds, and passage text compared by one task.
 TEXT_GROUP_BYTES, PASSAGE_GROUP_BYTES = 64 << 20, 3 << 20
+#: A seed in more texts than this is common: strings around it are grouped by themselves.
+COMMON_TEXTS = 10_000
 NO_ID = (1 << 63) - 1
 
 
@@ -81,22 +83,41 @@ def _unpack(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
 
-_SEEDED = "group int, entries binary, texts binary, seed binary, run binary"
+def _settled_groups(texts: np.ndarray, groups: int) -> np.ndarray:
+    """Groups below -1, by text, for entries that need no comparison any more."""
+    return -2 - (texts.view("u1").reshape(-1, 16)[:, :4].copy().view("<u4").ravel() % groups).astype(np.int64)
+
+
+_SEEDED = "group int, entries binary, texts binary, seed binary, run binary, weight binary"
 
 
 def _seeder(groups: int):
-    """Texts to their seeds, packed by group of seeds."""
+    """Texts to their seeds, packed by group of seeds.
+
+    Of the texts in a batch that have one seed, only the first and the last meet those of other
+    batches: two are enough to show that it repeats. The others are settled here.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            _, once = np.unique(_digests(batch.column("_digest")), return_index=True)
+            batch, found = batch.take(pa.array(np.sort(once))), []
             for row, data, offsets in text_slices(batch.column("_text")):
                 text, *_, seed = seeds(data, offsets)
                 found.append((text + row, np.arange(len(text)) - np.searchsorted(text, text), seed))
             text, run_of_text, seed = map(np.concatenate, zip(*found, strict=True)) if found else (np.zeros(0, int),) * 3
-            seed = seed.astype(np.uint64)
-            columns = {"seed": (seed >> np.uint64(32)).astype("<u4"), "run": run_of_text.astype("<u4")}
-            packed = _grouped((seed % np.uint64(groups)).astype(np.int64), text, {"texts": _digests(batch.column("_digest"))}, columns)
+            seed, texts = seed.astype(np.uint64), _digests(batch.column("_digest"))
+            group, weight = (seed % np.uint64(groups)).astype(np.int64), np.zeros(len(seed), dtype="u1")
+            if len(seed):
+                order = np.argsort(seed, kind="stable")
+                heads = np.flatnonzero(np.concatenate([[True], np.diff(seed[order]) != 0]))
+                sizes, of_seed = np.diff(np.append(heads, len(order))), text[order]
+                first, last = np.repeat(of_seed[heads], sizes), np.repeat(of_seed[heads + sizes - 1], sizes)
+                between = order[(of_seed > first) & (of_seed < last)]
+                group[between] = _settled_groups(texts, groups)[text[between]]
+                weight[order[heads]] = np.ceil(np.log2(sizes))
+            columns = {"seed": (seed >> np.uint64(32)).astype("<u4"), "run": run_of_text.astype("<u4"), "weight": weight}
+            packed = _grouped(group, text, {"texts": texts}, columns)
             rows = [row | {"run": _steps(row["run"])} for row in packed]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([(n, pa.int32() if n == "group" else pa.binary()) for n in rows[0]]))
@@ -112,44 +133,44 @@ def _binary(names: Sequence[str]) -> pa.Schema:
     return pa.schema([(name, pa.int32() if name == "group" else pa.binary()) for name in names])
 
 
-def _repeated_seeds(groups: int):
+def _repeated_seeds(groups: int, common: int):
     """Finds the runs of one group whose seed occurs in different texts and packs them anew, by
-    group of texts. Copies of a text count as one, and only one of them returns its runs."""
+    group of texts. Seeds that more than ``common`` runs have go to group -1."""
 
     def run_group(table: pa.Table) -> pa.Table:
-        text, texts, run = _repeated_runs(table)
-        by_text = texts.view("u1").reshape(-1, 16)[:, :4].copy().view("<u4").ravel() % groups
-        packed = [row | {"run": _steps(row["run"])} for row in _grouped(by_text[text], text, {"texts": texts}, {"run": run})]
+        texts, run = _unpack(table["texts"], "S16"), np.concatenate([_values(x) for x in table["run"].to_pylist()])
+        text, often = np.repeat(np.arange(len(texts)), _unpack(table["entries"], "<u4")), np.zeros(0, dtype="<u4")
+        if table["group"][0].as_py() >= 0:
+            seed, weight = _unpack(table["seed"], "<u4"), _unpack(table["weight"], "u1")
+            _, same = np.unique(texts, return_inverse=True)  # copies of a text count as one
+            order = np.argsort(seed, kind="stable")
+            heads, of_seed = np.flatnonzero(np.concatenate([[True], np.diff(seed[order]) != 0])), same[text][order]
+            repeated = np.minimum.reduceat(of_seed, heads) < np.maximum.reduceat(of_seed, heads)
+            often = seed[order[heads]][repeated & (np.add.reduceat(2.0 ** weight[order], heads) > common)]
+            kept = np.sort(order[np.repeat(repeated, np.diff(np.append(heads, len(order))))])
+            text, run = text[kept], run[kept]
+        packed = [row | {"run": _steps(row["run"])} for row in _grouped(_settled_groups(texts, groups)[text], text, {"texts": texts}, {"run": run})]
+        if len(often):
+            packed.append({"group": -1, "entries": b"", "texts": b"", "run": often.tobytes()})
         return pa.Table.from_pylist(packed, schema=_binary(["group", "entries", "texts", "run"]))
 
     return run_group
 
 
 def _runs_by_text(table: pa.Table) -> pa.Table:
-    """One row per text with all its runs."""
+    """One row per text with all its runs; common seeds are a row without a text."""
+    if table["group"][0].as_py() == -1:
+        return pa.Table.from_pylist([{"_digest": b"", "runs": b"".join(table["run"].to_pylist())}], schema=_binary(["_digest", "runs"]))
     texts, text = np.unique(_unpack(table["texts"], "S16"), return_inverse=True)
     text = np.repeat(text, _unpack(table["entries"], "<u4"))
-    run = np.concatenate([_values(x) for x in table["run"].to_pylist()])[np.argsort(text, kind="stable")]
+    run = np.concatenate([_values(x) for x in table["run"].to_pylist()])
+    found = np.unique(text.astype(np.uint64) << np.uint64(32) | run)  # copies of a text may both return a run
+    text, run = (found >> np.uint64(32)).astype(np.int64), found.astype("<u4")
     cuts = np.cumsum(np.bincount(text, minlength=len(texts)))[:-1]
     rows = [{"_digest": t.ljust(16, b"\0"), "runs": r.tobytes()} for t, r in zip(texts, np.split(run, cuts), strict=True)]
     return pa.Table.from_pylist(rows, schema=_binary(["_digest", "runs"]))
 
 
-def _repeated_runs(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    texts, entries = _unpack(table["texts"], "S16"), _unpack(table["entries"], "<u4")
-    seed, run = _unpack(table["seed"], "<u4"), np.concatenate([_values(x) for x in table["run"].to_pylist()])
-    _, sample, same = np.unique(texts, return_index=True, return_inverse=True)
-    text = np.repeat(sample[same], entries)
-    single = np.repeat(sample[same] == np.arange(len(texts)), entries)
-    order = np.argsort(seed, kind="stable")
-    heads = np.flatnonzero(np.concatenate([[True], np.diff(seed[order]) != 0]))
-    several = np.minimum.reduceat(text[order], heads) < np.maximum.reduceat(text[order], heads)
-    repeated = np.zeros(len(seed), dtype=bool)
-    repeated[order] = np.repeat(several, np.diff(np.append(heads, len(order))))
-    kept = np.flatnonzero(repeated & single)
-    return text[kept], texts, run[kept].astype("<u4")
-
-
 _PASSAGES = "group int, entries binary, texts binary, owner binary, start binary, count binary, lead binary, passage binary"
 
 
@@ -159,8 +180,38 @@ def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.repeat(start - before, length) + np.arange(int(length.sum()))
 
 
-def _passage_cutter(groups: int):
-    """Texts with their repeated seeds to the passages around those, packed by group of seeds."""
+def _hashes(data: np.ndarray, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    """A hash of each string of ``data``, the same wherever it stands."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
+    return (sums[start + length] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start]
+
+
+def _passage_hashes(data: np.ndarray, start: np.ndarray, length: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    return mix(_hashes(data, start, length) + mix(seed + length.astype(np.uint64)))
+
+
+def _pairs_of_strings(start: np.ndarray, count: np.ndarray, lead: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of strings cut into runs of at most two: (run, start, count, lead, core).
+
+    The 49 bytes from ``core`` are in both strings that a pair can have, so equal strings
+    have equal cores, whether or not their neighbours are there.
+    """
+    pairs = lead // 2 - (lead - count + 1) // 2 + 1
+    run = np.repeat(np.arange(len(count)), pairs)
+    pair = lead[run] // 2 - (np.arange(len(run)) - np.repeat(np.cumsum(pairs) - pairs, pairs))
+    high, low = np.minimum(lead[run], 2 * pair + 1), np.maximum((lead - count + 1)[run], 2 * pair)
+    seed_at = (start + lead)[run]
+    return run, seed_at - high, high - low + 1, high, seed_at - 2 * pair
+
+
+def _passage_cutter(groups: int, common: np.ndarray):
+    """Texts with their repeated seeds to the passages around those, packed by group of seeds.
+
+    Passages around a common seed are cut into pairs of strings, grouped by what the two share.
+    Of equal passages in a slice of texts, only that of the least owner meets those of other
+    slices; the others are known to repeat an earlier document.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,16 +220,28 @@ def _passage_cutter(groups: int):
                 text, start, count, lead, seed = seeds(data, offsets)
                 runs = [np.frombuffer(own, "<u4") for own in batch.column("_runs").slice(row, len(offsets) - 1).to_pylist()]
                 marked = np.concatenate([np.searchsorted(text, k) + own for k, own in enumerate(runs)]).astype(np.int64)
-                group = (mix(seed[marked]) % np.uint64(groups)).astype(np.int64)
-                order = np.argsort(group, kind="stable")
-                start, count, lead, text, group = (x[order] for x in (*(y[marked] for y in (start, count, lead, text)), group))
-                length = count.astype(np.int64) + LENGTH - 1
+                text, start, count, lead, seed = (x[marked] for x in (text, start + offsets[text], count, lead, seed))
+                key, often = seed, np.isin((seed >> np.uint64(32)).astype("<u4"), common)
+                if often.any():
+                    of, *pairs, core = _pairs_of_strings(start[often], count[often], lead[often])
+                    start, count, lead = (np.concatenate([x[~often], own]) for x, own in zip((start, count, lead), pairs, strict=True))
+                    text, seed = (np.concatenate([x[~often], x[often][of]]) for x in (text, seed))
+                    key = np.concatenate([key[~often], _hashes(data, core, LENGTH - 1)])
+                length, owner = count.astype(np.int64) + LENGTH - 1, ids[row:][text]
+                _, same = np.unique(_passage_hashes(data, start, length, seed), return_inverse=True)
+                least = np.full(len(same), NO_ID)
+                np.minimum.at(least, same, owner)
+                settled = owner > least[same]
+                group = np.where(settled, _settled_groups(digest[row:], groups)[text], (mix(key) % np.uint64(groups)).astype(np.int64))
+                order = np.lexsort((start, group))
+                start, count, lead, text, group = (x[order] for x in (start, count, lead, text, group))
+                length = np.where(group < 0, 0, length[order])
                 cut = np.concatenate([[0], np.cumsum(length)])
-                passages = data[_spans(offsets[text] + start, length)].tobytes()
+                passages = data[_spans(start, length)].tobytes()
                 bounds = np.append(np.flatnonzero(np.concatenate([[True], np.diff(group) != 0])), len(group)) if len(group) else [0]
                 packed = _grouped(
                     group, text, {"texts": digest[row:], "owner": ids[row:]},
-                    {"start": start.astype("<u4"), "count": count.astype("u1"), "lead": lead.astype("u1")},
+                    {"start": (start - offsets[text]).astype("<u4"), "count": count.astype("u1"), "lead": lead.astype("u1")},
                 )
                 for k, own in enumerate(packed):
                     rows.append(own | {"start": _steps(own["start"]), "passage": passages[cut[bounds[k]] : cut[bounds[k + 1]]]})
@@ -198,18 +261,27 @@ def _compare_passages(table: pa.Table) -> pa.Table:
     seed with a single passage needs none.
     """
     texts, entries = _unpack(table["texts"], "S16"), _unpack(table["entries"], "<u4")
-    owner, lead = np.repeat(_unpack(table["owner"], "<i8"), entries), _unpack(table["lead"], "u1")
-    start = np.concatenate([_values(x) for x in table["start"].to_pylist()]).astype(np.int64)
+    text, start = np.repeat(np.arange(len(texts)), entries), np.concatenate([_values(x) for x in table["start"].to_pylist()]).astype(np.int64)
     count = _unpack(table["count"], "u1").astype(np.int64)
-    data = _unpack(table["passage"], "u1")
-    length = count + LENGTH - 1
+    if table["group"][0].as_py() >= 0:
+        entry, at = _repeated_strings(table, _unpack(table["owner"], "<i8")[text], count)
+        at += start[entry]
+        head = np.flatnonzero(np.concatenate([[True], (np.diff(entry) != 0) | (np.diff(at) != 1)])[: len(entry)])
+        text, start, count = text[entry[head]], at[head], np.diff(np.append(head, len(entry)))
+    cuts = np.flatnonzero(np.diff(text)) + 1
+    rows = [
+        {"_digest": texts[text[r[0]]].ljust(16, b"\0"), "start": start[r].astype("<u4").tobytes(), "count": count[r].astype("<u4").tobytes()}
+        for r in (np.split(np.arange(len(text)), cuts) if len(text) else [])
+    ]
+    return pa.Table.from_pylist(rows, schema=_binary(["_digest", "start", "count"]))
+
+
+def _repeated_strings(table: pa.Table, owner: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(passage, string in it) of every string that a smaller owner has too."""
+    lead, data, length = _unpack(table["lead"], "u1"), _unpack(table["passage"], "u1"), count + LENGTH - 1
     begin = np.cumsum(length) - length
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    inverse, at = _powers(_INVERSE, len(data) + 1), begin + lead
-    seed = mix((sums[at + SEED_BYTES] - sums[at]) * inverse[at])
-    digest = mix((sums[begin + length] - sums[begin]) * inverse[begin] + mix(seed + length.astype(np.uint64)))
-    _, sample, kind = np.unique(digest, return_index=True, return_inverse=True)
+    seed = mix(_hashes(data, begin + lead, SEED_BYTES))
+    _, sample, kind = np.unique(_passage_hashes(data, begin, length, seed), return_index=True, return_inverse=True)
     least = np.full(len(sample), NO_ID)
     np.minimum.at(least, kind, owner)
     # Passages whose seed others have too go through the construction.
@@ -225,15 +297,7 @@ def _compare_passages(table: pa.Table) -> pa.Table:
     first = place[kind[entry]]
     smallest = np.where(first < 0, least[kind[entry]], owners[np.maximum(first, 0) + at])
     hit = np.flatnonzero(smallest < owner[entry])
-    entry, at = entry[hit], start[entry[hit]] + at[hit]
-    head = np.flatnonzero(np.concatenate([[True], (np.diff(entry) != 0) | (np.diff(at) != 1)])[: len(hit)])
-    runs, text = np.diff(np.append(head, len(hit))), np.repeat(np.arange(len(texts)), entries)[entry[head]]
-    cuts = np.flatnonzero(np.diff(text)) + 1
-    rows = [
-        {"_digest": texts[text[r[0]]].ljust(16, b"\0"), "start": at[head[r]].astype("<u4").tobytes(), "count": runs[r].astype("<u4").tobytes()}
-        for r in (np.split(np.arange(len(head)), cuts) if len(head) else [])
-    ]
-    return pa.Table.from_pylist(rows, schema=pa.schema([(n, pa.binary()) for n in ("_digest", "start", "count")]))
+    return entry[hit], at[hit]
 
 
 _CUT = T.StructType([T.StructField("removed", T.LongType()), T.StructField("spans", T.LongType()), T.StructField("kept", T.BinaryType())])
@@ -274,7 +338,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Copies of a text are settled by its digest. Otherwise every string has a seed that
     depends on the string alone. Seeds are packed and grouped to find those that different
     texts have; only the passages around them are cut out and compared, each group by
-    suffixes sorted column by column. Groups are sized by the text they stand for.
+    suffixes sorted column by column. Groups are sized by the text they stand for. A passage
+    in a large part of all documents is first reduced to one copy per slice of texts, and the
+    strings around its ends are spread over the groups by their own bytes.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
@@ -285,19 +351,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     size = firsts.agg(F.coalesce(F.sum("_bytes"), F.lit(0))).first()[0]
     groups = 1 + size // TEXT_GROUP_BYTES
     seeded = rows.select("_digest", "_text").mapInArrow(_seeder(groups), _SEEDED)
-    repeated = seeded.groupBy("group").applyInArrow(_repeated_seeds(groups), _PACKED_RUNS)
+    # A text has fewer runs than bytes, so no more than 2 ** 23 seeds can be common.
+    repeated = seeded.groupBy("group").applyInArrow(_repeated_seeds(groups, max(COMMON_TEXTS, size >> 22)), _PACKED_RUNS)
     marks = materialize(repeated.groupBy("group").applyInArrow(_runs_by_text, _RUNS), "passage_seeds")
+    common = np.frombuffer(b"".join(bytes(r.runs) for r in marks.where(F.length("_digest") == 0).select("runs").collect()), "<u4")
     # A run stands for its 17 strings on average and so for 66 bytes of passage.
     passage_bytes = 66 * marks.agg(F.coalesce(F.sum(F.length("runs")), F.lit(0))).first()[0] // 4
-    by_text = marks.withColumnRenamed("runs", "_runs").join(firsts, "_digest")
-    # No id is below the first; an equality would become a join key, and Spark would shuffle
-    # the texts once by both columns and once more by the digest for the last join.
-    marked = rows.join(by_text, "_digest").where(F.col("_id") <= F.col("_first")).select("_digest", "_id", "_text", "_runs")
-    passages = marked.mapInArrow(_passage_cutter(1 + passage_bytes // PASSAGE_GROUP_BYTES), _PASSAGES)
+    # Only the first copy of a text is compared. Both joins use the id too, which spreads copies
+    # over the tasks and lets them share one shuffle of the texts.
+    first = firsts.withColumnRenamed("_first", "_id")
+    marked = rows.join(marks.withColumnRenamed("runs", "_runs").join(first, "_digest"), ["_digest", "_id"])
+    cutter = _passage_cutter(1 + passage_bytes // PASSAGE_GROUP_BYTES, common)
+    passages = marked.select("_digest", "_id", "_text", "_runs").mapInArrow(cutter, _PASSAGES)
     repeats = passages.groupBy("group").applyInArrow(_compare_passages, _REPEATS)
     removed = repeats.groupBy("_digest").agg(F.collect_list(F.struct("start", "count")).alias("_repeats"))
-    settled = firsts.select("_digest", "_first").join(removed, "_digest", "left")
-    cut = rows.join(settled, "_digest").withColumn("_cut", _cut("_text", "_repeats", F.col("_id") > F.col("_first")))
+    settled = first.join(removed, "_digest", "left").select("_digest", "_id", "_repeats", F.lit(True).alias("_is_first"))
+    cut = rows.join(settled, ["_digest", "_id"], "left").withColumn("_cut", _cut("_text", "_repeats", F.col("_is_first").isNull()))
     return cut.select(
         F.when(F.col("_id") < NO_ID, F.col("_id")).alias(id_col),
         *[F.col(f"_c_{c}").alias(c) for c in carry],

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from reelbeam.llm.passages import remove_repeated_passages
+from reelbeam.llm.passages import _pairs_of_strings, remove_repeated_passages
 from reelbeam.llm.suffixes import least_owners
 from tests.llm import models
 
@@ -40,3 +40,25 @@ def test_passages_at_edges(spark):
     texts = [shared, prose(30) + shared, shared[:49], shared[:50] + prose(20), line, line + shared[5:], prose(10) + line[:70], None, ""]
     check(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_passages_that_many_documents_share(spark, monkeypatch):
+    """Common seeds are compared in pairs of strings, with the same result."""
+    monkeypatch.setattr("reelbeam.llm.passages.COMMON_TEXTS", 20)
+    rng = random.Random(4)
+    prose = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    notice, ends = prose(200), [prose(9) for _ in range(3)]
+    texts = [prose(rng.randrange(80)) + rng.choice(ends) + notice + rng.choice(ends) + prose(rng.randrange(80)) for _ in range(150)]
+    texts += texts[:3] * 30 + [prose(150) for _ in range(50)] + [notice[:120]] * 2
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    check(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4))
+    check(spark.createDataFrame(rows[::-1], "doc_id bigint, text string").coalesce(1))
+
+
+def test_pairs_of_strings():
+    start, count, lead = np.array([100, 200]), np.array([5, 1]), np.array([7, 26])
+    run, first, size, high, core = _pairs_of_strings(start, count, lead)
+    assert run.tolist() == [0, 0, 0, 1]
+    assert [(int(s), int(n), int(h)) for s, n, h in zip(first, size, high)] == [(100, 2, 7), (102, 2, 5), (104, 1, 3), (200, 1, 26)]
+    assert all(f + n - 1 <= c <= f + 1 + (n == 1) for f, n, c in zip(first, size, core)) and core.tolist() == [101, 103, 105, 200]
