@@ -368,6 +368,16 @@ def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.similar_films(read_catalog(spark, tables_dir))
 
 
+def people_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directors and actors by their standing in the network of people who made films together."""
+    return people.people_rank(read_catalog(spark, tables_dir))
+
+
+def chinese_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Character sequences of the Chinese titles and summaries, rated as words."""
+    return words.chinese_words(read_catalog(spark, tables_dir))
+
+
 def run_catalog_refresh(catalog: DataFrame, crawls: DataFrame, output: str) -> DataFrame:
     """Bring the catalogue up to date from the crawler's log and publish it at ``output``.
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelbeam.session import run_folder
 from reelbeam.sources.streams import table_stream
-from reelbeam.sources.tables import CATALOG, CATALOG_SCHEMA, MESSAGE_SCHEMA, MESSAGES, VISIT_SCHEMA, VISITS
+from reelbeam.sources.tables import CATALOG, CATALOG_SCHEMA, CONNECT_SCHEMA, CONNECTS, MESSAGE_SCHEMA, MESSAGES, VISIT_SCHEMA, VISITS
 from reelbeam.streaming.aggregates import run_genre_stats_stream, run_sensor_hourly_stream, run_visit_stream
 from reelbeam.streaming.alerts import run_alerts
+from reelbeam.streaming.devices import run_device_state
 from reelbeam.streaming.telemetry import run_message_archive, run_message_intake, run_telemetry
 from reelbeam.streaming.visits import run_visit_numbers
 
@@ -56,6 +57,13 @@ def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_alerts(spark, table_stream(spark, tables_dir, MESSAGES, MESSAGE_SCHEMA), out, ckpt)
 
 
+def stream_device_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per device: its last known values, last start and last sign of life."""
+    out, ckpt = _folder(spark, "stream_device_state")
+    messages = table_stream(spark, tables_dir, MESSAGES, MESSAGE_SCHEMA)
+    return run_device_state(spark, messages, table_stream(spark, tables_dir, CONNECTS, CONNECT_SCHEMA), out, ckpt)
+
+
 def message_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribed messages with the time at which this run took them in."""
     out, ckpt = _folder(spark, "message_intake")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelbeam.functions.text import is_blank, trimmed_names
 from reelbeam.operators.similar_sets import most_similar_sets
+from reelbeam.session import materialize
 
 
 def film_people(catalog: DataFrame) -> DataFrame:
@@ -28,3 +29,39 @@ def similar_films(catalog: DataFrame, k: int = 10) -> DataFrame:
     return found.select(
         F.col("item").alias("movie_id"), F.col("other").alias("similar_movie_id"), F.col("shared").cast("bigint").alias("shared_people"), "similarity"
     )
+
+
+def people_rank(catalog: DataFrame, damping: float = 0.85, precision: float = 0.005) -> DataFrame:
+    """Everyone's standing in the network of people who made films together.
+
+    A person passes ``damping`` of their score on, in equal parts to their films and from each
+    film to its people, themselves included; the rest of all scores is spread evenly. Scores add
+    up to 1, and each is within ``precision`` of its exact value, as a fraction of it.
+
+    Per film of a person, the score is the solution of ``x = even share + damping * mean of
+    means``: the mean over the person's films of the mean over each film's people. This map's
+    eigenvalues lie between 0 and ``damping``, so Chebyshev steps solve it in about a quarter of
+    the passes that repeating it takes. A pass is two grouped means, both reduced before they are
+    shuffled. What is left of the equation bounds the error, which decides when to stop.
+    """
+    cast = materialize(film_people(catalog), "film_people")
+    films = cast.groupBy("name").agg(F.count(F.lit(1)).alias("films"))
+    persons, total = films.agg(F.count(F.lit(1)), F.sum("films")).first()
+    if not persons:
+        return films.select(F.col("name").alias("person"), "films", F.lit(0.0).alias("score"))
+    middle, half = 1 - damping / 2, damping / 2
+    rest = F.lit((1 - damping) / persons) / F.col("films") - F.lit((1 - damping) / total)
+    state = materialize(films.select("name", "films", F.lit(1 / total).alias("x"), rest.alias("rest"), (rest / middle).alias("step")), "people_rank")
+    ratio = half / middle
+    while True:
+        of_film = cast.join(state.select("name", "step"), "name").groupBy("movie_id").agg(F.avg("step").alias("mean"))
+        of_person = cast.join(of_film, "movie_id").groupBy("name").agg(F.avg("mean").alias("mean"))
+        following = 1 / (2 * middle / half - ratio)
+        left = F.col("rest") - F.col("step") + damping * F.col("mean")
+        state = state.join(of_person, "name").select("name", "films", (F.col("x") + F.col("step")).alias("x"), left.alias("rest"), "step")
+        state = state.withColumn("step", following * ratio * F.col("step") + 2 * following / half * F.col("rest"))
+        seen = Observation()
+        state = materialize(state.observe(seen, F.max(F.abs("rest")).alias("rest"), F.min("x").alias("least")), "people_rank")
+        ratio = following
+        if seen.get["rest"] <= (1 - damping) * precision * seen.get["least"]:
+            return state.select(F.col("name").alias("person"), "films", (F.col("x") * F.col("films")).alias("score"))

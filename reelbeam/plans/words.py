@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelbeam.functions.text import concat_text, split_pieces, word_array
 from reelbeam.operators.ranking import top_k, top_k_per_group
+from reelbeam.session import materialize
 
 TEXT_COLUMNS = ["title", "original_title", "summary"]
 
@@ -106,3 +107,37 @@ SELECT genre, word_rank, word, count FROM r WHERE word_rank <= 10
 
 
 TOP_WORDS_PER_GENRE_SQL = _top_words_per_genre_sql()
+
+
+def chinese_words(raw: DataFrame, longest: int = 4, least: int = 5) -> DataFrame:
+    """Sequences of 2 to ``longest`` Chinese characters that stand in at least ``least`` places.
+
+    Titles and summaries are read, each different text once. Two numbers tell words from chance:
+    ``cohesion``, how many times more often the sequence stands there than its two parts would
+    meet by chance, at its weakest cut; and ``variety``, the different characters beside it, on
+    the side that has fewer. Every end of a run of Chinese characters counts as a character of its own.
+    """
+    texts = raw.select(F.explode(F.array("title", "summary")).alias("text")).where(F.col("text").isNotNull()).distinct()
+    runs = texts.select(F.explode(F.regexp_extract_all("text", F.lit("[\u4e00-\u9fa5]+"), 0)).alias("run"))
+    places = runs.select("run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("at"))
+    size = F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("run") - F.col("at") + 1))).alias("size")
+    strings = places.select("run", "at", size).select(
+        F.substring("run", F.col("at"), F.col("size")).alias("word"),
+        F.when(F.col("at") > 1, F.substring("run", F.col("at") - 1, F.lit(1))).alias("before"),
+        F.when(F.col("at") + F.col("size") <= F.length("run"), F.substring("run", F.col("at") + F.col("size"), F.lit(1))).alias("after"),
+    )
+    # The sets hold at most every Chinese character.
+    variety = [F.size(F.collect_set(c)) + F.count_if(F.col(c).isNull()) for c in ("before", "after")]
+    found = strings.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"), F.least(*variety).alias("variety"))
+    # Parts of a frequent word are as frequent; single characters all stay, for their total.
+    counts = materialize(found.where((F.col("occurrences") >= least) | (F.length("word") == 1)), "chinese_words")
+    characters = counts.where(F.length("word") == 1).agg(F.sum("occurrences")).first()[0] or 0
+    cut = F.explode(F.sequence(F.lit(1), F.length("word") - 1)).alias("cut")
+    parts = counts.where(F.length("word") > 1).select("*", cut).select(
+        "word", "occurrences", "variety", F.substring("word", F.lit(1), F.col("cut")).alias("left"), F.substring("word", F.col("cut") + 1, F.length("word")).alias("right")
+    )
+    for side in ("left", "right"):
+        parts = parts.join(counts.select(F.col("word").alias(side), F.col("occurrences").cast("double").alias(f"{side}_count")), side)
+    cohesion = F.col("occurrences") * F.lit(float(characters)) / (F.col("left_count") * F.col("right_count"))
+    rated = parts.groupBy("word", "occurrences", "variety").agg(F.min(cohesion).alias("cohesion"))
+    return rated.select("word", "occurrences", "cohesion", F.col("variety").cast("bigint").alias("variety"))

@@ -36,6 +36,15 @@ VISIT_SCHEMA = StructType(
     ]
 )
 
+CONNECT_SCHEMA = StructType(
+    [
+        StructField("connect_id", LongType(), True),
+        StructField("connected_at", TimestampType(), True),
+        StructField("sensor_id", StringType(), True),
+        StructField("session", StringType(), True),
+    ]
+)
+
 SCHEMAS = {CATALOG: CATALOG_SCHEMA, MESSAGES: MESSAGE_SCHEMA, VISITS: VISIT_SCHEMA}
 
 

@@ -297,3 +297,19 @@ def alerts(messages):
                 open_runs[key] = [*key, r["msg_offset"], r["reading_ts"], r["reading_ts"], 1]
                 out.append(open_runs[key])
     return [tuple(x) for x in out]
+
+
+def device_state(messages, connects):
+    readings = [r for r in decoded_readings(messages) if r["sensor_id"] is not None and r["reading_ts"] is not None]
+    readings.sort(key=lambda r: (r["reading_ts"], r["received_at"], r["msg_offset"]))
+    connects = list({c["connect_id"]: c for c in connects if c["sensor_id"] is not None}.values())
+    out = []
+    for sensor in {r["sensor_id"] for r in readings} | {c["sensor_id"] for c in connects}:
+        own, connected = [r for r in readings if r["sensor_id"] == sensor], [c for c in connects if c["sensor_id"] == sensor]
+        values = [
+            next((r[f] for r in reversed(own) if r[f] is not None and r[f] == r[f]), None) for f in ("temperature", "humidity", "voltage", "edge_node")
+        ]
+        started = [c["connected_at"] for c in connected if c["session"] == "new"]
+        latest = [max(times, default=None) for times in ([r["reading_ts"] for r in own], [c["connected_at"] for c in connected], started)]
+        out.append((sensor, *values, *latest, len(started)))
+    return out

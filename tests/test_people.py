@@ -1,12 +1,15 @@
-"""Similar films equal a comparison of all pairs, also where one name is in a third of all films."""
+"""Similar films equal a comparison of all pairs, also where one name is in a third of all films;
+standings equal the solution of their equations."""
 
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from reelbeam.jobs import catalog as jobs
 from reelbeam.operators.similar_sets import first_candidates, further_pairs, member_sets, most_similar_sets
+from reelbeam.plans.people import people_rank
 
 
 def similarities(sets):
@@ -30,13 +33,18 @@ def assert_top(rows, sets, k=10):
     assert {i: sorted(x, reverse=True) for i, x in got.items()} == best
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_similar_films(spark, data_dir, folder):
-    tables = f"{data_dir}/{folder}"
+def casts(catalog):
     people = defaultdict(set)
-    for r in spark.read.parquet(f"{tables}/movie_catalog.parquet").collect():
+    for r in catalog.collect():
         if r.movie_id is not None and r.movie_id.strip(" "):
             people[r.movie_id] |= {n.strip(" ") for c in (r.directors, r.actors) for n in (c or "").split("/")} - {""}
+    return people
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_similar_films(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    people = casts(spark.read.parquet(f"{tables}/movie_catalog.parquet"))
     assert_top([tuple(r) for r in jobs.similar_films(spark, tables).collect()], people)
 
 
@@ -78,3 +86,39 @@ def test_pairs_of_a_crowded_member_dont_all_meet(spark):
         best, near = first_candidates(sets, 10, crowded=50)
         counts[n] = further_pairs(sets, best, near, 10).count()
     assert counts[2000] < 6 * max(counts[500], 500)
+
+
+def standings(films):
+    """person -> (films, score), by solving the equations of all persons at once."""
+    films = [sorted(f) for f in films.values() if f]
+    names = sorted({p for f in films for p in f})
+    at, own = {p: k for k, p in enumerate(names)}, Counter(p for f in films for p in f)
+    passed = np.zeros((len(names), len(names)))
+    for f in films:
+        places = [at[p] for p in f]
+        passed[np.ix_(places, places)] += 1 / (np.array([own[p] for p in f]) * len(f))
+    scores = np.linalg.solve(np.eye(len(names)) - 0.85 * passed, np.full(len(names), 0.15 / len(names)))
+    return {p: (own[p], s) for p, s in zip(names, scores, strict=True)}
+
+
+def assert_standings(rows, films):
+    expected = standings(films)
+    assert len(rows) == len(expected) and {r.person: r.films for r in rows} == {p: n for p, (n, _) in expected.items()}
+    assert all(abs(r.score / expected[r.person][1] - 1) < 0.01 for r in rows)
+
+
+def test_people_rank(spark, odd):
+    assert_standings(jobs.people_rank(spark, odd).collect(), casts(spark.read.parquet(f"{odd}/movie_catalog.parquet")))
+
+
+def test_people_rank_with_a_star(spark):
+    # Made-up films: one name in a third of them, one film with a very large cast, loners and repeated rows.
+    rng = random.Random(5)
+    films = [(f"f{k}", "star" if k % 3 == 0 else None, "/".join(f"p{rng.randrange(300)}" for _ in range(rng.randint(0, 5)))) for k in range(300)]
+    films += [("crowd", None, " / ".join(f"extra{k}" for k in range(400))), ("solo", "loner", "loner"), (" ", "nobody", None), (None, "nobody", None)]
+    catalog = spark.createDataFrame(films + films[:50], "movie_id string, directors string, actors string")
+    rows = people_rank(catalog).collect()
+    assert_standings(rows, casts(catalog))
+    scores = {r.person: r.score for r in rows}
+    assert sum(scores.values()) == pytest.approx(1, rel=0.01) and scores["loner"] == pytest.approx(1 / len(scores), rel=0.01)
+    assert people_rank(catalog.limit(0)).collect() == []

@@ -16,9 +16,10 @@ from reelbeam.plans import telemetry as telemetry_plans
 from reelbeam.plans import visits as visit_plans
 from reelbeam.plans.telemetry import decode_readings, sensor_hourly_stats, subscribed
 from reelbeam.sources.streams import read_stream
-from reelbeam.sources.tables import CATALOG_SCHEMA, MESSAGE_SCHEMA, VISIT_SCHEMA
+from reelbeam.sources.tables import CATALOG_SCHEMA, CONNECT_SCHEMA, MESSAGE_SCHEMA, VISIT_SCHEMA
 from reelbeam.streaming.aggregates import run_genre_stats_stream, run_sensor_hourly_stream, run_visit_stream
 from reelbeam.streaming.alerts import run_alerts
+from reelbeam.streaming.devices import run_device_state
 from reelbeam.streaming.sinks import keyed_table, latest_value_sink, partitioned_upsert_sink, read_partitioned
 from reelbeam.streaming.telemetry import LATEST_SCHEMA, run_message_archive, run_message_intake, run_telemetry
 from reelbeam.streaming.visits import run_visit_numbers
@@ -262,3 +263,23 @@ def test_visit_numbers_never_change(spark, odd, scratch):
 def test_visits_taken_in_together_are_numbered_in_order(spark, odd):
     together = streams.stream_visit_numbers(spark, odd)
     assert Counter(rows_of(together)) == Counter(rows_of(visit_plans.visit_sequence(spark.read.parquet(f"{odd}/visit_log.parquet"))))
+
+
+@pytest.mark.parametrize("ahead", ["messages", "connects"])
+def test_device_state_whatever_comes_first(spark, odd, scratch, ahead):
+    sources = {"messages": (f"{odd}/sensor_messages.parquet", MESSAGE_SCHEMA), "connects": (f"{odd}/device_connects.parquet", CONNECT_SCHEMA)}
+    files = {name: split_into_files(spark, path, f"{scratch}/{name}", 4) for name, (path, _) in sources.items()}
+
+    def run():
+        streams = [read_stream(spark, f"{scratch}/in_{name}", schema, max_files_per_trigger=1) for name, (_, schema) in sources.items()]
+        return run_device_state(spark, *streams, f"{scratch}/out", f"{scratch}/cp")
+
+    for name in sources:
+        feed(files[name][: 3 if name == ahead else 0], f"{scratch}/in_{name}")
+    run()
+    forget_last_commit(f"{scratch}/cp")
+    for name in sources:
+        feed(files[name][3 if name == ahead else 0 :], f"{scratch}/in_{name}")
+        shutil.copy(files[name][0], f"{scratch}/in_{name}/again.parquet")  # everything in it is delivered twice
+    expected = models.device_state(models.load(sources["messages"][0]), models.load(sources["connects"][0]))
+    assert_multiset(run().collect(), expected)
