@@ -343,8 +343,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     strings around its ends are spread over the groups by their own bytes.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    # Spark takes unhex for nullable and would filter only one of the two joins below, which
+    # then could not share a shuffle.
     rows = docs.select(
-        F.unhex(F.md5(text)).alias("_digest"), F.coalesce(F.col(id_col), F.lit(NO_ID)).alias("_id"), text.alias("_text"),
+        F.coalesce(F.unhex(F.md5(text)), F.lit(b"")).alias("_digest"), F.coalesce(F.col(id_col), F.lit(NO_ID)).alias("_id"), text.alias("_text"),
         *[F.col(c).alias(f"_c_{c}") for c in carry],
     )
     firsts = materialize(rows.groupBy("_digest").agg(F.min("_id").alias("_first"), F.max(F.octet_length("_text")).alias("_bytes")), "passage_texts")
