@@ -88,6 +88,18 @@ def _settled_groups(texts: np.ndarray, groups: int) -> np.ndarray:
     return -2 - (texts.view("u1").reshape(-1, 16)[:, :4].copy().view("<u4").ravel() % groups).astype(np.int64)
 
 
+def _inner_entries(text: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries of texts between the first and the last with the same seed; each seed's first entry and number of entries."""
+    order = np.argsort(seed, kind="stable")
+    sorted_seed, of_seed = seed[order], text[order]
+    heads = np.flatnonzero(np.concatenate([[True], sorted_seed[1:] != sorted_seed[:-1]])[: len(order)])
+    del sorted_seed
+    sizes = np.diff(np.append(heads, len(order)))
+    inner = of_seed > np.repeat(of_seed[heads], sizes)
+    inner &= of_seed < np.repeat(of_seed[heads + sizes - 1], sizes)
+    return order[inner], order[heads], sizes
+
+
 _SEEDED = "group int, entries binary, texts binary, seed binary, run binary, weight binary"
 
 
@@ -101,22 +113,21 @@ def _seeder(groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, once = np.unique(_digests(batch.column("_digest")), return_index=True)
-            batch, found = batch.take(pa.array(np.sort(once))), []
+            found = []
+            if len(once) < len(batch):
+                batch = batch.take(pa.array(np.sort(once)))
             for row, data, offsets in text_slices(batch.column("_text")):
                 text, *_, seed = seeds(data, offsets)
-                found.append((text + row, np.arange(len(text)) - np.searchsorted(text, text), seed))
+                run_of_text = np.arange(len(text)) - np.searchsorted(text, text)
+                found.append(((text + row).astype(np.int32), run_of_text.astype("<u4"), seed))
             text, run_of_text, seed = map(np.concatenate, zip(*found, strict=True)) if found else (np.zeros(0, int),) * 3
-            seed, texts = seed.astype(np.uint64), _digests(batch.column("_digest"))
-            group, weight = (seed % np.uint64(groups)).astype(np.int64), np.zeros(len(seed), dtype="u1")
-            if len(seed):
-                order = np.argsort(seed, kind="stable")
-                heads = np.flatnonzero(np.concatenate([[True], np.diff(seed[order]) != 0]))
-                sizes, of_seed = np.diff(np.append(heads, len(order))), text[order]
-                first, last = np.repeat(of_seed[heads], sizes), np.repeat(of_seed[heads + sizes - 1], sizes)
-                between = order[(of_seed > first) & (of_seed < last)]
-                group[between] = _settled_groups(texts, groups)[text[between]]
-                weight[order[heads]] = np.ceil(np.log2(sizes))
-            columns = {"seed": (seed >> np.uint64(32)).astype("<u4"), "run": run_of_text.astype("<u4"), "weight": weight}
+            found.clear()
+            seed, texts = seed.astype(np.uint64, copy=False), _digests(batch.column("_digest"))
+            group, weight = (seed % np.uint64(groups)).astype(np.int32), np.zeros(len(seed), dtype="u1")
+            inner, first, sizes = _inner_entries(text, seed)
+            group[inner], weight[first] = _settled_groups(texts, groups)[text[inner]], np.ceil(np.log2(sizes))
+            del inner, first, sizes
+            columns = {"seed": (seed >> np.uint64(32)).astype("<u4"), "run": run_of_text.astype("<u4", copy=False), "weight": weight}
             packed = _grouped(group, text, {"texts": texts}, columns)
             rows = [row | {"run": _steps(row["run"])} for row in packed]
             if rows:
