@@ -89,10 +89,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = secrets.secret_spans(documents(spark, tables_dir))
     base = F.filter("secrets", lambda s: s["rank"] < len(secrets.BASE_KINDS))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [
-        F.size(F.filter("secrets", lambda s, k=k: s["rank"] == k)).cast("bigint").alias(f"n_{kind.name}")
-        for k, kind in enumerate(secrets.BASE_KINDS)
-    ]
+    # A second parameter of the function would be an element's place in the array, even with a default.
+    of_rank = lambda k: F.filter("secrets", lambda s: s["rank"] == k)
+    counts = [F.size(of_rank(k)).cast("bigint").alias(f"n_{kind.name}") for k, kind in enumerate(secrets.BASE_KINDS)]
     return found.select(
         "doc_id",
         *counts,
