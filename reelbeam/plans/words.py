@@ -109,6 +109,35 @@ SELECT genre, word_rank, word, count FROM r WHERE word_rank <= 10
 TOP_WORDS_PER_GENRE_SQL = _top_words_per_genre_sql()
 
 
+#: Places of strings that one task counts; three rows each have to fit in its memory.
+PLACES_PER_TASK = 300_000
+_CHINESE = "\u4e00-\u9fa5"
+
+
+def _string_counts(raw: DataFrame, longest: int) -> DataFrame:
+    """(word, occurrences, variety) of all strings of 2 to ``longest`` Chinese characters, and of
+    each last character of a run with a space behind it.
+
+    A place is shuffled once, as the characters from the one before it to the one behind the
+    longest string. All strings that start there have their first two characters in common, so they
+    are counted where the place arrives.
+    """
+    texts = raw.select(F.explode(F.array("title", "summary")).alias("text")).where(F.col("text").isNotNull())
+    most = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    runs = F.concat(F.lit(" "), F.regexp_replace("text", f"[^{_CHINESE}]+", " "), F.lit(" "))
+    place = F.lit(f"(?=([ {_CHINESE}][{_CHINESE}]{{1,{longest}}}[ {_CHINESE}]))")
+    places = texts.distinct().select(F.explode(F.regexp_extract_all(runs, place, 1)).alias("place"))
+    places = places.repartition(1 + most // PLACES_PER_TASK, F.substring("place", 2, 2))
+    size = F.explode(F.sequence(F.lit(2), F.greatest(F.lit(2), F.length("place") - 2))).alias("size")
+    neighbour = lambda at: F.nullif(F.substring("place", at, F.lit(1)), F.lit(" "))
+    strings = places.select(F.substring("place", 2, 2).alias("start"), "place", size).select(
+        "start", F.substring("place", F.lit(2), F.col("size")).alias("word"), neighbour(F.lit(1)).alias("before"), neighbour(F.col("size") + 2).alias("after")
+    )
+    # The sets hold at most every Chinese character.
+    variety = [F.size(F.collect_set(c)) + F.count_if(F.col(c).isNull()) for c in ("before", "after")]
+    return strings.groupBy("start", "word").agg(F.count(F.lit(1)).alias("occurrences"), F.least(*variety).alias("variety")).drop("start")
+
+
 def chinese_words(raw: DataFrame, longest: int = 4, least: int = 5) -> DataFrame:
     """Sequences of 2 to ``longest`` Chinese characters that stand in at least ``least`` places.
 
@@ -117,27 +146,21 @@ def chinese_words(raw: DataFrame, longest: int = 4, least: int = 5) -> DataFrame
     meet by chance, at its weakest cut; and ``variety``, the different characters beside it, on
     the side that has fewer. Every end of a run of Chinese characters counts as a character of its own.
     """
-    texts = raw.select(F.explode(F.array("title", "summary")).alias("text")).where(F.col("text").isNotNull()).distinct()
-    runs = texts.select(F.explode(F.regexp_extract_all("text", F.lit("[\u4e00-\u9fa5]+"), 0)).alias("run"))
-    places = runs.select("run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("at"))
-    size = F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("run") - F.col("at") + 1))).alias("size")
-    strings = places.select("run", "at", size).select(
-        F.substring("run", F.col("at"), F.col("size")).alias("word"),
-        F.when(F.col("at") > 1, F.substring("run", F.col("at") - 1, F.lit(1))).alias("before"),
-        F.when(F.col("at") + F.col("size") <= F.length("run"), F.substring("run", F.col("at") + F.col("size"), F.lit(1))).alias("after"),
-    )
-    # The sets hold at most every Chinese character.
-    variety = [F.size(F.collect_set(c)) + F.count_if(F.col(c).isNull()) for c in ("before", "after")]
-    found = strings.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"), F.least(*variety).alias("variety"))
-    # Parts of a frequent word are as frequent; single characters all stay, for their total.
-    counts = materialize(found.where((F.col("occurrences") >= least) | (F.length("word") == 1)), "chinese_words")
-    characters = counts.where(F.length("word") == 1).agg(F.sum("occurrences")).first()[0] or 0
-    cut = F.explode(F.sequence(F.lit(1), F.length("word") - 1)).alias("cut")
-    parts = counts.where(F.length("word") > 1).select("*", cut).select(
-        "word", "occurrences", "variety", F.substring("word", F.lit(1), F.col("cut")).alias("left"), F.substring("word", F.col("cut") + 1, F.length("word")).alias("right")
-    )
-    for side in ("left", "right"):
-        parts = parts.join(counts.select(F.col("word").alias(side), F.col("occurrences").cast("double").alias(f"{side}_count")), side)
-    cohesion = F.col("occurrences") * F.lit(float(characters)) / (F.col("left_count") * F.col("right_count"))
-    rated = parts.groupBy("word", "occurrences", "variety").agg(F.min(cohesion).alias("cohesion"))
-    return rated.select("word", "occurrences", "cohesion", F.col("variety").cast("bigint").alias("variety"))
+    # Parts of a frequent word are as frequent; strings of two all stay, for the counts of single characters.
+    counts = materialize(_string_counts(raw, longest).where((F.col("occurrences") >= least) | (F.length("word") == 2)), "chinese_words")
+    pairs = counts.where(F.length("word") == 2)
+    single = materialize(pairs.groupBy(F.substring("word", 1, 1).alias("part")).agg(F.sum("occurrences").cast("double").alias("n")), "chinese_characters")
+    characters = single.agg(F.sum("n")).first()[0] or 0.0
+    frequent = counts.where((F.col("occurrences") >= least) & ~F.col("word").endswith(" "))
+    # Per word, how often its parts before and behind each cut occur, from those of the words one character shorter.
+    parts, rated = single.select("part", F.array("n").alias("lefts"), F.array("n").alias("rights")), None
+    for size in range(2, longest + 1):
+        words = frequent.where(F.length("word") == size)
+        for side, first in (("lefts", 1), ("rights", 2)):
+            words = words.withColumn("part", F.substring("word", first, size - 1)).join(parts.select("part", side), "part").drop("part")
+        words = materialize(words, "chinese_words")
+        own = F.array(F.col("occurrences").cast("double"))
+        parts = words.select(F.col("word").alias("part"), F.concat("lefts", own).alias("lefts"), F.concat(own, "rights").alias("rights"))
+        rated = words if rated is None else rated.unionByName(words)
+    chance = F.array_max(F.zip_with("lefts", "rights", lambda x, y: x * y))
+    return rated.select("word", "occurrences", (F.col("occurrences") * F.lit(characters) / chance).alias("cohesion"), F.col("variety").cast("bigint").alias("variety"))
