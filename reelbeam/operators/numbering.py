@@ -47,3 +47,11 @@ def _slice_window():
     from pyspark.sql import Window
 
     return Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """(``column``, ``column``_number): each different value once, with a number that orders as the
+    values do. Numbers have gaps; nulls are numbered as a value. ``df`` is read twice: pass a written table.
+    """
+    ordered = df.select(column).distinct().repartitionByRange(column).sortWithinPartitions(column)
+    return materialize(ordered.withColumn(f"{column}_number", F.monotonically_increasing_id()), "numbered")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelbeam.operators.numbering import numbered
 from reelbeam.operators.skew import lookup
 from reelbeam.session import materialize
 
@@ -116,11 +117,18 @@ def most_similar_sets(memberships: DataFrame, item: str, member: str, k: int = 1
     ``k`` rows where fewer items share a member. Items tied with the last may stand in for each
     other. An empty table gives an empty result.
     """
-    rows = memberships.select(F.col(item).alias("item"), F.col(member).alias("member")).dropna().distinct()
-    sets = materialize(member_sets(materialize(rows, "memberships")), "member_sets")
+    rows = materialize(memberships.select(F.col(item).alias("item"), F.col(member).alias("member")).dropna().distinct(), "memberships")
+    # Sets go from task to task many times, so they hold numbers, in the order of what they stand for.
+    items, members = numbered(rows, "item"), numbered(rows, "member")
+    coded = rows.join(items, "item").join(members, "member").select(F.col("item_number").alias("item"), F.col("member_number").alias("member"))
+    sets = materialize(member_sets(materialize(coded, "memberships")), "member_sets")
     best, near = first_candidates(sets, k)
     best = materialize(best, "first_candidates")
     ranked = Window.partitionBy("item").orderBy(F.desc("similarity"), "other")
     further = further_pairs(sets, best, near, k).withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= k).drop("place")
     found = best.select("item", F.inline("best")).select("item", "other", "shared", "similarity").unionByName(further).distinct()
-    return found.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= k)
+    found = found.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= k)
+    for column in ("item", "other"):
+        names = items.select(F.col("item_number").alias(column), F.col("item").alias("_name"))
+        found = found.join(names, column).withColumn(column, F.col("_name")).drop("_name")
+    return found.select("item", "other", "shared", "similarity", "place")

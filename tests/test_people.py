@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from reelbeam.jobs import catalog as jobs
+from reelbeam.operators.numbering import numbered
 from reelbeam.operators.similar_sets import first_candidates, further_pairs, member_sets, most_similar_sets
 from reelbeam.plans.people import people_rank
 
@@ -79,6 +80,12 @@ def test_crowded_members(spark):
     assert most_similar_sets(rows.limit(0), "item", "member").collect() == []
 
 
+def test_numbers_order_as_their_values(spark):
+    values = [f"p{k * 37 % 200}" for k in range(300)] + ["", "é", "高"]
+    rows = [tuple(r) for r in numbered(spark.createDataFrame([(v,) for v in values], "name string"), "name").collect()]
+    assert [v for v, _ in sorted(rows, key=lambda r: r[1])] == sorted(set(values)) and len({n for _, n in rows}) == len(rows)
+
+
 def test_pairs_of_a_crowded_member_dont_all_meet(spark):
     counts = Counter()
     for n in (500, 2000):
